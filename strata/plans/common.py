@@ -1,0 +1,12 @@
+"""Helpers shared by the plans."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from strata.session import shared_root
+
+
+def default_warehouse(spark: SparkSession) -> str:
+    """Stored tables live in ``<spark.checkpoint.dir>/strata/warehouse``."""
+    return f"{shared_root(spark)}/strata/warehouse"
