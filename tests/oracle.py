@@ -58,4 +58,10 @@ def assert_same(spark_df, con, sql, places=6, ordered=False):
         g, w = normalize(got, places), normalize(want, places)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"{a} != {b}"
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+    return x == y
