@@ -36,6 +36,8 @@ def _norm(v, places):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
