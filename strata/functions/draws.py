@@ -28,9 +28,11 @@ def between(seed: int, name: str, lo: float, hi: float, row_id="id") -> Column:
 
 
 def integer(seed: int, name: str, lo: int, hi: int, row_id="id") -> Column:
-    """An integer uniform in [lo, hi], both ends included."""
+    """An integer uniform in [lo, hi], both ends included (``int`` when both
+    ends fit in 32 bits, else ``bigint``)."""
     span = int(hi) - int(lo) + 1
-    return (F.lit(int(lo)) + F.floor(uniform(seed, name, row_id) * span)).cast("int")
+    fits = -(2 ** 31) <= int(lo) and int(hi) < 2 ** 31
+    return (F.lit(int(lo)) + F.floor(uniform(seed, name, row_id) * span)).cast("int" if fits else "bigint")
 
 
 def choice(seed: int, name: str, values: Sequence, row_id="id") -> Column:
