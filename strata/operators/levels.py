@@ -13,33 +13,29 @@ so the work splits like a parallel prefix scan, and no key's full history is
 ever held by one task:
 
 1. rows are cut into time chunks per key; each chunk folds its steps into
-   one ``(a, l, h)`` triple (one task per chunk);
+   one ``(a, l, h)`` triple;
 2. per key, the chunk triples (one row per chunk) are chained in time order
    to give each chunk's starting level;
 3. each chunk replays its rows from that start to emit every row's level.
 
-Steps 1 and 3 are grouped Pandas functions over Arrow batches; the fold is a
-plain loop over a chunk's rows.
+Steps 1 and 3 hash-partition rows by (key, chunk), sort within partitions,
+and stream each partition through one Pandas function over Arrow batches
+(``mapInPandas``), carrying the fold across batch boundaries; the per-row
+fold is a plain loop.  Only step 2 sees one row per chunk.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _fold(changes, lo: float, hi: float):
-    a, l, h = 0.0, -math.inf, math.inf
-    for c in changes:
-        if c is None or (isinstance(c, float) and math.isnan(c)):
-            continue
-        a += c
-        l = min(hi, max(lo, l + c))
-        h = min(hi, max(lo, h + c))
-    return a, l, h
+def _clamp(x: float, lo: float, hi: float) -> float:
+    return hi if x > hi else (lo if x < lo else x)
 
 
 def bounded_running_level(flows: DataFrame, key: str = "rig_name", time_col: str = "flow_time",
@@ -49,43 +45,69 @@ def bounded_running_level(flows: DataFrame, key: str = "rig_name", time_col: str
     """Level after every row, per ``key``, in ``(time_col, id_col)`` order.
 
     The level starts at ``start``; a null change leaves it unchanged.
-    ``chunk_hours`` sets the time span a single task replays.
+    ``chunk_hours`` sets the time span that one task replays at a time.
     """
     chunk_us = int(chunk_hours * 3_600_000_000)
     rows = (flows.select(id_col, key, time_col, change_col)
             .withColumn("_chunk", F.floor(F.unix_micros(time_col) / F.lit(chunk_us)).cast("long")))
-
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([time_col, id_col], kind="mergesort")
-        vals = [None if pd.isna(v) else float(v) for v in pdf[change_col]]
-        a, l, h = _fold(vals, lo, hi)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "_chunk": [int(pdf["_chunk"].iloc[0])],
-                             "_a": [a], "_l": [l], "_h": [h]})
-
-    summaries = rows.groupBy(key, "_chunk").applyInPandas(
-        summarize, f"{key} string, _chunk long, _a double, _l double, _h double")
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="mergesort")
-        level, starts = float(start), []
-        for a, l, h in zip(pdf["_a"], pdf["_l"], pdf["_h"]):
-            starts.append(level)
-            level = min(h, max(l, level + a))
-        return pd.DataFrame({key: pdf[key].values, "_chunk": pdf["_chunk"].values, "_start": starts})
-
-    starts = summaries.groupBy(key).applyInPandas(chain, f"{key} string, _chunk long, _start double")
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([time_col, id_col], kind="mergesort")
-        level, out = float(pdf["_start"].iloc[0]), []
-        for c in pdf[change_col]:
-            if not pd.isna(c):
-                level = min(hi, max(lo, level + float(c)))
-            out.append(level)
-        res = pdf[[id_col, key, time_col, change_col]].copy()
-        res["level"] = out
-        return res
-
-    schema = (f"{id_col} long, {key} string, {time_col} timestamp, {change_col} double, level double")
+    ordered = [key, "_chunk", time_col, id_col]
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = {key: [], "_chunk": [], "_a": [], "_l": [], "_h": []}
+        cur = None
+        a = l = h = 0.0
+        for pdf in batches:
+            for k, c, d in zip(pdf[key].tolist(), pdf["_chunk"].tolist(), pdf[change_col].tolist()):
+                if (k, c) != cur:
+                    if cur is not None:
+                        for name, v in zip(out, (*cur, a, l, h)):
+                            out[name].append(v)
+                    cur, a, l, h = (k, c), 0.0, -math.inf, math.inf
+                if d is not None and not math.isnan(d):
+                    a += d
+                    l = _clamp(l + d, lo, hi)
+                    h = _clamp(h + d, lo, hi)
+        if cur is not None:
+            for name, v in zip(out, (*cur, a, l, h)):
+                out[name].append(v)
+        yield pd.DataFrame(out)
+
+    summaries = (rows.repartition(key, "_chunk").sortWithinPartitions(*ordered)
+                 .mapInPandas(summarize, f"{key} string, _chunk long, _a double, _l double, _h double"))
+
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = {key: [], "_chunk": [], "_start": []}
+        cur, level = None, float(start)
+        for pdf in batches:
+            for k, c, a, l, h in zip(pdf[key].tolist(), pdf["_chunk"].tolist(), pdf["_a"].tolist(),
+                                     pdf["_l"].tolist(), pdf["_h"].tolist()):
+                if k != cur:
+                    cur, level = k, float(start)
+                out[key].append(k)
+                out["_chunk"].append(c)
+                out["_start"].append(level)
+                level = _clamp(level + a, l, h)
+        yield pd.DataFrame(out)
+
+    starts = (summaries.repartition(key).sortWithinPartitions(key, "_chunk")
+              .mapInPandas(chain, f"{key} string, _chunk long, _start double"))
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, level = None, 0.0
+        for pdf in batches:
+            levels = []
+            for k, c, s, d in zip(pdf[key].tolist(), pdf["_chunk"].tolist(), pdf["_start"].tolist(),
+                                  pdf[change_col].tolist()):
+                if (k, c) != cur:
+                    cur, level = (k, c), s
+                if d is not None and not math.isnan(d):
+                    level = _clamp(level + d, lo, hi)
+                levels.append(level)
+            res = pdf[[id_col, key, time_col, change_col]].copy()
+            res["level"] = levels
+            yield res
+
+    schema = f"{id_col} long, {key} string, {time_col} timestamp, {change_col} double, level double"
     return (rows.join(starts, [key, "_chunk"])
-            .groupBy(key, "_chunk").applyInPandas(replay, schema))
+            .repartition(key, "_chunk").sortWithinPartitions(*ordered)
+            .mapInPandas(replay, schema))
