@@ -124,6 +124,19 @@ def sensor_chart_series(readings: DataFrame, metric: str, rig: str | DataFrame,
     return sample.select("event_id", "timestamp", "value").orderBy("timestamp", "event_id")
 
 
+def sensor_chart_series_all(readings: DataFrame, max_rows: int = 10000) -> DataFrame:
+    """The points behind every rig's chart of every metric: per rig and
+    metric at most ``max_rows`` readings, chosen by the same content hash as
+    ``sensor_chart_series``.  A window per (rig, metric) sorts that chart's
+    candidates; the sort spills, so a hot rig costs time, not memory."""
+    key = F.xxhash64("event_id", "timestamp", "sensor_value", "received_at")
+    w = Window.partitionBy("rig_name", "sensor_type").orderBy(key, "event_id", "received_at")
+    return (readings.where(F.col("sensor_type").isin(list(METRICS)))
+            .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= max_rows)
+            .select("rig_name", F.col("sensor_type").alias("metric"), "event_id", "timestamp",
+                    F.col("sensor_value").alias("value")))
+
+
 def sensor_chart_report(readings: DataFrame) -> DataFrame:
     """Per rig and metric: readings, minimum, maximum and mean value."""
     return (readings.where(F.col("sensor_type").isin(list(METRICS)))

@@ -122,11 +122,33 @@ def refresh_rig_tables(spark: SparkSession, source_dir: str, warehouse: str,
     return paths
 
 
+def stored_rig_tables_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Row counts of the stored readings and metric tables."""
+    names = {"readings": "rig_sensor_readings", **{f"{m}_events": f"{m}_events" for m in ops.METRICS}}
+    return store.table_row_counts({label: table_scan(spark, warehouse, name) for label, name in names.items()})
+
+
+def store_sensor_charts(spark: SparkSession, source_dir: str, warehouse: str,
+                        version: str | None = None, max_rows: int = 10000) -> dict[str, str]:
+    """Store the statistics shown beside each sensor chart and every chart's
+    sampled series (at most ``max_rows`` points per rig and metric)."""
+    version = version or run_id()
+    readings = _readings(spark, source_dir)
+    return {"sensor_chart_report": materialize_frame(ops.sensor_chart_report(readings), warehouse,
+                                                     "sensor_chart_report", version),
+            "sensor_chart_series": materialize_frame(ops.sensor_chart_series_all(readings, max_rows),
+                                                     warehouse, "sensor_chart_series", version,
+                                                     ["rig_name", "metric"])}
+
+
 def rig_events_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Refresh the sensor tables, then return the three stored metric tables
-    together (``metric`` names the table, ``value`` holds its reading)."""
+    """Refresh the sensor tables, store the table report computed from the
+    stored tables, then return the three stored metric tables together
+    (``metric`` names the table, ``value`` holds its reading)."""
     warehouse = warehouse or default_warehouse(spark)
-    refresh_rig_tables(spark, source_dir, warehouse)
+    version = run_id()
+    refresh_rig_tables(spark, source_dir, warehouse, version)
+    materialize_frame(stored_rig_tables_report(spark, warehouse), warehouse, "rig_tables_report", version)
     parts = []
     for metric, value in ops.METRIC_COLUMNS.items():
         t = table_scan(spark, warehouse, f"{metric}_events")

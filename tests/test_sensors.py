@@ -122,3 +122,20 @@ def test_refresh_partitions_readings_by_rig(spark, small_dir, tmp_path):
     out = plans.rig_events_refresh(spark, small_dir, warehouse)
     raw = spark.read.parquet(f"{small_dir}/rig_sensor_events.parquet")
     assert out.count() == raw.where(F.col("sensor_type").isin(list(ops.METRICS))).count()
+
+
+def test_all_chart_series_bounded_per_chart(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/rig_sensor_events.parquet")
+    series = ops.sensor_chart_series_all(df, max_rows=40)
+    sizes = {(r.rig_name, r.metric): r["count"] for r in series.groupBy("rig_name", "metric").count().collect()}
+    cands = {(r.rig_name, r.sensor_type): r["count"] for r in
+             df.where(F.col("sensor_type").isin(list(ops.METRICS))).groupBy("rig_name", "sensor_type").count().collect()}
+    assert sizes == {k: min(40, v) for k, v in cands.items()}
+    rig = ops.busiest_rig(df).first().rig_name
+    one = {r.event_id for r in ops.sensor_chart_series(df, "temperature", rig, 40).collect()}
+    assert one == {r.event_id for r in series.where((F.col("rig_name") == rig) & (F.col("metric") == "temperature")).collect()}
+
+
+def test_jobs_store_chart_tables(spark, small_dir, tmp_path):
+    paths = plans.store_sensor_charts(spark, small_dir, str(tmp_path / "wh"))
+    assert spark.read.parquet(paths["sensor_chart_series"]).count() > 0
