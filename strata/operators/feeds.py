@@ -67,3 +67,26 @@ def fleet_feed_typed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("coordinates.latitude").alias("latitude"), F.col("coordinates.longitude").alias("longitude"),
         "sensor_type", "sensor_value", F.col("_ts").alias("timestamp"), "batch_id")
     return _earliest_delivery(typed, "rig_id"), bad.drop("_ts")
+
+
+def fleet_status_summary(fleet: DataFrame) -> DataFrame:
+    """Per status and operator over typed fleet records: distinct rigs,
+    records, total and mean daily production, mean crew and depth."""
+    return (fleet.groupBy("status", "operator")
+            .agg(F.count_distinct("rig_name").alias("rigs"), F.count(F.lit(1)).alias("records"),
+                 F.sum("daily_production_barrels").cast("bigint").alias("total_daily_production"),
+                 F.avg("daily_production_barrels").alias("avg_daily_production"),
+                 F.avg("crew_size").alias("avg_crew_size"), F.avg("depth_meters").alias("avg_depth_meters"))
+            .orderBy("status", "operator"))
+
+
+def order_feed_daily(orders: DataFrame) -> DataFrame:
+    """Per order date over typed order events: orders, distinct customers,
+    items and revenue (price x quantity where both are known)."""
+    line = F.when(F.col("price").isNotNull() & F.col("items_ordered").isNotNull(),
+                  F.col("price") * F.col("items_ordered"))
+    return (orders.groupBy("date_ordered")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
+                 F.sum("items_ordered").cast("bigint").alias("items"),
+                 F.coalesce(F.sum(line), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+            .orderBy("date_ordered"))

@@ -352,3 +352,21 @@ def rig_failure_risk(readings: DataFrame, bounds=None) -> DataFrame:
             .withColumn("risk_level", F.when(F.col("risk_score") >= 5, "high")
                         .when(F.col("risk_score") >= 1, "medium").otherwise("low"))
             .orderBy(F.desc("risk_score"), "rig_name"))
+
+
+def sensor_daily_rollup(readings: DataFrame, bounds=None) -> DataFrame:
+    """Per rig, metric and UTC day over distinct events: readings, mean,
+    minimum, maximum, and the share of readings outside the sensor's
+    physical range (of those with a value)."""
+    bounds = bounds or SENSOR_BOUNDS
+    events = unique_events(readings.where(F.col("sensor_type").isin(list(METRICS))),
+                           ["rig_name", "sensor_type", "timestamp", "sensor_value"])
+    lo, hi = _bounds_of(bounds, 0), _bounds_of(bounds, 1)
+    v = F.col("sensor_value")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(_DAY_US)).cast("int"))
+    return (events.groupBy("rig_name", F.col("sensor_type").alias("metric"), day.alias("reading_date"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg(v).alias("avg_value"),
+                 F.min(v).alias("min_value"), F.max(v).alias("max_value"),
+                 F.try_divide(F.count_if((v < lo) | (v > hi)).cast("double"),
+                              F.count(v).cast("double")).alias("out_of_range_share"))
+            .orderBy("rig_name", "metric", "reading_date"))

@@ -82,3 +82,16 @@ WRITE_JSON_BATCHES_SQL = """
 SELECT order_id, order_item, price, items_ordered, status, strftime(date_ordered, '%Y-%m-%d') AS date_ordered,
        CAST(1 AS BIGINT) AS batch_id
 FROM food_orders"""
+
+
+def fleet_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fleet composition from the landed fleet feed table (typed, earliest
+    delivery per record, unparsable rows left out)."""
+    typed, _ = ops.fleet_feed_typed(read_table(spark, source_dir, "fleet_feed"))
+    return ops.fleet_status_summary(typed)
+
+
+def order_feed_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order events from the landed order feed table."""
+    typed, _ = ops.order_feed_typed(read_table(spark, source_dir, "order_feed"))
+    return ops.order_feed_daily(typed)

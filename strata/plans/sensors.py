@@ -253,3 +253,24 @@ SELECT event_id, rig_name, sensor_type, timestamp, p AS cycle_hours,
        CASE WHEN p < 8 THEN 'drilling' WHEN p < 10.4 THEN 'pump_out' ELSE 'late_idle' END AS phase,
        CASE WHEN p < 8 THEN p / 8 ELSE (p - 8) / 4 END AS progress
 FROM t"""
+
+
+def sensor_chart_series_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rig's and metric's chart series, at most 10000 points each."""
+    return ops.sensor_chart_series_all(_readings(spark, source_dir), 10000)
+
+
+def sensor_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.sensor_daily_rollup(_readings(spark, source_dir))
+
+
+SENSOR_DAILY_ROLLUP_SQL = f"""
+WITH b AS (SELECT *, CASE sensor_type WHEN 'temperature' THEN 150 WHEN 'pressure' THEN 2000 ELSE 80 END AS lo,
+                     CASE sensor_type WHEN 'temperature' THEN 350 WHEN 'pressure' THEN 5000 ELSE 450 END AS hi
+           FROM ({_EVENTS}) e)
+SELECT rig_name, sensor_type AS metric, CAST(timezone('UTC', timestamp) AS DATE) AS reading_date,
+       count(*) AS readings, avg(sensor_value) AS avg_value, min(sensor_value) AS min_value,
+       max(sensor_value) AS max_value,
+       count(*) FILTER (WHERE sensor_value < lo OR sensor_value > hi) / nullif(count(sensor_value), 0)
+           AS out_of_range_share
+FROM b GROUP BY 1, 2, 3"""

@@ -4,7 +4,10 @@ A stored table is a folder of Parquet versions, ``<warehouse>/<name>/
 version=<run id>``.  Each run writes a complete new version and never
 touches earlier ones, so a refresh replaces the table whole for every later
 reader while a reader of the previous version is never cut off mid-read.
-``table_scan`` always reads the newest complete version.
+After the data is written, a one-row marker under ``<name>/commits/
+version=<run id>`` publishes the version; ``table_scan`` reads the newest
+published version, so a write interrupted by a lost driver or executor is
+never read.
 """
 
 from __future__ import annotations
@@ -39,11 +42,14 @@ def materialize_frame(df: DataFrame, warehouse: str, name: str,
     ``version`` lets one job run give all its tables the same version id.
     The write fails rather than overwrite if the version folder exists.
     """
-    path = f"{warehouse.rstrip('/')}/{name}/version={version or run_id()}"
+    version = version or run_id()
+    root = f"{warehouse.rstrip('/')}/{name}"
+    path = f"{root}/version={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    df.sparkSession.range(1).write.mode("errorifexists").parquet(f"{root}/commits/version={version}")
     return path
 
 
@@ -57,8 +63,9 @@ def materialize_query(spark: SparkSession, warehouse: str, name: str,
 
 
 def table_versions(spark: SparkSession, warehouse: str, name: str) -> list[str]:
-    """Version ids of a stored table, oldest first (file listing only)."""
-    files = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}").inputFiles()
+    """Published version ids of a stored table, oldest first (a listing of
+    the commit markers; no data is read)."""
+    files = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}/commits").inputFiles()
     found = {m.group(1) for f in files for m in [_VERSION.search(f)] if m}
     return sorted(found)
 

@@ -104,3 +104,14 @@ def test_refresh_stores_new_versions(spark, small_dir, tmp_path):
     out = plans.orders_refresh(spark, small_dir, warehouse)
     assert {r.view_name for r in out.select("view_name").distinct().collect()} <= set(ops.STATUSES)
     assert out.where("status <> view_name").count() == 0
+
+
+def test_unpublished_version_is_not_read(spark, tmp_path):
+    from strata.sources.tables import materialize_frame, table_scan
+    warehouse = str(tmp_path / "wh")
+    materialize_frame(spark.range(3), warehouse, "t", version="20260101T000000000000Z-a")
+    # A later version whose data landed but whose commit marker never did.
+    spark.range(7).write.parquet(f"{warehouse}/t/version=20260102T000000000000Z-b")
+    assert table_scan(spark, warehouse, "t").count() == 3
+    materialize_frame(spark.range(5), warehouse, "t", version="20260103T000000000000Z-c")
+    assert table_scan(spark, warehouse, "t").count() == 5
