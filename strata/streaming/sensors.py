@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.operators.sensors import out_of_range
 
@@ -15,13 +15,6 @@ ALERT_COLUMNS = ["event_id", "rig_name", "sensor_type", "sensor_value", "timesta
                  "limit_value"]
 
 
-def _existing(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Append new readings to a table holding one row per ``event_id``.
@@ -40,8 +33,15 @@ def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str,
     With the source read in arrival order, the stored copy is the earliest
     received one.
     """
+    spark = stream.sparkSession
+    fields = {f.name: f for f in stream.schema.fields}
+    table_schema = StructType([fields[c] for c in READING_COLUMNS]
+                              + [StructField("reading_date", DateType())])
+    # Create the (empty) table up front so every batch can read it.
+    (spark.createDataFrame([], table_schema).write.mode("append")
+     .partitionBy("reading_date").parquet(table_path))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         firsts = (batch.groupBy("event_id")
                   .agg(F.min_by(F.struct(*READING_COLUMNS), F.col("received_at")).alias("_r"))
                   .select("_r.*")
@@ -49,11 +49,9 @@ def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str,
         firsts.persist()
         try:
             dates = [r[0] for r in firsts.select("reading_date").distinct().collect()]
-            stored = _existing(spark, table_path)
-            new = firsts
-            if stored is not None and dates:
-                seen = stored.where(F.col("reading_date").isin(dates)).select("reading_date", "event_id")
-                new = firsts.join(seen, ["reading_date", "event_id"], "left_anti")
+            stored = spark.read.schema(table_schema).parquet(table_path)
+            seen = stored.where(F.col("reading_date").isin(dates)).select("reading_date", "event_id")
+            new = firsts.join(seen, ["reading_date", "event_id"], "left_anti")
             new.write.mode("append").partitionBy("reading_date").parquet(table_path)
         finally:
             firsts.unpersist()
