@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import approx_quantile, bucket, exact_quantile, pearson, pair_count, ratio
+from strata.functions.frames import union_all
 from strata.operators.quality import Rule
 
 # Quality rules of the metadata silver table: name, passing predicate.
@@ -58,13 +59,6 @@ def _quantile(column: str, p: float, exact: bool) -> Column:
     return exact_quantile(column, p) if exact else approx_quantile(column, p)
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 # ---------------------------------------------------------------- silver --
 
 def songs_prepared(bronze: DataFrame) -> DataFrame:
@@ -302,11 +296,11 @@ def record_years(*yearly_tables: DataFrame) -> DataFrame:
         measures = [c for c in t.columns if c != "year"]
         longs.append(t.select("year", *[F.col(m).cast("double").alias(m) for m in measures])
                      .unpivot(["year"], measures, "measure", "value"))
-    long = _union_all(longs).where(F.col("value").isNotNull())
+    long = union_all(longs).where(F.col("value").isNotNull())
     ext = long.groupBy("measure").agg(
         F.max(F.struct("value", (-F.col("year")).alias("ny"))).alias("hi"),
         F.min(F.struct("value", "year")).alias("lo"))
-    return _union_all([
+    return union_all([
         ext.select("measure", F.lit("highest").alias("extreme"),
                    (-F.col("hi.ny")).cast("int").alias("year"), F.col("hi.value").alias("value")),
         ext.select("measure", F.lit("lowest").alias("extreme"),
@@ -373,7 +367,7 @@ def career_leaders(discography: DataFrame, k: int = 10) -> DataFrame:
         vals = discography.select("artist_name", value.alias("value")).where(F.col("value").isNotNull())
         parts.append(_ranked_top(vals, [F.desc("value"), F.asc_nulls_first("artist_name")], k)
                      .select(F.lit(name).alias("measure"), "rank", "artist_name", "value"))
-    return _union_all(parts).orderBy("measure", "rank")
+    return union_all(parts).orderBy("measure", "rank")
 
 
 def style_extremes(profile: DataFrame, k: int = 10) -> DataFrame:
@@ -385,7 +379,7 @@ def style_extremes(profile: DataFrame, k: int = 10) -> DataFrame:
              .select(F.lit(side).alias("side"), "rank", "artist_name", "tempo_variation",
                      "musical_consistency")
              for side, o in sides.items()]
-    return _union_all(parts).orderBy("side", "rank")
+    return union_all(parts).orderBy("side", "rank")
 
 
 def music_correlations(trends: DataFrame, profile: DataFrame, audio: DataFrame) -> DataFrame:
@@ -396,7 +390,7 @@ def music_correlations(trends: DataFrame, profile: DataFrame, audio: DataFrame)
     parts = [df.agg(pair_count(x, y).alias("n"), pearson(x, y).alias("correlation"))
                .select(F.lit(name).alias("pair"), F.col("n").cast("bigint").alias("n"), "correlation")
              for name, df, x, y in pairs]
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def tempo_category_mix(audio: DataFrame) -> DataFrame:
@@ -416,6 +410,6 @@ def tempo_category_mix(audio: DataFrame) -> DataFrame:
                  .agg(F.sum("song_count").cast("bigint").alias("song_count"))
              for name, value in splits.items()]
     w = Window.partitionBy("split_by", "split_value")
-    return (_union_all(parts)
+    return (union_all(parts)
             .withColumn("share", F.col("song_count") / F.sum("song_count").over(w))
             .orderBy("split_by", F.asc_nulls_first("split_value"), "tempo_category"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import clamp
+from strata.functions.frames import union_all
 
 # Metric name -> value column name of its per-metric table.
 METRIC_COLUMNS = {"temperature": "temperature_f", "pressure": "pressure_psi",
@@ -27,13 +28,6 @@ _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
 
 
-def _union_all(frames):
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def utc_hour_fraction(ts: str | Column = "timestamp") -> Column:
     """Hour of the UTC day with its fraction, whatever the session zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -51,7 +45,7 @@ def metric_events(metric: str, *rig_tables: DataFrame) -> DataFrame:
     The filter is written once above the union; Catalyst pushes it into
     each branch's scan.
     """
-    rows = _union_all(list(rig_tables)).where(F.col("sensor_type") == metric)
+    rows = union_all(rig_tables).where(F.col("sensor_type") == metric)
     return rows.select("event_id", "rig_name", "location", "region",
                        F.col("sensor_value").alias(METRIC_COLUMNS[metric]),
                        "timestamp", "latitude", "longitude")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.frames import union_all
 from strata.operators import orders as ops
 from strata.plans.common import default_warehouse
 from strata.session import run_id
@@ -114,10 +115,7 @@ def orders_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     refresh_order_tables(spark, source_dir, warehouse)
     parts = [table_scan(spark, warehouse, f"{st}_orders").withColumn("view_name", F.lit(st))
              for st in ops.STATUSES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)
 
 
 # DuckDB SQL stating what the order queries return, over views named like

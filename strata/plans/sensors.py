@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.frames import union_all
 from strata.operators import levels
 from strata.operators import sensors as ops
 from strata.plans.common import default_warehouse
@@ -154,10 +155,7 @@ def rig_events_refresh(spark: SparkSession, source_dir: str, warehouse: str | No
         t = table_scan(spark, warehouse, f"{metric}_events")
         parts.append(t.select(F.lit(metric).alias("metric"), "event_id", "rig_name", "location", "region",
                               F.col(value).alias("value"), "timestamp", "latitude", "longitude"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def rig_tables_previews(spark: SparkSession, warehouse: str, n: int = 10) -> dict[str, DataFrame]:
