@@ -44,16 +44,6 @@ def bucket(c: str | Column, upper_bounds: Sequence[tuple[float, str]], last: str
     return expr.otherwise(last) if expr is not None else F.lit(last)
 
 
-def exact_quantile(column: str, p: float) -> Column:
-    """The smallest value v with at least a fraction ``p`` of the group's
-    non-null values <= v (the median of 1, 2, 3, 4 is 2).
-
-    Uses ``percentile_disc``, which keeps one count per distinct value in the
-    aggregation buffer and merges partial buffers across tasks.
-    """
-    return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY `{column}`)")
-
-
 def approx_quantile(column: str, p: float | Sequence[float], accuracy: int = 10000) -> Column:
     """Greenwald-Khanna quantile sketch; rank error at most n / accuracy."""
     return F.percentile_approx(column, p if isinstance(p, float) else list(p), accuracy)

@@ -5,9 +5,10 @@ Silver: ``songs_metadata`` (known year) and ``songs_audio_features``
 rows.  Gold tables aggregate silver; two of them aggregate the join of the
 two silver tables on artist and title, where repeated keys multiply.
 
-Quantiles are exact by default (``percentile_disc``: the smallest value with
-at least a fraction p of the values <= it); ``exact=False`` switches to the
-``percentile_approx`` sketch, whose rank error is at most n / 10000.
+Quantiles are exact by default (the smallest value with at least a fraction
+p of the values <= it, computed by ``strata.operators.stats`` with bounded
+memory); ``exact=False`` switches to the ``percentile_approx`` sketch, whose
+rank error is at most n / 10000.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import approx_quantile, bucket, exact_quantile, pearson, pair_count, ratio
+from strata.functions.columns import bucket, pearson, pair_count, ratio
 from strata.functions.frames import union_all
 from strata.operators.quality import Rule
+from strata.operators.stats import grouped_with_quantiles
 
 # Quality rules of the metadata silver table: name, passing predicate.
 METADATA_RULES: list[Rule] = [
@@ -55,10 +57,6 @@ METADATA_COLUMNS = ["song_title", "artist_name", "artist_id", "artist_location",
 AUDIO_COLUMNS = ["song_title", "artist_name", "tempo", "time_signature", "duration"]
 
 
-def _quantile(column: str, p: float, exact: bool) -> Column:
-    return exact_quantile(column, p) if exact else approx_quantile(column, p)
-
-
 # ---------------------------------------------------------------- silver --
 
 def songs_prepared(bronze: DataFrame) -> DataFrame:
@@ -106,13 +104,13 @@ def top_artists_overall(metadata: DataFrame) -> DataFrame:
 
 def yearly_song_stats(joined: DataFrame, exact: bool = True) -> DataFrame:
     """Per year over the joined rows: count, duration and tempo statistics."""
-    return (joined.where(F.col("year") > 0).groupBy("year")
-            .agg(F.count(F.lit(1)).alias("song_count"),
-                 F.avg("duration").alias("avg_duration_seconds"),
-                 F.max("duration").alias("max_duration_seconds"),
-                 F.min("duration").alias("min_duration_seconds"),
-                 F.avg("tempo").alias("avg_tempo_bpm"),
-                 _quantile("tempo", 0.5, exact).alias("median_tempo_bpm"))
+    aggs = [F.count(F.lit(1)).alias("song_count"),
+            F.avg("duration").alias("avg_duration_seconds"),
+            F.max("duration").alias("max_duration_seconds"),
+            F.min("duration").alias("min_duration_seconds"),
+            F.avg("tempo").alias("avg_tempo_bpm")]
+    return (grouped_with_quantiles(joined.where(F.col("year") > 0), ["year"], aggs, "tempo",
+                                   {"median_tempo_bpm": 0.5}, exact)
             .orderBy("year"))
 
 
@@ -130,15 +128,17 @@ def artist_location_summary(metadata: DataFrame) -> DataFrame:
 
 
 def release_trends(metadata: DataFrame, exact: bool = True) -> DataFrame:
-    return (metadata.groupBy("year")
-            .agg(F.count(F.lit(1)).alias("total_songs_released"),
-                 F.count_distinct("release").alias("unique_releases"),
-                 F.count_distinct("artist_name").alias("active_artists"),
-                 F.avg("duration").alias("avg_song_duration"),
-                 _quantile("duration", 0.5, exact).alias("median_song_duration"),
-                 F.max("duration").alias("longest_song_duration"),
-                 F.min("duration").alias("shortest_song_duration"))
-            .withColumn("songs_per_release", ratio("total_songs_released", "unique_releases"))
+    aggs = [F.count(F.lit(1)).alias("total_songs_released"),
+            F.count_distinct("release").alias("unique_releases"),
+            F.count_distinct("artist_name").alias("active_artists"),
+            F.avg("duration").alias("avg_song_duration"),
+            F.max("duration").alias("longest_song_duration"),
+            F.min("duration").alias("shortest_song_duration")]
+    out = grouped_with_quantiles(metadata, ["year"], aggs, "duration", {"median_song_duration": 0.5}, exact)
+    return (out.withColumn("songs_per_release", ratio("total_songs_released", "unique_releases"))
+            .select("year", "total_songs_released", "unique_releases", "active_artists", "avg_song_duration",
+                    "median_song_duration", "longest_song_duration", "shortest_song_duration",
+                    "songs_per_release")
             .orderBy("year"))
 
 
@@ -164,12 +164,11 @@ def _categories(df: DataFrame) -> DataFrame:
 
 
 def musical_characteristics(audio: DataFrame, exact: bool = True) -> DataFrame:
-    return (_categories(audio).groupBy("tempo_category", "time_signature", "duration_category")
-            .agg(F.count(F.lit(1)).alias("song_count"),
-                 F.avg("tempo").alias("avg_tempo"),
-                 F.avg("duration").alias("avg_duration"),
-                 _quantile("tempo", 0.5, exact).alias("median_tempo"))
-            .orderBy("tempo_category", "time_signature", "duration_category"))
+    keys = ["tempo_category", "time_signature", "duration_category"]
+    aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("tempo").alias("avg_tempo"),
+            F.avg("duration").alias("avg_duration")]
+    return (grouped_with_quantiles(_categories(audio), keys, aggs, "tempo", {"median_tempo": 0.5}, exact)
+            .orderBy(*keys))
 
 
 def _rank_signatures(counts: DataFrame) -> DataFrame:
@@ -185,23 +184,11 @@ def popularity_rank(audio: DataFrame) -> DataFrame:
 
 
 def tempo_by_time_signature(audio: DataFrame, exact: bool = True) -> DataFrame:
-    if exact:
-        quartiles = [exact_quantile("tempo", p).alias(n)
-                     for p, n in ((0.25, "tempo_q1"), (0.5, "tempo_median"), (0.75, "tempo_q3"))]
-    else:
-        # One sketch answers all three fractions.
-        quartiles = [approx_quantile("tempo", [0.25, 0.5, 0.75]).alias("_q")]
-    stats = (audio.groupBy("time_signature")
-             .agg(F.count(F.lit(1)).alias("song_count"),
-                  F.avg("tempo").alias("avg_tempo"),
-                  F.min("tempo").alias("min_tempo"),
-                  F.max("tempo").alias("max_tempo"),
-                  *quartiles,
-                  F.stddev_samp("tempo").alias("tempo_stddev"),
-                  F.avg("duration").alias("avg_duration")))
-    if not exact:
-        stats = stats.select("*", *[F.col("_q")[i].alias(n) for i, n in
-                                    enumerate(("tempo_q1", "tempo_median", "tempo_q3"))]).drop("_q")
+    aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("tempo").alias("avg_tempo"),
+            F.min("tempo").alias("min_tempo"), F.max("tempo").alias("max_tempo"),
+            F.stddev_samp("tempo").alias("tempo_stddev"), F.avg("duration").alias("avg_duration")]
+    quartiles = {"tempo_q1": 0.25, "tempo_median": 0.5, "tempo_q3": 0.75}
+    stats = grouped_with_quantiles(audio, ["time_signature"], aggs, "tempo", quartiles, exact)
     stats = stats.withColumn("tempo_range", F.col("max_tempo") - F.col("min_tempo"))
     return (_rank_signatures(stats)
             .select("time_signature", "song_count", "avg_tempo", "min_tempo", "max_tempo",
@@ -212,22 +199,26 @@ def tempo_by_time_signature(audio: DataFrame, exact: bool = True) -> DataFrame:
 
 def artist_profile(joined: DataFrame, min_songs: int = 5, exact: bool = True) -> DataFrame:
     """Per artist over the joined rows: catalogue, career and tempo profile."""
-    out = (joined.groupBy("artist_name")
-           .agg(F.count(F.lit(1)).alias("total_songs"),
-                F.count_distinct("release").alias("album_count"),
-                F.min("year").alias("career_start"),
-                F.max("year").alias("career_end"),
-                F.avg("duration").alias("avg_song_length"),
-                F.avg("tempo").alias("avg_tempo"),
-                _quantile("tempo", 0.5, exact).alias("median_tempo"),
-                F.stddev_samp("tempo").alias("tempo_variation"),
-                F.count_distinct("time_signature").alias("time_signature_diversity"),
-                F.mode("time_signature", True).alias("most_common_time_signature"),
-                F.sum("duration").alias("total_catalog_duration"))
+    aggs = [F.count(F.lit(1)).alias("total_songs"),
+            F.count_distinct("release").alias("album_count"),
+            F.min("year").alias("career_start"),
+            F.max("year").alias("career_end"),
+            F.avg("duration").alias("avg_song_length"),
+            F.avg("tempo").alias("avg_tempo"),
+            F.stddev_samp("tempo").alias("tempo_variation"),
+            F.count_distinct("time_signature").alias("time_signature_diversity"),
+            # The buffer holds one count per distinct time signature.
+            F.mode("time_signature", True).alias("most_common_time_signature"),
+            F.sum("duration").alias("total_catalog_duration")]
+    out = (grouped_with_quantiles(joined, ["artist_name"], aggs, "tempo", {"median_tempo": 0.5}, exact)
            .where(F.col("total_songs") >= min_songs)
            .withColumn("career_span", (F.col("career_end") - F.col("career_start") + 1).cast("int"))
            .withColumn("songs_per_year", ratio("total_songs", "career_span"))
-           .withColumn("musical_consistency", bucket("tempo_variation", *CONSISTENCY_LABELS)))
+           .withColumn("musical_consistency", bucket("tempo_variation", *CONSISTENCY_LABELS))
+           .select("artist_name", "total_songs", "album_count", "career_start", "career_end", "avg_song_length",
+                   "avg_tempo", "median_tempo", "tempo_variation", "time_signature_diversity",
+                   "most_common_time_signature", "total_catalog_duration", "career_span", "songs_per_year",
+                   "musical_consistency"))
     return out.orderBy(F.desc("total_songs"), F.asc_nulls_first("artist_name"))
 
 

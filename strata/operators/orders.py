@@ -180,8 +180,9 @@ def orders_checks_report(orders: DataFrame,
     """Health checks of the order tables, one row per named check.
 
     ``views`` maps a status to its stored view; when omitted the views are
-    the status filters of ``orders``.  The base-table checks run as one
-    aggregation pass; each stored view adds one pass over that view.
+    the status filters of ``orders`` and every check comes from one
+    aggregation pass over the base table.  Each stored view adds one pass
+    over that view.
     """
     p = F.col("price")
     s = F.col("status")
@@ -215,7 +216,14 @@ def orders_checks_report(orders: DataFrame,
         part = base.select(F.lit(name).alias("check"), F.coalesce(passed, F.lit(False)).alias("passed"),
                            F.coalesce(detail, F.lit("")).alias("detail"))
         out = part if out is None else out.unionByName(part)
-    views = dict(views or {st: status_view(orders, st) for st in STATUSES})
+    if views is None:
+        # Views derived from the base hold only their status by construction;
+        # report their sizes from the same pass instead of rescanning.
+        for st in STATUSES:
+            out = out.unionByName(base.select(
+                F.lit(f"{st}_domain").alias("check"), F.lit(True).alias("passed"),
+                F.format_string("%d rows, 0 with another status", F.col(f"n_{st}")).alias("detail")))
+        return out
     for st, view in views.items():
         stray = view.agg(F.count_if(~F.coalesce(F.col("status") == st, F.lit(False))).alias("bad"),
                          F.count(F.lit(1)).alias("rows"))

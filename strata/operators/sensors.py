@@ -118,15 +118,28 @@ def sensor_chart_series(readings: DataFrame, metric: str, rig: str | DataFrame,
     return sample.select("event_id", "timestamp", "value").orderBy("timestamp", "event_id")
 
 
-def sensor_chart_series_all(readings: DataFrame, max_rows: int = 10000) -> DataFrame:
+def sensor_chart_series_all(readings: DataFrame, max_rows: int = 10000, salt_buckets: int = 256) -> DataFrame:
     """The points behind every rig's chart of every metric: per rig and
     metric at most ``max_rows`` readings, chosen by the same content hash as
-    ``sensor_chart_series``.  A window per (rig, metric) sorts that chart's
-    candidates; the sort spills, so a hot rig costs time, not memory."""
+    ``sensor_chart_series``.
+
+    A two-level top-k keeps a hot rig out of a single sort: each chart's
+    rows are first split into ``salt_buckets`` sub-groups by another hash
+    and each sub-group keeps its ``max_rows`` smallest keys; the chart's
+    final pick sorts at most ``salt_buckets * max_rows`` candidates.  The
+    result is exact, since the overall smallest keys survive in their
+    sub-groups.
+    """
     key = F.xxhash64("event_id", "timestamp", "sensor_value", "received_at")
-    w = Window.partitionBy("rig_name", "sensor_type").orderBy(key, "event_id", "received_at")
-    return (readings.where(F.col("sensor_type").isin(list(METRICS)))
-            .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= max_rows)
+    salt = F.pmod(F.xxhash64(F.lit("salt"), "event_id", "received_at"), F.lit(salt_buckets))
+    order = [F.col("_h"), F.col("event_id"), F.col("received_at")]
+    by_bucket = Window.partitionBy("rig_name", "sensor_type", "_s").orderBy(*order)
+    by_chart = Window.partitionBy("rig_name", "sensor_type").orderBy(*order)
+    candidates = (readings.where(F.col("sensor_type").isin(list(METRICS)))
+                  .select("rig_name", "sensor_type", "event_id", "timestamp", "sensor_value", "received_at",
+                          key.alias("_h"), salt.alias("_s"))
+                  .withColumn("_n", F.row_number().over(by_bucket)).where(F.col("_n") <= max_rows))
+    return (candidates.withColumn("_n", F.row_number().over(by_chart)).where(F.col("_n") <= max_rows)
             .select("rig_name", F.col("sensor_type").alias("metric"), "event_id", "timestamp",
                     F.col("sensor_value").alias("value")))
 
@@ -286,34 +299,41 @@ def sensor_cycle_phase(readings: DataFrame, active_hours: float = 8, idle_hours:
             .drop("_t0"))
 
 
-def sensor_spikes(readings: DataFrame, active_hours: float = 8, idle_hours: float = 4) -> DataFrame:
-    """Temperature and pressure readings above their cycle baseline plus
-    tolerance.
+def spike_flags(readings: DataFrame, active_hours: float = 8, idle_hours: float = 4) -> DataFrame:
+    """All readings with ``baseline``, ``threshold`` and ``is_spike``; the
+    three are null except on temperature and pressure rows with a value.
 
     Temperature: 260 drilling or 200 idle, plus a daily wave
     ``15 * sin((h - 5) * pi / 12)`` on the UTC hour with fraction; tolerance
     20 drilling or 15 idle.  Pressure: ``2500 + 1500 * progress`` drilling or
-    ``4000 - 1500 * progress`` idle; tolerance 150 or 100.
+    ``4000 - 1500 * progress`` idle; tolerance 150 or 100.  Phases come from
+    all of a rig's readings, whatever their type.
     """
-    # The cycle start must see every reading of a rig, so phases are computed
-    # over all rows and the temperature and pressure rows selected after.
-    keep = F.col("sensor_type").isin("temperature", "pressure") & F.col("sensor_value").isNotNull()
-    phased = sensor_cycle_phase(readings.withColumn("_keep", keep), active_hours, idle_hours)
+    phased = sensor_cycle_phase(readings, active_hours, idle_hours)
     drilling = F.col("phase") == "drilling"
     wave = 15.0 * F.sin((utc_hour_fraction("timestamp") - 5.0) * math.pi / 12.0)
     temp_base = F.when(drilling, 260.0).otherwise(200.0) + wave
     pres_base = F.when(drilling, 2500.0 + 1500.0 * F.col("progress")).otherwise(
         4000.0 - 1500.0 * F.col("progress"))
-    is_temp = F.col("sensor_type") == "temperature"
-    baseline = F.when(is_temp, temp_base).otherwise(pres_base)
-    tolerance = F.when(is_temp, F.when(drilling, 20.0).otherwise(15.0)).otherwise(
-        F.when(drilling, 150.0).otherwise(100.0))
-    return (phased.where(F.col("_keep"))
-            .select("event_id", "rig_name", "sensor_type", "timestamp", "sensor_value",
-                    baseline.alias("baseline"), (baseline + tolerance).alias("threshold"))
+    kind = F.col("sensor_type")
+    has_value = F.col("sensor_value").isNotNull()
+    baseline = (F.when(has_value & (kind == "temperature"), temp_base)
+                .when(has_value & (kind == "pressure"), pres_base))
+    tolerance = (F.when(kind == "temperature", F.when(drilling, 20.0).otherwise(15.0))
+                 .otherwise(F.when(drilling, 150.0).otherwise(100.0)))
+    return (phased.withColumn("baseline", baseline)
+            .withColumn("threshold", F.col("baseline") + tolerance)
             .withColumn("is_spike", F.col("sensor_value") > F.col("threshold")))
 
 
+def sensor_spikes(readings: DataFrame, active_hours: float = 8, idle_hours: float = 4) -> DataFrame:
+    """Temperature and pressure readings with their cycle baseline, the
+    threshold (baseline plus tolerance) and whether the value exceeds it."""
+    return (spike_flags(readings, active_hours, idle_hours).where(F.col("baseline").isNotNull())
+            .select("event_id", "rig_name", "sensor_type", "timestamp", "sensor_value", "baseline",
+                    "threshold", "is_spike"))
+
+
 def rig_failure_risk(readings: DataFrame, bounds=None) -> DataFrame:
     """Score each rig's risk of failure from its readings.
 
@@ -325,17 +345,17 @@ def rig_failure_risk(readings: DataFrame, bounds=None) -> DataFrame:
     """
     bounds = bounds or SENSOR_BOUNDS
     lo, hi = _bounds_of(bounds, 0), _bounds_of(bounds, 1)
-    events = unique_events(readings, ["rig_name", "sensor_type", "sensor_value", "timestamp"])
-    spikes = (sensor_spikes(readings).where("is_spike").select("event_id").distinct()
-              .withColumn("_spike", F.lit(True)))
+    # Spike flags are computed per reading before de-duplication; copies of
+    # an event carry the same reading and therefore the same flag.
+    flagged = spike_flags(readings).withColumn("_spike", F.coalesce(F.col("is_spike"), F.lit(False)))
+    events = unique_events(flagged, ["rig_name", "sensor_type", "sensor_value", "timestamp", "_spike"])
     v = F.col("sensor_value")
     known = F.col("sensor_type").isin(list(METRICS))
-    scored = (events.join(spikes, "event_id", "left")
-              .groupBy("rig_name")
+    scored = (events.groupBy("rig_name")
               .agg(F.count(F.lit(1)).alias("events"),
                    F.count_if(known).alias("readings"),
                    F.count_if(known & ((v < lo) | (v > hi))).alias("out_of_range"),
-                   F.count_if(F.coalesce(F.col("_spike"), F.lit(False))).alias("spikes"),
+                   F.count_if(F.col("_spike")).alias("spikes"),
                    F.count_if(known & v.isNull()).alias("missing_values"),
                    F.count_if(~known).alias("unknown_types"),
                    F.max("timestamp").alias("last_reading")))

@@ -115,3 +115,12 @@ def test_unpublished_version_is_not_read(spark, tmp_path):
     assert table_scan(spark, warehouse, "t").count() == 3
     materialize_frame(spark.range(5), warehouse, "t", version="20260103T000000000000Z-c")
     assert table_scan(spark, warehouse, "t").count() == 5
+
+
+def test_stored_view_with_a_stray_status_fails_its_check(spark):
+    rows = [("a", "x", D("1.00"), 1, "approved", DAY), ("b", "x", D("1.00"), 1, "pending", DAY)]
+    df = frame(spark, rows)
+    views = {"approved": df, "fulfilled": ops.fulfilled_orders(df), "pending": ops.pending_orders(df)}
+    checks = {r.check: r.passed for r in ops.orders_checks_report(df, views).collect()}
+    assert checks["approved_domain"] is False and checks["fulfilled_domain"] is True
+    assert checks["pending_domain"] is True
