@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from strata.session import shared_root
-
 
 def default_warehouse(spark: SparkSession) -> str:
-    """Stored tables live in ``<spark.checkpoint.dir>/strata/warehouse``."""
-    return f"{shared_root(spark)}/strata/warehouse"
+    """Stored tables live in ``<spark.sql.warehouse.dir>/strata``, the
+    session's configured table location (shared storage on a cluster)."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/strata"

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from strata.operators import feeds as ops
 from strata.operators import synth
-from strata.session import fresh_dir, run_id
+from strata.plans.common import default_warehouse
+from strata.session import run_id
 from strata.sources.json_batches import FLEET_SCHEMA, ORDER_EVENT_SCHEMA, read_json_batches, write_json_batches
 from strata.sources.tables import materialize_frame, read_table, table_scan
 
@@ -49,7 +50,7 @@ def ingest_fleet_feed(spark: SparkSession, landing_path: str, warehouse: str,
 
 def write_json_batches_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the orders as JSON batch 1 into a new folder and read it back."""
-    folder = fresh_dir(spark, "json_batches")
+    folder = f"{default_warehouse(spark)}/json_batches/{run_id()}"
     orders = read_table(spark, source_dir, "food_orders")
     write_json_batches(orders, folder, batch_id=1, batch_size=100)
     return read_json_batches(spark, folder, StructType.fromDDL(ORDER_BATCH_DDL))

@@ -36,11 +36,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
 
 def materialize_frame(df: DataFrame, warehouse: str, name: str,
                       version: str | None = None,
-                      partition_by: Iterable[str] | None = None) -> str:
+                      partition_by: Iterable[str] | None = None,
+                      comment: str | None = None) -> str:
     """Store ``df`` as a new version of table ``name``; returns its path.
 
     ``version`` lets one job run give all its tables the same version id.
     The write fails rather than overwrite if the version folder exists.
+    ``comment`` describes the table; it is kept in the version's commit
+    marker (see ``table_comment``).
     """
     version = version or run_id()
     root = f"{warehouse.rstrip('/')}/{name}"
@@ -49,17 +52,18 @@ def materialize_frame(df: DataFrame, warehouse: str, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    df.sparkSession.range(1).write.mode("errorifexists").parquet(f"{root}/commits/version={version}")
+    marker = df.sparkSession.createDataFrame([(path, comment)], "path string, comment string")
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/commits/version={version}")
     return path
 
 
 def materialize_query(spark: SparkSession, warehouse: str, name: str,
-                      select_sql: str, version: str | None = None) -> str:
+                      select_sql: str, version: str | None = None, comment: str | None = None) -> str:
     """Store the result of a SQL ``SELECT`` as a new version of ``name``.
 
     The query may read temporary views registered by earlier steps.
     """
-    return materialize_frame(spark.sql(select_sql), warehouse, name, version)
+    return materialize_frame(spark.sql(select_sql), warehouse, name, version, comment=comment)
 
 
 def table_versions(spark: SparkSession, warehouse: str, name: str) -> list[str]:
@@ -70,6 +74,15 @@ def table_versions(spark: SparkSession, warehouse: str, name: str) -> list[str]:
     return sorted(found)
 
 
+def table_comment(spark: SparkSession, warehouse: str, name: str) -> str | None:
+    """The comment stored with the newest version of a table."""
+    versions = table_versions(spark, warehouse, name)
+    if not versions:
+        return None
+    row = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}/commits/version={versions[-1]}").first()
+    return row.comment if row else None
+
+
 def table_scan(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read the newest version of a stored table."""
     versions = table_versions(spark, warehouse, name)

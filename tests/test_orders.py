@@ -124,3 +124,10 @@ def test_stored_view_with_a_stray_status_fails_its_check(spark):
     checks = {r.check: r.passed for r in ops.orders_checks_report(df, views).collect()}
     assert checks["approved_domain"] is False and checks["fulfilled_domain"] is True
     assert checks["pending_domain"] is True
+
+
+def test_table_comment_travels_with_the_version(spark, tmp_path):
+    from strata.sources.tables import materialize_frame, table_comment
+    warehouse = str(tmp_path / "wh")
+    materialize_frame(spark.range(2), warehouse, "t", comment="two rows")
+    assert table_comment(spark, warehouse, "t") == "two rows"
