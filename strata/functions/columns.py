@@ -49,6 +49,18 @@ def approx_quantile(column: str, p: float | Sequence[float], accuracy: int = 100
     return F.percentile_approx(column, p if isinstance(p, float) else list(p), accuracy)
 
 
+def decimal_mean(c: str | Column) -> Column:
+    """Mean of a decimal column as an exact decimal quotient.
+
+    ``avg`` on a decimal rounds the mean to 6 places; rounding that again
+    (say to cents) can differ from rounding the true mean once.  Dividing
+    the exact sum by the count keeps 18 places, so a later ``round`` sees
+    the true mean.  Null when no value is present.
+    """
+    c = col(c)
+    return F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)"))
+
+
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """True division that gives null instead of failing on a zero divisor."""
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))

@@ -13,6 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import decimal_mean
+
 ORDER_COLUMNS = ["order_id", "order_item", "price", "items_ordered", "status", "date_ordered"]
 STATUSES = ("approved", "fulfilled", "pending")
 MONEY = "decimal(12,2)"
@@ -95,7 +97,7 @@ def order_item_stats(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("order_item")
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.round(F.sum("price"), 2).cast(MONEY).alias("total_value"),
-                 F.round(F.avg("price"), 2).cast(MONEY).alias("avg_price"))
+                 F.round(decimal_mean("price"), 2).cast(MONEY).alias("avg_price"))
             .orderBy(F.desc("order_count"), "order_item"))
 
 

@@ -131,3 +131,15 @@ def test_table_comment_travels_with_the_version(spark, tmp_path):
     warehouse = str(tmp_path / "wh")
     materialize_frame(spark.range(2), warehouse, "t", comment="two rows")
     assert table_comment(spark, warehouse, "t") == "two rows"
+
+
+def test_mean_price_rounds_the_true_mean_once(spark):
+    # 20001 prices whose mean, 20101 / 20001 = 1.0049997..., lies just under
+    # the half cent: the true mean rounds to 1.00, while a mean first rounded
+    # to 6 places (1.005000) would give 1.01.
+    rows = [(f"o{i}", "x", D("1.00"), 1, "pending", DAY) for i in range(10000)]
+    rows += [(f"p{i}", "x", D("1.01"), 1, "pending", DAY) for i in range(10000)]
+    rows += [("q", "x", D("1.00"), 1, "pending", DAY)]
+    (r,) = ops.order_item_stats(frame(spark, rows)).collect()
+    exact = (D("1.00") * 10000 + D("1.01") * 10000 + D("1.00")) / 20001
+    assert r.avg_price == exact.quantize(D("0.01"), rounding="ROUND_HALF_UP")
