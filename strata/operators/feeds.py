@@ -76,8 +76,7 @@ def fleet_status_summary(fleet: DataFrame) -> DataFrame:
             .agg(F.count_distinct("rig_name").alias("rigs"), F.count(F.lit(1)).alias("records"),
                  F.sum("daily_production_barrels").cast("bigint").alias("total_daily_production"),
                  F.avg("daily_production_barrels").alias("avg_daily_production"),
-                 F.avg("crew_size").alias("avg_crew_size"), F.avg("depth_meters").alias("avg_depth_meters"))
-            .orderBy("status", "operator"))
+                 F.avg("crew_size").alias("avg_crew_size"), F.avg("depth_meters").alias("avg_depth_meters")))
 
 
 def order_feed_daily(orders: DataFrame) -> DataFrame:
@@ -88,5 +87,4 @@ def order_feed_daily(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("date_ordered")
             .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
                  F.sum("items_ordered").cast("bigint").alias("items"),
-                 F.coalesce(F.sum(line), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
-            .orderBy("date_ordered"))
+                 F.coalesce(F.sum(line), F.lit(0)).cast("decimal(22,2)").alias("revenue")))

@@ -230,7 +230,7 @@ def top_k_artists_per_year(metadata: DataFrame, k: int = 5) -> DataFrame:
               .groupBy("year", "artist_name").agg(F.count(F.lit(1)).alias("songs")))
     w = Window.partitionBy("year").orderBy(F.desc("songs"), "artist_name")
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("year", "rank", "artist_name", "songs").orderBy("year", "rank"))
+            .select("year", "rank", "artist_name", "songs"))
 
 
 def _decade() -> Column:
@@ -245,8 +245,7 @@ def decade_leaders(metadata: DataFrame) -> DataFrame:
     long = per_artist.unpivot(["decade", "artist_name"], ["songs", "albums"], "measure", "value")
     w = Window.partitionBy("decade", "measure").orderBy(F.desc("value"), "artist_name")
     return (long.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select("decade", "measure", "artist_name", F.col("value").cast("bigint").alias("value"))
-            .orderBy("decade", "measure"))
+            .select("decade", "measure", "artist_name", F.col("value").cast("bigint").alias("value")))
 
 
 def decade_trends(metadata: DataFrame, joined: DataFrame) -> DataFrame:
@@ -271,8 +270,7 @@ def decade_trends(metadata: DataFrame, joined: DataFrame) -> DataFrame:
             .select("decade", "songs", "artists", "songs_per_release", "avg_duration", "avg_tempo",
                     (F.col("songs") - F.col("_ps")).alias("songs_change"),
                     (F.col("avg_duration") - F.col("_pd")).alias("avg_duration_change"),
-                    (F.col("avg_tempo") - F.col("_pt")).alias("avg_tempo_change"))
-            .orderBy("decade"))
+                    (F.col("avg_tempo") - F.col("_pt")).alias("avg_tempo_change")))
 
 
 def record_years(*yearly_tables: DataFrame) -> DataFrame:
@@ -296,7 +294,7 @@ def record_years(*yearly_tables: DataFrame) -> DataFrame:
                    (-F.col("hi.ny")).cast("int").alias("year"), F.col("hi.value").alias("value")),
         ext.select("measure", F.lit("lowest").alias("extreme"),
                    F.col("lo.year").cast("int").alias("year"), F.col("lo.value").alias("value")),
-    ]).orderBy("measure", "extreme")
+    ])
 
 
 def _ranked_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -342,8 +340,7 @@ def location_tempo(metadata: DataFrame, joined: DataFrame) -> DataFrame:
     """The location summary plus the mean tempo of each location's joined
     songs (null when it has none)."""
     tempo = joined.groupBy(_location().alias("location")).agg(F.avg("tempo").alias("avg_tempo"))
-    return (artist_location_summary(metadata).join(tempo, "location", "left")
-            .orderBy(F.desc("songs_from_location"), "location"))
+    return artist_location_summary(metadata).join(tempo, "location", "left")
 
 
 def career_leaders(discography: DataFrame, k: int = 10) -> DataFrame:
@@ -401,6 +398,4 @@ def tempo_category_mix(audio: DataFrame) -> DataFrame:
                  .agg(F.sum("song_count").cast("bigint").alias("song_count"))
              for name, value in splits.items()]
     w = Window.partitionBy("split_by", "split_value")
-    return (union_all(parts)
-            .withColumn("share", F.col("song_count") / F.sum("song_count").over(w))
-            .orderBy("split_by", F.asc_nulls_first("split_value"), "tempo_category"))
+    return union_all(parts).withColumn("share", F.col("song_count") / F.sum("song_count").over(w))

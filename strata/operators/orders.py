@@ -143,8 +143,7 @@ def status_domain_check(orders: DataFrame, column: str = "status",
     marked allowed when it is exactly one of ``allowed``."""
     c = F.col(column)
     return (orders.groupBy(c.alias(column)).agg(F.count(F.lit(1)).alias("row_count"))
-            .withColumn("allowed", F.coalesce(F.col(column).isin(list(allowed)), F.lit(False)))
-            .orderBy(F.col(column).asc_nulls_first()))
+            .withColumn("allowed", F.coalesce(F.col(column).isin(list(allowed)), F.lit(False))))
 
 
 def table_preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 10) -> DataFrame:
@@ -173,8 +172,7 @@ def daily_order_revenue(orders: DataFrame, trailing_days: int = 7) -> DataFrame:
               .select(F.date_add("date_ordered", F.col("k")).alias("date_ordered"), "revenue")
               .groupBy("date_ordered").agg(F.sum("revenue").cast(WIDE_MONEY).alias("revenue_7d")))
     return (daily.join(spread, "date_ordered", "left")
-            .select("date_ordered", "order_count", "items_sold", "revenue", "revenue_7d")
-            .orderBy("date_ordered"))
+            .select("date_ordered", "order_count", "items_sold", "revenue", "revenue_7d"))
 
 
 def orders_checks_report(orders: DataFrame,

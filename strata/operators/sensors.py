@@ -87,8 +87,7 @@ def sensor_stats(readings: DataFrame, metric: str = "temperature", rig_name: str
     lo, hi, mean = names or (f"min_{metric}", f"max_{metric}", f"avg_{metric}")
     return (rows.groupBy("rig_name")
             .agg(F.min("sensor_value").alias(lo), F.max("sensor_value").alias(hi),
-                 F.avg("sensor_value").alias(mean))
-            .orderBy("rig_name"))
+                 F.avg("sensor_value").alias(mean)))
 
 
 def busiest_rig(readings: DataFrame) -> DataFrame:
@@ -149,8 +148,7 @@ def sensor_chart_report(readings: DataFrame) -> DataFrame:
     return (readings.where(F.col("sensor_type").isin(list(METRICS)))
             .groupBy("rig_name", F.col("sensor_type").alias("metric"))
             .agg(F.count(F.lit(1)).alias("readings"), F.min("sensor_value").alias("min_value"),
-                 F.max("sensor_value").alias("max_value"), F.avg("sensor_value").alias("avg_value"))
-            .orderBy("rig_name", "metric"))
+                 F.max("sensor_value").alias("max_value"), F.avg("sensor_value").alias("avg_value")))
 
 
 def rig_tables_report(readings: DataFrame) -> DataFrame:
@@ -178,8 +176,7 @@ def sensor_hourly_profile(readings: DataFrame) -> DataFrame:
     hour = F.floor(utc_hour_fraction("timestamp")).cast("int")
     return (events.groupBy("rig_name", "sensor_type", hour.alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("sensor_value").alias("avg_value"),
-                 F.min("sensor_value").alias("min_value"), F.max("sensor_value").alias("max_value"))
-            .orderBy("rig_name", "sensor_type", "hour_of_day"))
+                 F.min("sensor_value").alias("min_value"), F.max("sensor_value").alias("max_value")))
 
 
 def cross_rig_comparison(readings: DataFrame) -> DataFrame:
@@ -201,8 +198,7 @@ def cross_rig_comparison(readings: DataFrame) -> DataFrame:
             .withColumn("fleet_avg", F.sum("_sum").over(by_type) / F.sum("readings").over(by_type))
             .withColumn("diff", F.col("rig_avg") - F.col("fleet_avg"))
             .withColumn("rig_rank", F.row_number().over(rank_w))
-            .select("sensor_type", "rig_name", "readings", "rig_avg", "fleet_avg", "diff", "rig_rank")
-            .orderBy("sensor_type", "rig_rank"))
+            .select("sensor_type", "rig_name", "readings", "rig_avg", "fleet_avg", "diff", "rig_rank"))
 
 
 def rig_dimension(sites: DataFrame) -> DataFrame:
@@ -382,5 +378,4 @@ def sensor_daily_rollup(readings: DataFrame, bounds=None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.avg(v).alias("avg_value"),
                  F.min(v).alias("min_value"), F.max(v).alias("max_value"),
                  F.try_divide(F.count_if((v < lo) | (v > hi)).cast("double"),
-                              F.count(v).cast("double")).alias("out_of_range_share"))
-            .orderBy("rig_name", "metric", "reading_date"))
+                              F.count(v).cast("double")).alias("out_of_range_share")))
