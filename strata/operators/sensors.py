@@ -333,11 +333,12 @@ def sensor_spikes(readings: DataFrame, active_hours: float = 8, idle_hours: floa
 def rig_failure_risk(readings: DataFrame, bounds=None) -> DataFrame:
     """Score each rig's risk of failure from its readings.
 
-    Over each rig's distinct events of the three exact sensor types:
-    the share out of physical range, the share of cycle spikes, the share of
-    missing values and the share of unrecognised sensor types.  The score
-    weighs them 0.4, 0.3, 0.2 and 0.1 into 0..100; ``risk_level`` is
-    ``high`` from 5, ``medium`` from 1, else ``low``.
+    Over each rig's distinct events: among readings of the three exact
+    sensor types, the share out of physical range, the share of cycle spikes
+    and the share of missing values; among all events, the share with an
+    unrecognised sensor type.  The score weighs them 0.4, 0.3, 0.2 and 0.1
+    into 0..100; ``risk_level`` is ``high`` from 5, ``medium`` from 1, else
+    ``low``.
     """
     bounds = bounds or SENSOR_BOUNDS
     lo, hi = _bounds_of(bounds, 0), _bounds_of(bounds, 1)
@@ -355,7 +356,9 @@ def rig_failure_risk(readings: DataFrame, bounds=None) -> DataFrame:
                    F.count_if(known & v.isNull()).alias("missing_values"),
                    F.count_if(~known).alias("unknown_types"),
                    F.max("timestamp").alias("last_reading")))
-    share = lambda c, d: F.coalesce(F.try_divide(F.col(c).cast("double"), F.col(d).cast("double")), F.lit(0.0))
+    def share(part: str, whole: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double")), F.lit(0.0))
+
     score = 100.0 * (0.4 * share("out_of_range", "readings") + 0.3 * share("spikes", "readings")
                      + 0.2 * share("missing_values", "readings") + 0.1 * share("unknown_types", "events"))
     return (scored.withColumn("risk_score", score)

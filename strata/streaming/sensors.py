@@ -63,15 +63,26 @@ def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def threshold_alerts(stream: DataFrame, table_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, redelivery_window: str | None = None) -> StreamingQuery:
     """Append one alert per event whose value is outside its sensor range.
 
     Streaming de-duplication on ``event_id`` keeps state only for alerted
     events (a small share of readings), in the checkpointed state store;
     copies of an event carry the same reading, so the first one seen is
     the alert.  The Parquet file sink lands each micro-batch exactly once.
+
+    By default the state is kept for good, so a copy however late is
+    recognised.  ``redelivery_window`` (for example ``"30 days"``) bounds
+    the state instead: an event's key is dropped once the stream's arrival
+    watermark passes its first arrival plus the window, and a copy arriving
+    later than that would alert again.
     """
-    alerts = out_of_range(stream).select(*ALERT_COLUMNS).dropDuplicates(["event_id"])
+    alerts = out_of_range(stream)
+    if redelivery_window:
+        alerts = (alerts.withWatermark("received_at", redelivery_window)
+                  .dropDuplicatesWithinWatermark(["event_id"]).select(*ALERT_COLUMNS))
+    else:
+        alerts = alerts.select(*ALERT_COLUMNS).dropDuplicates(["event_id"])
     writer = (alerts.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     if available_now:

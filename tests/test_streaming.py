@@ -88,3 +88,15 @@ def test_landing_numbers_batches_across_restarts(spark, tmp_path):
     back = feeds.read_landed_feed(spark, landing, schema)
     assert back.count() == 20 and back.select("order_id").distinct().count() == 20
     assert sorted(r.landed_batch for r in back.select("landed_batch").distinct().collect()) == [1, 2]
+
+
+def test_alerts_with_bounded_state(spark, tmp_path):
+    rows = [("a", "temperature", 351.0, T0, T0), ("a", "temperature", 351.0, T0, T0 + dt.timedelta(hours=2)),
+            ("c", "water_level", 79.0, T0, T0)]
+    src = str(tmp_path / "src")
+    df = _readings(spark, rows)
+    df.write.parquet(src)
+    stream = spark.readStream.schema(df.schema).parquet(src)
+    table = str(tmp_path / "alerts")
+    sensors.threshold_alerts(stream, table, str(tmp_path / "cp"), redelivery_window="1 day").awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(table).collect()) == ["a", "c"]
