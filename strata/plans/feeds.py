@@ -96,3 +96,42 @@ def order_feed_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily order events from the landed order feed table."""
     typed, _ = ops.order_feed_typed(read_table(spark, source_dir, "order_feed"))
     return ops.order_feed_daily(typed)
+# The typed order and fleet tables stated in DuckDB SQL over views named
+# order_feed and fleet_feed: strict time and date shapes, then the earliest
+# batch per record.
+_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TYPED_ORDER_FEED_SQL = f"""
+WITH v AS (
+  SELECT *, CASE WHEN regexp_matches(order_timestamp, '{_TS_SHAPE}')
+                 THEN try_cast(order_timestamp AS TIMESTAMPTZ) END AS ts,
+            CASE WHEN regexp_matches(date_ordered, '{_DATE_SHAPE}') THEN try_cast(date_ordered AS DATE) END AS d
+  FROM order_feed)
+SELECT order_id, order_item, CAST(price AS DECIMAL(12,2)) AS price, items_ordered, status, d AS date_ordered,
+       customer_id, ts AS order_timestamp, batch_id
+FROM v WHERE ts IS NOT NULL AND d IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id) = 1"""
+TYPED_FLEET_FEED_SQL = f"""
+WITH v AS (
+  SELECT *, CASE WHEN regexp_matches(timestamp, '{_TS_SHAPE}') THEN try_cast(timestamp AS TIMESTAMPTZ) END AS ts
+  FROM fleet_feed)
+SELECT rig_id, rig_name, rig_type, location, operator, depth_meters, daily_production_barrels, crew_size, status,
+       CASE WHEN regexp_matches(commissioning_date, '{_DATE_SHAPE}') THEN try_cast(commissioning_date AS DATE) END
+           AS commissioning_date,
+       CASE WHEN regexp_matches(last_inspection, '{_DATE_SHAPE}') THEN try_cast(last_inspection AS DATE) END
+           AS last_inspection,
+       coordinates.latitude AS latitude, coordinates.longitude AS longitude, sensor_type, sensor_value,
+       ts AS timestamp, batch_id
+FROM v WHERE ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY rig_id ORDER BY batch_id) = 1"""
+FLEET_STATUS_SUMMARY_SQL = f"""
+SELECT status, operator, count(DISTINCT rig_name) AS rigs, count(*) AS records,
+       sum(daily_production_barrels) AS total_daily_production,
+       avg(daily_production_barrels) AS avg_daily_production, avg(crew_size) AS avg_crew_size,
+       avg(depth_meters) AS avg_depth_meters
+FROM ({TYPED_FLEET_FEED_SQL}) f GROUP BY status, operator"""
+ORDER_FEED_DAILY_SQL = f"""
+SELECT date_ordered, count(*) AS orders, count(DISTINCT customer_id) AS customers, sum(items_ordered) AS items,
+       CAST(coalesce(sum(CASE WHEN price IS NOT NULL AND items_ordered IS NOT NULL
+                              THEN price * items_ordered END), 0) AS DECIMAL(22,2)) AS revenue
+FROM ({TYPED_ORDER_FEED_SQL}) o GROUP BY date_ordered"""

@@ -279,3 +279,99 @@ WITH c AS ({_CATEGORIES}),
            FROM c GROUP BY 2, 3)
 SELECT split_by, split_value, tempo_category, n AS song_count,
        n / sum(n) OVER (PARTITION BY split_by, split_value) AS share FROM s"""
+_DISCOGRAPHY = ARTIST_DISCOGRAPHY_SQL
+DECADE_LEADERS_SQL = f"""
+WITH m AS ({_META}),
+     a AS (SELECT CAST(year - year % 10 AS INTEGER) AS decade, artist_name, count(*) AS songs,
+                  count(DISTINCT release) AS albums
+           FROM m WHERE artist_name IS NOT NULL GROUP BY 1, 2),
+     l AS (SELECT decade, 'songs' AS measure, artist_name, songs AS value FROM a
+           UNION ALL SELECT decade, 'albums', artist_name, albums FROM a)
+SELECT decade, measure, artist_name, value FROM l
+QUALIFY row_number() OVER (PARTITION BY decade, measure ORDER BY value DESC, artist_name) = 1"""
+DECADE_TRENDS_SQL = f"""
+WITH m AS (SELECT CAST(year - year % 10 AS INTEGER) AS decade, count(*) AS songs,
+                  count(DISTINCT artist_name) AS artists,
+                  count(*) / nullif(count(DISTINCT release), 0) AS songs_per_release,
+                  avg(duration) AS avg_duration
+           FROM ({_META}) x GROUP BY 1),
+     t AS (SELECT CAST(year - year % 10 AS INTEGER) AS decade, avg(tempo) AS avg_tempo FROM ({_JOINED}) j GROUP BY 1),
+     c AS (SELECT m.*, t.avg_tempo FROM m LEFT JOIN t USING (decade))
+SELECT c.decade, c.songs, c.artists, c.songs_per_release, c.avg_duration, c.avg_tempo,
+       c.songs - p.songs AS songs_change, c.avg_duration - p.avg_duration AS avg_duration_change,
+       c.avg_tempo - p.avg_tempo AS avg_tempo_change
+FROM c LEFT JOIN c p ON p.decade = c.decade - 10"""
+
+
+def _record_years_sql() -> str:
+    measures = [("yearly", m) for m in ("song_count", "avg_duration_seconds", "max_duration_seconds",
+                                         "min_duration_seconds", "avg_tempo_bpm", "median_tempo_bpm")]
+    measures += [("trends", m) for m in ("total_songs_released", "unique_releases", "active_artists",
+                                         "avg_song_duration", "median_song_duration", "longest_song_duration",
+                                         "shortest_song_duration", "songs_per_release")]
+    longs = " UNION ALL ".join(f"SELECT '{m}' AS measure, year, CAST({m} AS DOUBLE) AS value FROM {t}"
+                               for t, m in measures)
+    return f"""
+WITH yearly AS ({YEARLY_SONG_STATS_SQL}), trends AS ({RELEASE_TRENDS_SQL}),
+     l AS (SELECT * FROM ({longs}) u WHERE value IS NOT NULL)
+SELECT measure, 'highest' AS extreme, year, value FROM l
+QUALIFY row_number() OVER (PARTITION BY measure ORDER BY value DESC, year) = 1
+UNION ALL
+SELECT measure, 'lowest', year, value FROM l
+QUALIFY row_number() OVER (PARTITION BY measure ORDER BY value, year) = 1"""
+
+
+RECORD_YEARS_SQL = _record_years_sql()
+CATALOG_CONCENTRATION_SQL = f"""
+WITH a AS (SELECT artist_name, count(*) AS songs FROM ({_META}) m WHERE artist_name IS NOT NULL GROUP BY 1),
+     r AS (SELECT CAST(row_number() OVER (ORDER BY songs DESC, artist_name) AS INTEGER) AS rank, artist_name, songs
+           FROM a)
+SELECT rank, artist_name, songs, max(songs) OVER () - songs AS gap_to_first,
+       sum(songs) OVER (ORDER BY rank) / (SELECT count(*) FROM ({_META}) m2) AS cumulative_share
+FROM r WHERE rank <= 100"""
+LOCATION_TEMPO_SQL = f"""
+WITH s AS ({_LOCATION_SUMMARY}),
+     t AS (SELECT coalesce(artist_location, 'Unknown') AS location, avg(tempo) AS avg_tempo
+           FROM ({_JOINED}) j GROUP BY 1)
+SELECT s.*, t.avg_tempo FROM s LEFT JOIN t USING (location)"""
+CAREER_LEADERS_SQL = f"""
+WITH d AS ({_DISCOGRAPHY}),
+     l AS (SELECT 'career_span_years' AS measure, artist_name, CAST(career_span_years AS DOUBLE) AS value FROM d
+           UNION ALL SELECT 'total_catalog_duration_hours', artist_name, total_catalog_duration_hours FROM d
+           UNION ALL SELECT 'songs_per_year', artist_name, total_songs / career_span_years FROM d)
+SELECT measure, CAST(row_number() OVER (PARTITION BY measure ORDER BY value DESC, artist_name NULLS FIRST)
+                     AS INTEGER) AS rank, artist_name, value
+FROM l WHERE value IS NOT NULL
+QUALIFY rank <= 10"""
+STYLE_EXTREMES_SQL = f"""
+WITH p AS (SELECT artist_name, tempo_variation, musical_consistency FROM ({ARTIST_PROFILE_SQL}) x
+           WHERE tempo_variation IS NOT NULL)
+SELECT 'most_consistent' AS side,
+       CAST(row_number() OVER (ORDER BY tempo_variation, artist_name NULLS FIRST) AS INTEGER) AS rank,
+       artist_name, tempo_variation, musical_consistency FROM p QUALIFY rank <= 10
+UNION ALL
+SELECT 'least_consistent',
+       CAST(row_number() OVER (ORDER BY tempo_variation DESC, artist_name NULLS FIRST) AS INTEGER),
+       artist_name, tempo_variation, musical_consistency FROM p QUALIFY row_number() OVER (
+           ORDER BY tempo_variation DESC, artist_name NULLS FIRST) <= 10"""
+
+
+def _corr_sql(name: str, source: str, x: str, y: str) -> str:
+    return (f"SELECT '{name}' AS pair, count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) AS n, "
+            f"covar_samp({x}, {y}) / nullif(stddev_samp(CASE WHEN {y} IS NOT NULL THEN {x} END) * "
+            f"stddev_samp(CASE WHEN {x} IS NOT NULL THEN {y} END), 0) AS correlation FROM ({source}) s")
+
+
+MUSIC_CORRELATIONS_SQL = " UNION ALL ".join([
+    _corr_sql("songs_vs_releases", RELEASE_TRENDS_SQL, "total_songs_released", "unique_releases"),
+    _corr_sql("career_span_vs_tempo_variation", ARTIST_PROFILE_SQL, "career_span", "tempo_variation"),
+    _corr_sql("tempo_vs_duration", _AUDIO, "tempo", "duration")])
+
+
+def _quarantine_sql() -> str:
+    checks = ", ".join(f"CASE WHEN NOT coalesce({pred}, false) THEN '{name}' END" for name, pred in ops.METADATA_RULES)
+    return (f"SELECT *, list_filter([{checks}], lambda r: r IS NOT NULL) AS failed_rules, "
+            f"len(list_filter([{checks}], lambda r: r IS NOT NULL)) = 0 AS is_valid FROM ({_META}) m")
+
+
+SONGS_QUARANTINE_SQL = _quarantine_sql()

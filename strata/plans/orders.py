@@ -188,3 +188,4 @@ FROM d a ORDER BY a.date_ordered"""
 ORDERS_REFRESH_SQL = """
 SELECT *, status AS view_name FROM food_orders
 WHERE status IN ('approved', 'fulfilled', 'pending')"""
+TABLE_PREVIEW_SQL = "SELECT * FROM food_orders ORDER BY order_id NULLS FIRST, date_ordered NULLS FIRST LIMIT 10"

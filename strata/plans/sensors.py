@@ -272,3 +272,18 @@ SELECT rig_name, sensor_type AS metric, CAST(timezone('UTC', timestamp) AS DATE)
        count(*) FILTER (WHERE sensor_value < lo OR sensor_value > hi) / nullif(count(sensor_value), 0)
            AS out_of_range_share
 FROM b GROUP BY 1, 2, 3"""
+SENSOR_SPIKES_SQL = f"""
+WITH p AS ({SENSOR_CYCLE_PHASE_SQL.replace("SELECT event_id, rig_name, sensor_type, timestamp,",
+                                           "SELECT event_id, rig_name, sensor_type, timestamp, sensor_value,")}),
+     b AS (SELECT *, epoch_us(timestamp) % 86400000000 / 3600000000.0 AS h FROM p
+           WHERE sensor_type IN ('temperature', 'pressure') AND sensor_value IS NOT NULL),
+     t AS (SELECT *, CASE WHEN sensor_type = 'temperature'
+                          THEN CASE WHEN phase = 'drilling' THEN 260 ELSE 200 END + 15 * sin((h - 5) * pi() / 12)
+                          ELSE CASE WHEN phase = 'drilling' THEN 2500 + 1500 * progress
+                                    ELSE 4000 - 1500 * progress END END AS baseline,
+                     CASE WHEN sensor_type = 'temperature' THEN CASE WHEN phase = 'drilling' THEN 20 ELSE 15 END
+                          ELSE CASE WHEN phase = 'drilling' THEN 150 ELSE 100 END END AS tol
+           FROM b)
+SELECT event_id, rig_name, sensor_type, timestamp, sensor_value, baseline, baseline + tol AS threshold,
+       sensor_value > baseline + tol AS is_spike
+FROM t"""

@@ -107,3 +107,10 @@ def test_generated_sales_carry_every_defect(spark):
                F.count_if(F.col("total_amount") < 0).alias("negative"),
                F.count_distinct("transaction_id").alias("ids")).first()
     assert all(v > 0 for v in r) and r.ids == 1000
+
+
+def test_feed_summaries_match_duckdb_on_odd_rows(spark, odd_dir):
+    from strata.plans import feeds as plans
+    from tests.oracle import assert_same, duck
+    for name in ("fleet_status_summary", "order_feed_daily"):
+        assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))

@@ -91,7 +91,8 @@ def test_table_preview_orders_nulls_first(spark):
 
 @pytest.mark.parametrize("name", ["approved_orders", "order_tax", "tax_summary", "tax_by_item", "sales_tax_report",
                                   "order_item_stats", "top_order_items", "order_price_bands", "order_date_range",
-                                  "status_reconciliation", "status_domain_check", "daily_order_revenue"])
+                                  "status_reconciliation", "status_domain_check", "daily_order_revenue",
+                                  "table_preview"])
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
 
