@@ -3,8 +3,9 @@
 Bronze grows incrementally from a file stream.  Silver and gold are rebuilt
 from all of bronze on every run (a new version of each table), with the 15
 quality rules counted while silver is written and after the location
-summary is stored.  Silver is written once and read back by all nine gold
-tables, instead of recomputing it per table.
+summary is stored.  Silver (and the join of the two silver tables) is
+written once and read back by the gold tables, instead of being recomputed
+per table; the stored intermediates also cut each gold plan's lineage.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from strata.streaming.songs import read_bronze, songs_bronze_stream
 
 METADATA_SILVER = "songs_metadata_silver"
 AUDIO_SILVER = "songs_audio_features_silver"
+JOINED_SILVER = "songs_with_audio_silver"
 LOCATION_GOLD = "artist_location_summary_gold"
 GOLD_TABLES = ["top_artists_by_year_gold", "top_artists_overall_gold", "yearly_song_stats_gold",
                LOCATION_GOLD, "release_trends_gold", "artist_discography_gold",
@@ -40,7 +42,9 @@ def build_music_tables(spark: SparkSession, bronze: DataFrame, warehouse: str,
     materialize_frame(audio, warehouse, AUDIO_SILVER, version)
     meta = table_scan(spark, warehouse, METADATA_SILVER)
     aud = table_scan(spark, warehouse, AUDIO_SILVER)
-    joined = ops.songs_with_audio(meta, aud)
+    # Two gold tables read the join; store it once instead of joining twice.
+    materialize_frame(ops.songs_with_audio(meta, aud), warehouse, JOINED_SILVER, version)
+    joined = table_scan(spark, warehouse, JOINED_SILVER)
     gold = {
         "top_artists_by_year_gold": ops.top_artists_by_year(meta),
         "top_artists_overall_gold": ops.top_artists_overall(meta),
