@@ -287,3 +287,7 @@ WITH p AS ({SENSOR_CYCLE_PHASE_SQL.replace("SELECT event_id, rig_name, sensor_ty
 SELECT event_id, rig_name, sensor_type, timestamp, sensor_value, baseline, baseline + tol AS threshold,
        sensor_value > baseline + tol AS is_spike
 FROM t"""
+RIG_EVENTS_REFRESH_SQL = """
+SELECT sensor_type AS metric, event_id, rig_name, location, region, sensor_value AS value, timestamp, latitude,
+       longitude
+FROM rig_sensor_events WHERE sensor_type IN ('temperature', 'pressure', 'water_level')"""
