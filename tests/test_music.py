@@ -142,3 +142,21 @@ def test_question_queries_run_on_odd_rows(spark, odd_dir):
     shares = plans.catalog_concentration(spark, odd_dir).collect()
     assert all(a.cumulative_share <= b.cumulative_share for a, b in zip(shares, shares[1:]))
     assert shares[0].gap_to_first == 0
+
+
+def test_yearly_approx_median_within_rank_error(spark, odd_dir):
+    exact = {r.year: r for r in plans.yearly_song_stats(spark, odd_dir).collect()}
+    joined = plans.songs_with_audio(spark, odd_dir).where("year > 0")
+    tempos = {}
+    for r in joined.select("year", "tempo").collect():
+        if r.tempo is not None:
+            tempos.setdefault(r.year, []).append(r.tempo)
+    for r in plans.yearly_song_stats_approx(spark, odd_dir).collect():
+        vals = sorted(tempos[r.year])
+        import math
+        target = math.ceil(0.5 * len(vals))
+        ranks = [i + 1 for i, t in enumerate(vals) if t == r.median_tempo_bpm]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1e-9
+        e = exact[r.year]
+        assert (r.song_count, r.max_duration_seconds, r.min_duration_seconds) == (
+            e.song_count, e.max_duration_seconds, e.min_duration_seconds)
