@@ -28,9 +28,3 @@ def parse_date(c) -> Column:
     """The calendar day named by ``yyyy-MM-dd`` text, else null."""
     c = col(c)
     return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
-
-
-def iso_utc_text(c) -> Column:
-    """Format a timestamp as ISO 8601 UTC text ending in ``Z``."""
-    return F.date_format(F.to_utc_timestamp(col(c), F.current_timezone()),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -144,3 +144,15 @@ def test_mean_price_rounds_the_true_mean_once(spark):
     (r,) = ops.order_item_stats(frame(spark, rows)).collect()
     exact = (D("1.00") * 10000 + D("1.01") * 10000 + D("1.00")) / 20001
     assert r.avg_price == exact.quantize(D("0.01"), rounding="ROUND_HALF_UP")
+
+
+def test_materialize_query_and_tagged_views(spark, small_dir, tmp_path):
+    from strata.sources.tables import materialize_query, table_scan
+    orders = spark.read.parquet(f"{small_dir}/food_orders.parquet")
+    orders.createOrReplaceTempView("orders_for_views")
+    warehouse = str(tmp_path / "wh")
+    materialize_query(spark, warehouse, "approved", "SELECT * FROM orders_for_views WHERE status = 'approved'")
+    assert table_scan(spark, warehouse, "approved").count() == ops.approved_orders(orders).count()
+    tagged = ops.status_views(orders)
+    assert tagged.where("status <> view_name").count() == 0
+    assert tagged.count() == sum(ops.status_view(orders, s).count() for s in ops.STATUSES)

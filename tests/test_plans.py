@@ -12,7 +12,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 STORING = {"orders_refresh", "rig_events_refresh", "pos_daily_refresh", "refresh_order_tables",
            "refresh_rig_tables", "refresh_pos_tables", "store_sensor_charts", "stored_rig_tables_report",
-           "rig_tables_previews", "table_row_counts_of", "ingest_order_feed", "ingest_fleet_feed",
+           "rig_tables_previews", "ingest_order_feed", "ingest_fleet_feed",
            "write_json_batches_roundtrip", "default_warehouse"}
 
 
