@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import decimal_mean
+from strata.functions.frames import union_all
 
 ORDER_COLUMNS = ["order_id", "order_item", "price", "items_ordered", "status", "date_ordered"]
 STATUSES = ("approved", "fulfilled", "pending")
@@ -125,9 +126,26 @@ def order_date_range(orders: DataFrame) -> DataFrame:
                       F.max("date_ordered").alias("latest_order"))
 
 
-def status_reconciliation(orders: DataFrame, statuses: Sequence[str] = STATUSES) -> DataFrame:
+def status_reconciliation(orders: DataFrame, statuses: Sequence[str] = STATUSES,
+                          views: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Row counts of each status view and the base table, and whether the
-    views add up to the base.  One pass over the base table."""
+    views add up to the base.
+
+    Without ``views`` the views are the status filters of ``orders`` and all
+    counts come from one pass over it; with stored ``views`` (status ->
+    table) each view is counted itself and the four counts are compared
+    over a window of four rows.
+    """
+    if views:
+        parts = [orders.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit("base").alias("table_name"), "row_count")]
+        parts += [v.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(s).alias("table_name"), "row_count")
+                  for s, v in views.items()]
+        counts = union_all(parts)
+        every = Window.partitionBy()
+        views_total = F.sum(F.when(F.col("table_name") != "base", F.col("row_count"))).over(every)
+        base_total = F.max(F.when(F.col("table_name") == "base", F.col("row_count"))).over(every)
+        return counts.withColumn("adds_up", views_total == base_total)
     names = list(statuses)
     counts = orders.agg(*[F.count_if(F.col("status") == s).alias(s) for s in names],
                         F.count(F.lit(1)).alias("base"))

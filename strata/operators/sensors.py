@@ -24,6 +24,15 @@ METRICS = tuple(METRIC_COLUMNS)
 SENSOR_BOUNDS = {"temperature": (150.0, 350.0), "pressure": (2000.0, 5000.0),
                  "water_level": (80.0, 450.0)}
 
+# Drilling-cycle baselines: temperature (drilling, idle) levels plus a daily
+# wave of the given amplitude peaking at hour 11 UTC; pressure rises from
+# its drilling start by the ramp while drilling and falls from its idle
+# start by the ramp while idle.
+SPIKE_BASELINES = {"temperature": (260.0, 200.0), "wave_amplitude": 15.0, "wave_shift_hours": 5.0,
+                   "pressure": (2500.0, 4000.0), "pressure_ramp": 1500.0}
+# Allowed excess over the baseline: (drilling, idle).
+SPIKE_TOLERANCES = {"temperature": (20.0, 15.0), "pressure": (150.0, 100.0)}
+
 _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
 
@@ -295,7 +304,8 @@ def sensor_cycle_phase(readings: DataFrame, active_hours: float = 8, idle_hours:
             .drop("_t0"))
 
 
-def spike_flags(readings: DataFrame, active_hours: float = 8, idle_hours: float = 4) -> DataFrame:
+def spike_flags(readings: DataFrame, active_hours: float = 8, idle_hours: float = 4,
+                baselines=None, tolerances=None) -> DataFrame:
     """All readings with ``baseline``, ``threshold`` and ``is_spike``; the
     three are null except on temperature and pressure rows with a value.
 
@@ -303,29 +313,36 @@ def spike_flags(readings: DataFrame, active_hours: float = 8, idle_hours: float
     ``15 * sin((h - 5) * pi / 12)`` on the UTC hour with fraction; tolerance
     20 drilling or 15 idle.  Pressure: ``2500 + 1500 * progress`` drilling or
     ``4000 - 1500 * progress`` idle; tolerance 150 or 100.  Phases come from
-    all of a rig's readings, whatever their type.
+    all of a rig's readings, whatever their type.  ``baselines`` and
+    ``tolerances`` override ``SPIKE_BASELINES`` and ``SPIKE_TOLERANCES``.
     """
+    base = {**SPIKE_BASELINES, **(baselines or {})}
+    tol = {**SPIKE_TOLERANCES, **(tolerances or {})}
     phased = sensor_cycle_phase(readings, active_hours, idle_hours)
     drilling = F.col("phase") == "drilling"
-    wave = 15.0 * F.sin((utc_hour_fraction("timestamp") - 5.0) * math.pi / 12.0)
-    temp_base = F.when(drilling, 260.0).otherwise(200.0) + wave
-    pres_base = F.when(drilling, 2500.0 + 1500.0 * F.col("progress")).otherwise(
-        4000.0 - 1500.0 * F.col("progress"))
+    wave = base["wave_amplitude"] * F.sin(
+        (utc_hour_fraction("timestamp") - base["wave_shift_hours"]) * math.pi / 12.0)
+    temp_base = F.when(drilling, base["temperature"][0]).otherwise(base["temperature"][1]) + wave
+    ramp = base["pressure_ramp"] * F.col("progress")
+    pres_base = F.when(drilling, base["pressure"][0] + ramp).otherwise(base["pressure"][1] - ramp)
     kind = F.col("sensor_type")
     has_value = F.col("sensor_value").isNotNull()
     baseline = (F.when(has_value & (kind == "temperature"), temp_base)
                 .when(has_value & (kind == "pressure"), pres_base))
-    tolerance = (F.when(kind == "temperature", F.when(drilling, 20.0).otherwise(15.0))
-                 .otherwise(F.when(drilling, 150.0).otherwise(100.0)))
+    tolerance = (F.when(kind == "temperature", F.when(drilling, tol["temperature"][0])
+                        .otherwise(tol["temperature"][1]))
+                 .otherwise(F.when(drilling, tol["pressure"][0]).otherwise(tol["pressure"][1])))
     return (phased.withColumn("baseline", baseline)
             .withColumn("threshold", F.col("baseline") + tolerance)
             .withColumn("is_spike", F.col("sensor_value") > F.col("threshold")))
 
 
-def sensor_spikes(readings: DataFrame, active_hours: float = 8, idle_hours: float = 4) -> DataFrame:
+def sensor_spikes(readings: DataFrame, active_hours: float = 8, idle_hours: float = 4,
+                  baselines=None, tolerances=None) -> DataFrame:
     """Temperature and pressure readings with their cycle baseline, the
     threshold (baseline plus tolerance) and whether the value exceeds it."""
-    return (spike_flags(readings, active_hours, idle_hours).where(F.col("baseline").isNotNull())
+    flags = spike_flags(readings, active_hours, idle_hours, baselines, tolerances)
+    return (flags.where(F.col("baseline").isNotNull())
             .select("event_id", "rig_name", "sensor_type", "timestamp", "sensor_value", "baseline",
                     "threshold", "is_spike"))
 

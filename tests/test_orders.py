@@ -156,3 +156,14 @@ def test_materialize_query_and_tagged_views(spark, small_dir, tmp_path):
     tagged = ops.status_views(orders)
     assert tagged.where("status <> view_name").count() == 0
     assert tagged.count() == sum(ops.status_view(orders, s).count() for s in ops.STATUSES)
+
+
+def test_reconciliation_over_stored_views(spark):
+    statuses = ["approved", "pending", "Approved"]
+    df = frame(spark, [(f"o{i}", "x", D("1.00"), 1, s, DAY) for i, s in enumerate(statuses)])
+    views = {s: ops.status_view(df, s) for s in ops.STATUSES}
+    got = {r.table_name: (r.row_count, r.adds_up) for r in ops.status_reconciliation(df, views=views).collect()}
+    assert got == {"base": (3, False), "approved": (1, False), "fulfilled": (0, False), "pending": (1, False)}
+    clean = df.where("status <> 'Approved'")
+    views = {s: ops.status_view(clean, s) for s in ops.STATUSES}
+    assert {r.adds_up for r in ops.status_reconciliation(clean, views=views).collect()} == {True}

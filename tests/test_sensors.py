@@ -139,3 +139,11 @@ def test_all_chart_series_bounded_per_chart(spark, odd_dir):
 def test_jobs_store_chart_tables(spark, small_dir, tmp_path):
     paths = plans.store_sensor_charts(spark, small_dir, str(tmp_path / "wh"))
     assert spark.read.parquet(paths["sensor_chart_series"]).count() > 0
+
+
+def test_spike_tolerance_is_a_parameter(spark):
+    rows = [("start", "r", "water_level", 100.0, T0),
+            ("a", "r", "pressure", 3400.0, T0 + dt.timedelta(hours=4))]
+    got = {r.event_id: r.is_spike for r in
+           ops.sensor_spikes(readings(spark, rows), tolerances={"pressure": (100.0, 100.0)}).collect()}
+    assert got == {"a": True}
