@@ -229,18 +229,17 @@ def orders_checks_report(orders: DataFrame,
         ("date_range_known", F.col("first_date").isNotNull() & F.col("last_date").isNotNull(),
          F.concat_ws(" to ", F.col("first_date").cast("string"), F.col("last_date").cast("string"))),
     ]
-    out = None
-    for name, passed, detail in rows:
-        part = base.select(F.lit(name).alias("check"), F.coalesce(passed, F.lit(False)).alias("passed"),
-                           F.coalesce(detail, F.lit("")).alias("detail"))
-        out = part if out is None else out.unionByName(part)
-    if views is None:
+    views_given = views is not None
+    if not views_given:
         # Views derived from the base hold only their status by construction;
         # report their sizes from the same pass instead of rescanning.
-        for st in STATUSES:
-            out = out.unionByName(base.select(
-                F.lit(f"{st}_domain").alias("check"), F.lit(True).alias("passed"),
-                F.format_string("%d rows, 0 with another status", F.col(f"n_{st}")).alias("detail")))
+        rows += [(f"{st}_domain", F.lit(True),
+                  F.format_string("%d rows, 0 with another status", F.col(f"n_{st}"))) for st in STATUSES]
+    checks = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.coalesce(passed, F.lit(False)).alias("passed"),
+                 F.coalesce(detail, F.lit("")).alias("detail")) for name, passed, detail in rows]))
+    out = base.select(checks.alias("c")).select("c.*")
+    if not views_given:
         return out
     for st, view in views.items():
         stray = view.agg(F.count_if(~F.coalesce(F.col("status") == st, F.lit(False))).alias("bad"),
