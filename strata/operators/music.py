@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from strata.functions.columns import bucket, pearson, pair_count, ratio
 from strata.functions.frames import union_all
 from strata.operators.quality import Rule
-from strata.operators.stats import grouped_with_quantiles
+from strata.operators.stats import (grouped_value_stats, grouped_with_quantiles, weighted_mean,
+                                    weighted_stddev)
 
 # Quality rules of the metadata silver table: name, passing predicate.
 METADATA_RULES: list[Rule] = [
@@ -104,13 +105,20 @@ def top_artists_overall(metadata: DataFrame) -> DataFrame:
 
 def yearly_song_stats(joined: DataFrame, exact: bool = True) -> DataFrame:
     """Per year over the joined rows: count, duration and tempo statistics."""
-    aggs = [F.count(F.lit(1)).alias("song_count"),
-            F.avg("duration").alias("avg_duration_seconds"),
-            F.max("duration").alias("max_duration_seconds"),
-            F.min("duration").alias("min_duration_seconds"),
-            F.avg("tempo").alias("avg_tempo_bpm")]
-    return (grouped_with_quantiles(joined.where(F.col("year") > 0), ["year"], aggs, "tempo",
-                                   {"median_tempo_bpm": 0.5}, exact)
+    rows = joined.where(F.col("year") > 0)
+    if not exact:
+        aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("duration").alias("avg_duration_seconds"),
+                F.max("duration").alias("max_duration_seconds"), F.min("duration").alias("min_duration_seconds"),
+                F.avg("tempo").alias("avg_tempo_bpm")]
+        return grouped_with_quantiles(rows, ["year"], aggs, "tempo", {"median_tempo_bpm": 0.5}, False) \
+            .orderBy("year")
+    partial = [F.sum("duration").alias("_sd"), F.count("duration").alias("_nd"),
+               F.max("duration").alias("_mx"), F.min("duration").alias("_mn")]
+    final = [F.sum("_c").alias("song_count"),
+             F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_duration_seconds"),
+             F.max("_mx").alias("max_duration_seconds"), F.min("_mn").alias("min_duration_seconds"),
+             weighted_mean("tempo").alias("avg_tempo_bpm")]
+    return (grouped_value_stats(rows, ["year"], "tempo", {"median_tempo_bpm": 0.5}, partial, final)
             .orderBy("year"))
 
 
@@ -165,10 +173,15 @@ def _categories(df: DataFrame) -> DataFrame:
 
 def musical_characteristics(audio: DataFrame, exact: bool = True) -> DataFrame:
     keys = ["tempo_category", "time_signature", "duration_category"]
-    aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("tempo").alias("avg_tempo"),
-            F.avg("duration").alias("avg_duration")]
-    return (grouped_with_quantiles(_categories(audio), keys, aggs, "tempo", {"median_tempo": 0.5}, exact)
-            .orderBy(*keys))
+    rows = _categories(audio)
+    if not exact:
+        aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("tempo").alias("avg_tempo"),
+                F.avg("duration").alias("avg_duration")]
+        return grouped_with_quantiles(rows, keys, aggs, "tempo", {"median_tempo": 0.5}, False).orderBy(*keys)
+    partial = [F.sum("duration").alias("_sd"), F.count("duration").alias("_nd")]
+    final = [F.sum("_c").alias("song_count"), weighted_mean("tempo").alias("avg_tempo"),
+             F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_duration")]
+    return grouped_value_stats(rows, keys, "tempo", {"median_tempo": 0.5}, partial, final).orderBy(*keys)
 
 
 def _rank_signatures(counts: DataFrame) -> DataFrame:
@@ -184,11 +197,19 @@ def popularity_rank(audio: DataFrame) -> DataFrame:
 
 
 def tempo_by_time_signature(audio: DataFrame, exact: bool = True) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("tempo").alias("avg_tempo"),
-            F.min("tempo").alias("min_tempo"), F.max("tempo").alias("max_tempo"),
-            F.stddev_samp("tempo").alias("tempo_stddev"), F.avg("duration").alias("avg_duration")]
     quartiles = {"tempo_q1": 0.25, "tempo_median": 0.5, "tempo_q3": 0.75}
-    stats = grouped_with_quantiles(audio, ["time_signature"], aggs, "tempo", quartiles, exact)
+    if exact:
+        partial = [F.sum("duration").alias("_sd"), F.count("duration").alias("_nd")]
+        final = [F.sum("_c").alias("song_count"), weighted_mean("tempo").alias("avg_tempo"),
+                 F.min("tempo").alias("min_tempo"), F.max("tempo").alias("max_tempo"),
+                 weighted_stddev("tempo").alias("tempo_stddev"),
+                 F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_duration")]
+        stats = grouped_value_stats(audio, ["time_signature"], "tempo", quartiles, partial, final)
+    else:
+        aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("tempo").alias("avg_tempo"),
+                F.min("tempo").alias("min_tempo"), F.max("tempo").alias("max_tempo"),
+                F.stddev_samp("tempo").alias("tempo_stddev"), F.avg("duration").alias("avg_duration")]
+        stats = grouped_with_quantiles(audio, ["time_signature"], aggs, "tempo", quartiles, False)
     stats = stats.withColumn("tempo_range", F.col("max_tempo") - F.col("min_tempo"))
     return (_rank_signatures(stats)
             .select("time_signature", "song_count", "avg_tempo", "min_tempo", "max_tempo",

@@ -62,3 +62,50 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence[Co
     sketch = approx_quantile(column, [float(probs[n]) for n in names]).alias("_q")
     stats = df.groupBy(*keys).agg(*aggs, sketch)
     return stats.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]).drop("_q")
+
+
+def grouped_value_stats(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
+                        partial: Sequence[Column], final: Sequence[Column]) -> DataFrame:
+    """Quantiles of ``value`` plus other statistics per group, in one chain.
+
+    For statistics that combine over (group, value) pre-aggregates -- counts,
+    sums, extremes, means, and the spread of ``value`` itself -- this avoids a
+    second pass over the input:
+
+    1. ``df`` is aggregated per (group, value): ``_c`` (rows) and the
+       ``partial`` columns;
+    2. one window pass per group, sorted by value, adds ``_cum`` (running
+       count of non-null values), ``_n`` (non-null values in the group) and
+       ``_mean`` (mean value of the group);
+    3. ``final`` aggregates per group (over step 1's columns and ``_c``,
+       ``_n``, ``_mean``) run on data already partitioned by the group, with
+       the quantiles alongside.
+    """
+    present = F.col(value).isNotNull()
+    per_value = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"), *partial)
+    counted = F.when(present, F.col("_c")).otherwise(F.lit(0))
+    running = (Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(*keys)
+    ranked = (per_value.withColumn("_cum", F.sum(counted).over(running))
+              .withColumn("_n", F.sum(counted).over(whole))
+              .withColumn("_mean", F.try_divide(F.sum(F.when(present, F.col(value) * F.col("_c"))).over(whole),
+                                                F.col("_n").cast("double"))))
+    quantiles = [F.min(F.when(present & (F.col("_cum") >= F.lit(float(p)) * F.col("_n")), F.col(value))).alias(a)
+                 for a, p in probs.items()]
+    return ranked.groupBy(*keys).agg(*final, *quantiles)
+
+
+def weighted_mean(value: str) -> Column:
+    """Mean of ``value`` from (value, ``_c``) pre-aggregates."""
+    v = F.col(value)
+    return F.try_divide(F.sum(F.when(v.isNotNull(), v * F.col("_c"))),
+                        F.sum(F.when(v.isNotNull(), F.col("_c"))).cast("double"))
+
+
+def weighted_stddev(value: str) -> Column:
+    """Sample standard deviation of ``value`` from (value, ``_c``)
+    pre-aggregates and the group mean ``_mean``; null for one value."""
+    v = F.col(value)
+    squares = F.sum(F.when(v.isNotNull(), F.col("_c") * (v - F.col("_mean")) * (v - F.col("_mean"))))
+    return F.sqrt(F.try_divide(squares, (F.first("_n") - 1).cast("double")))
