@@ -219,20 +219,28 @@ def tempo_by_time_signature(audio: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def artist_profile(joined: DataFrame, min_songs: int = 5, exact: bool = True) -> DataFrame:
-    """Per artist over the joined rows: catalogue, career and tempo profile."""
-    aggs = [F.count(F.lit(1)).alias("total_songs"),
-            F.count_distinct("release").alias("album_count"),
-            F.min("year").alias("career_start"),
-            F.max("year").alias("career_end"),
-            F.avg("duration").alias("avg_song_length"),
-            F.avg("tempo").alias("avg_tempo"),
-            F.stddev_samp("tempo").alias("tempo_variation"),
-            F.count_distinct("time_signature").alias("time_signature_diversity"),
-            # The buffer holds one count per distinct time signature.
-            F.mode("time_signature", True).alias("most_common_time_signature"),
-            F.sum("duration").alias("total_catalog_duration")]
-    out = (grouped_with_quantiles(joined, ["artist_name"], aggs, "tempo", {"median_tempo": 0.5}, exact)
-           .where(F.col("total_songs") >= min_songs)
+    """Per artist over the joined rows: catalogue, career and tempo profile.
+
+    Exact mode runs as one chain over per-(artist, tempo, time signature,
+    release) pre-aggregates: a per-artist window sorted by tempo gives the
+    running counts for the median, a per-(artist, time signature) window
+    gives the counts for the most common signature (lowest wins a tie), and
+    the final aggregation runs on data already partitioned by artist.
+    """
+    if exact:
+        out = _artist_profile_exact(joined)
+    else:
+        aggs = [F.count(F.lit(1)).alias("total_songs"),
+                F.count_distinct("release").alias("album_count"),
+                F.min("year").alias("career_start"), F.max("year").alias("career_end"),
+                F.avg("duration").alias("avg_song_length"), F.avg("tempo").alias("avg_tempo"),
+                F.stddev_samp("tempo").alias("tempo_variation"),
+                F.count_distinct("time_signature").alias("time_signature_diversity"),
+                # The buffer holds one count per distinct time signature.
+                F.mode("time_signature", True).alias("most_common_time_signature"),
+                F.sum("duration").alias("total_catalog_duration")]
+        out = grouped_with_quantiles(joined, ["artist_name"], aggs, "tempo", {"median_tempo": 0.5}, False)
+    out = (out.where(F.col("total_songs") >= min_songs)
            .withColumn("career_span", (F.col("career_end") - F.col("career_start") + 1).cast("int"))
            .withColumn("songs_per_year", ratio("total_songs", "career_span"))
            .withColumn("musical_consistency", bucket("tempo_variation", *CONSISTENCY_LABELS))
@@ -243,6 +251,40 @@ def artist_profile(joined: DataFrame, min_songs: int = 5, exact: bool = True) ->
     return out.orderBy(F.desc("total_songs"), F.asc_nulls_first("artist_name"))
 
 
+def _artist_profile_exact(joined: DataFrame) -> DataFrame:
+    keys = ["artist_name", "tempo", "time_signature", "release"]
+    fine = joined.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("duration").alias("_sd"), F.count("duration").alias("_nd"),
+        F.min("year").alias("_y0"), F.max("year").alias("_y1"))
+    tempo = F.col("tempo")
+    present = tempo.isNotNull()
+    counted = F.when(present, F.col("_c")).otherwise(F.lit(0))
+    by_artist = Window.partitionBy("artist_name")
+    running = by_artist.orderBy(tempo.asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
+                                                                     Window.currentRow)
+    by_signature = Window.partitionBy("artist_name", "time_signature")
+    ranked = (fine.withColumn("_cum", F.sum(counted).over(running))
+              .withColumn("_n", F.sum(counted).over(by_artist))
+              .withColumn("_mean", F.try_divide(F.sum(F.when(present, tempo * F.col("_c"))).over(by_artist),
+                                                F.col("_n").cast("double")))
+              .withColumn("_ts_n", F.sum("_c").over(by_signature)))
+    ts = F.col("time_signature")
+    # Largest count first, then the lowest signature: the maximum of
+    # (count, -signature) over rows with a signature.
+    common = F.max(F.when(ts.isNotNull(), F.struct(F.col("_ts_n").alias("n"), (-ts).alias("neg"))))
+    return ranked.groupBy("artist_name").agg(
+        F.sum("_c").alias("total_songs"),
+        F.count_distinct("release").alias("album_count"),
+        F.min("_y0").alias("career_start"), F.max("_y1").alias("career_end"),
+        F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_song_length"),
+        weighted_mean("tempo").alias("avg_tempo"),
+        F.min(F.when(present & (F.col("_cum") >= 0.5 * F.col("_n")), tempo)).alias("median_tempo"),
+        weighted_stddev("tempo").alias("tempo_variation"),
+        F.count_distinct("time_signature").alias("time_signature_diversity"),
+        (-common["neg"]).alias("most_common_time_signature"),
+        F.sum("_sd").alias("total_catalog_duration"))
+
+
 # ------------------------------------------------------------- questions --
 
 def top_k_artists_per_year(metadata: DataFrame, k: int = 5) -> DataFrame:
