@@ -147,3 +147,27 @@ def test_spike_tolerance_is_a_parameter(spark):
     got = {r.event_id: r.is_spike for r in
            ops.sensor_spikes(readings(spark, rows), tolerances={"pressure": (100.0, 100.0)}).collect()}
     assert got == {"a": True}
+
+
+def test_failure_risk_counts_match_pandas(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/rig_sensor_events.parquet")
+    pdf = raw.toPandas().drop_duplicates("event_id")
+    spikes = {r.event_id for r in ops.sensor_spikes(raw).where("is_spike").collect()}
+    bounds = ops.SENSOR_BOUNDS
+    expected = {}
+    for rig, g in pdf.groupby("rig_name"):
+        known = g[g["sensor_type"].isin(list(bounds))]
+        lo = known["sensor_type"].map(lambda t: bounds[t][0])
+        hi = known["sensor_type"].map(lambda t: bounds[t][1])
+        out = int(((known["sensor_value"] < lo) | (known["sensor_value"] > hi)).sum())
+        n_known = len(known)
+        spike_n = int(g["event_id"].isin(spikes).sum())
+        missing = int(known["sensor_value"].isna().sum())
+        unknown = len(g) - n_known
+        share = (lambda a, b: a / b if b else 0.0)
+        score = 100 * (0.4 * share(out, n_known) + 0.3 * share(spike_n, n_known) + 0.2 * share(missing, n_known)
+                       + 0.1 * share(unknown, len(g)))
+        expected[rig] = (len(g), n_known, out, spike_n, missing, unknown, round(score, 9))
+    got = {r.rig_name: (r.events, r.readings, r.out_of_range, r.spikes, r.missing_values, r.unknown_types,
+                        round(r.risk_score, 9)) for r in plans.rig_failure_risk(spark, odd_dir).collect()}
+    assert got == expected
