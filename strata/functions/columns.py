@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -80,4 +81,5 @@ def pearson(x: str | Column, y: str | Column) -> Column:
 
 
 def pair_count(x: str | Column, y: str | Column) -> Column:
+    """Rows where both columns are non-null."""
     return F.count_if(col(x).isNotNull() & col(y).isNotNull())

@@ -34,6 +34,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one domain job from command-line arguments."""
     parser = argparse.ArgumentParser(prog="strata.jobs")
     parser.add_argument("job", choices=["orders", "sensors", "pos", "music"])
     parser.add_argument("--source")

@@ -93,12 +93,14 @@ def songs_with_audio(metadata: DataFrame, audio: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ gold --
 
 def top_artists_by_year(metadata: DataFrame) -> DataFrame:
+    """Songs per artist and year, most songs first, then the later year, then the name."""
     return (metadata.where(F.col("year") > 0).groupBy("artist_name", "year")
             .agg(F.count(F.lit(1)).alias("total_number_of_songs"))
             .orderBy(F.desc("total_number_of_songs"), F.desc("year"), F.asc_nulls_first("artist_name")))
 
 
 def top_artists_overall(metadata: DataFrame) -> DataFrame:
+    """All-time songs per artist, most first; a missing name is its own group."""
     return (metadata.groupBy("artist_name").agg(F.count(F.lit(1)).alias("total_number_of_songs"))
             .orderBy(F.desc("total_number_of_songs"), F.asc_nulls_first("artist_name")))
 
@@ -136,6 +138,7 @@ def artist_location_summary(metadata: DataFrame) -> DataFrame:
 
 
 def release_trends(metadata: DataFrame, exact: bool = True) -> DataFrame:
+    """Per year: songs, distinct releases and artists, duration statistics and songs per release."""
     aggs = [F.count(F.lit(1)).alias("total_songs_released"),
             F.count_distinct("release").alias("unique_releases"),
             F.count_distinct("artist_name").alias("active_artists"),
@@ -151,6 +154,7 @@ def release_trends(metadata: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def artist_discography(metadata: DataFrame, min_songs: int = 3) -> DataFrame:
+    """Per artist with at least ``min_songs`` songs: albums, career years, durations and output rates."""
     return (metadata.groupBy("artist_name")
             .agg(F.count(F.lit(1)).alias("total_songs"),
                  F.count_distinct("release").alias("album_count"),
@@ -172,6 +176,7 @@ def _categories(df: DataFrame) -> DataFrame:
 
 
 def musical_characteristics(audio: DataFrame, exact: bool = True) -> DataFrame:
+    """Songs per tempo category, time signature and duration category, with tempo and duration statistics."""
     keys = ["tempo_category", "time_signature", "duration_category"]
     rows = _categories(audio)
     if not exact:
@@ -192,11 +197,13 @@ def _rank_signatures(counts: DataFrame) -> DataFrame:
 
 
 def popularity_rank(audio: DataFrame) -> DataFrame:
+    """Songs per time signature, numbered from 1 by count (ties by signature)."""
     counts = audio.groupBy("time_signature").agg(F.count(F.lit(1)).alias("song_count"))
     return _rank_signatures(counts).orderBy("popularity_rank")
 
 
 def tempo_by_time_signature(audio: DataFrame, exact: bool = True) -> DataFrame:
+    """Tempo distribution per time signature: extremes, quartiles, spread and popularity rank."""
     quartiles = {"tempo_q1": 0.25, "tempo_median": 0.5, "tempo_q3": 0.75}
     if exact:
         partial = [F.sum("duration").alias("_sd"), F.count("duration").alias("_nd")]
@@ -371,6 +378,7 @@ def _ranked_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def largest_releases(metadata: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` releases with the most tracks, with artists and first and last year."""
     per_release = (metadata.where(F.col("release").isNotNull()).groupBy("release")
                    .agg(F.count(F.lit(1)).alias("track_count"),
                         F.count_distinct("artist_name").alias("artists"),

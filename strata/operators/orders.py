@@ -29,14 +29,17 @@ def status_view(orders: DataFrame, status: str) -> DataFrame:
 
 
 def approved_orders(orders: DataFrame) -> DataFrame:
+    """Orders whose status is exactly ``approved``."""
     return status_view(orders, "approved")
 
 
 def fulfilled_orders(orders: DataFrame) -> DataFrame:
+    """Orders whose status is exactly ``fulfilled``."""
     return status_view(orders, "fulfilled")
 
 
 def pending_orders(orders: DataFrame) -> DataFrame:
+    """Orders whose status is exactly ``pending``."""
     return status_view(orders, "pending")
 
 
@@ -50,6 +53,7 @@ def status_views(orders: DataFrame, statuses: Sequence[str] = STATUSES) -> DataF
 
 
 def approved_order_list(orders: DataFrame) -> DataFrame:
+    """Approved orders as id, status, item and unit price."""
     return approved_orders(orders).select("order_id", "status", "order_item", "price")
 
 
@@ -78,6 +82,7 @@ def tax_summary(taxed: DataFrame) -> DataFrame:
 
 
 def tax_by_item(taxed: DataFrame) -> DataFrame:
+    """Tax totals per item, largest total with tax first."""
     return (taxed.groupBy("order_item").agg(*_tax_totals())
             .orderBy(F.desc("total_sales_with_tax"), "order_item"))
 
@@ -122,6 +127,7 @@ def order_price_bands(orders: DataFrame, edges: tuple[float, float] = (100, 500)
 
 
 def order_date_range(orders: DataFrame) -> DataFrame:
+    """Earliest and latest order date over all rows."""
     return orders.agg(F.min("date_ordered").alias("earliest_order"),
                       F.max("date_ordered").alias("latest_order"))
 

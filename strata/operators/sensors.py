@@ -61,14 +61,17 @@ def metric_events(metric: str, *rig_tables: DataFrame) -> DataFrame:
 
 
 def temperature_events(*rig_tables: DataFrame) -> DataFrame:
+    """All rigs' temperature rows, the value named ``temperature_f``."""
     return metric_events("temperature", *rig_tables)
 
 
 def pressure_events(*rig_tables: DataFrame) -> DataFrame:
+    """All rigs' pressure rows, the value named ``pressure_psi``."""
     return metric_events("pressure", *rig_tables)
 
 
 def water_level_events(*rig_tables: DataFrame) -> DataFrame:
+    """All rigs' water-level rows, the value named ``water_level_feet``."""
     return metric_events("water_level", *rig_tables)
 
 
@@ -80,6 +83,7 @@ def all_metric_events(readings: DataFrame) -> DataFrame:
 
 
 def distinct_rigs(readings: DataFrame) -> DataFrame:
+    """Distinct rig names, in byte order."""
     return readings.select("rig_name").distinct().orderBy("rig_name")
 
 

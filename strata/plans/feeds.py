@@ -63,16 +63,19 @@ def synth_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def synth_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many generated order events as the landed order feed holds."""
     n = read_table(spark, source_dir, "order_feed").count()
     return synth.synth_order_events(spark, n, SEED, AS_OF)
 
 
 def synth_rig_fleet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many generated fleet records as the landed fleet feed holds."""
     n = read_table(spark, source_dir, "fleet_feed").count()
     return synth.synth_rig_fleet(spark, n, SEED, AS_OF)
 
 
 def synth_pos_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many generated point-of-sale rows (one channel) as the sales table holds."""
     n = read_table(spark, source_dir, "pos_transactions").count()
     return synth.synth_pos_sales(spark, "POS", n, SEED, AS_OF)
 

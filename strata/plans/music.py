@@ -37,130 +37,161 @@ def _joined(spark, source_dir):
 
 
 def songs_prepared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze rows cut to the nine columns the silver tables read."""
     return _prepared(spark, source_dir)
 
 
 def songs_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metadata silver: songs with a known year."""
     return _metadata(spark, source_dir)
 
 
 def songs_audio_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audio silver: songs with a positive tempo and time signature."""
     return _audio(spark, source_dir)
 
 
 def metadata_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass and fail counts of the metadata rules over metadata silver."""
     return expectation_report(_metadata(spark, source_dir), ops.METADATA_RULES)
 
 
 def audio_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass and fail counts of the audio rules over audio silver."""
     return expectation_report(_audio(spark, source_dir), ops.AUDIO_RULES)
 
 
 def location_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass and fail counts of the location rules over the location summary."""
     return expectation_report(ops.artist_location_summary(_metadata(spark, source_dir)),
                               ops.LOCATION_RULES)
 
 
 def songs_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metadata silver with each row's failed rule names and a validity flag."""
     return quarantine(_metadata(spark, source_dir), ops.METADATA_RULES)
 
 
 def songs_with_audio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metadata silver joined to audio silver on artist and title."""
     return _joined(spark, source_dir)
 
 
 def top_artists_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: songs per artist and year."""
     return ops.top_artists_by_year(_metadata(spark, source_dir))
 
 
 def top_artists_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: songs per artist."""
     return ops.top_artists_overall(_metadata(spark, source_dir))
 
 
 def yearly_song_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: per year over joined songs, with the exact median tempo."""
     return ops.yearly_song_stats(_joined(spark, source_dir), exact=True)
 
 
 def yearly_song_stats_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: per year over joined songs, with a sketch median tempo."""
     return ops.yearly_song_stats(_joined(spark, source_dir), exact=False)
 
 
 def artist_location_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: songs, mean duration and artists per location."""
     return ops.artist_location_summary(_metadata(spark, source_dir))
 
 
 def release_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: per-year release statistics with the exact median duration."""
     return ops.release_trends(_metadata(spark, source_dir))
 
 
 def artist_discography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: catalogue of artists with at least three songs."""
     return ops.artist_discography(_metadata(spark, source_dir), min_songs=3)
 
 
 def musical_characteristics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: songs by tempo category, time signature and duration category."""
     return ops.musical_characteristics(_audio(spark, source_dir))
 
 
 def tempo_by_time_signature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: tempo distribution per time signature, exact quartiles."""
     return ops.tempo_by_time_signature(_audio(spark, source_dir), exact=True)
 
 
 def tempo_by_time_signature_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: tempo distribution per time signature, sketch quartiles."""
     return ops.tempo_by_time_signature(_audio(spark, source_dir), exact=False)
 
 
 def artist_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: profile of artists with at least five joined songs."""
     return ops.artist_profile(_joined(spark, source_dir), min_songs=5)
 
 
 def popularity_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time signatures ranked by how many audio songs use them."""
     return ops.popularity_rank(_audio(spark, source_dir))
 
 
 def top_k_artists_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most prolific artists of each year."""
     return ops.top_k_artists_per_year(_metadata(spark, source_dir), k=5)
 
 
 def decade_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each decade's leading artist by songs and by albums."""
     return ops.decade_leaders(_metadata(spark, source_dir))
 
 
 def decade_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-decade catalogue measures and their change from the decade before."""
     return ops.decade_trends(_metadata(spark, source_dir), _joined(spark, source_dir))
 
 
 def record_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The highest and lowest year of every yearly measure."""
     return ops.record_years(ops.yearly_song_stats(_joined(spark, source_dir)),
                             ops.release_trends(_metadata(spark, source_dir)))
 
 
 def largest_releases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten releases with the most tracks."""
     return ops.largest_releases(_metadata(spark, source_dir), k=10)
 
 
 def catalog_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top hundred artists with rank, gap to first and cumulative share."""
     return ops.catalog_concentration(_metadata(spark, source_dir), k=100)
 
 
 def location_tempo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location summary with each location's mean tempo."""
     return ops.location_tempo(_metadata(spark, source_dir), _joined(spark, source_dir))
 
 
 def career_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten artists by career span, hours of music and songs per year."""
     return ops.career_leaders(ops.artist_discography(_metadata(spark, source_dir)), k=10)
 
 
 def style_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most and ten least consistent artists by tempo variation."""
     return ops.style_extremes(ops.artist_profile(_joined(spark, source_dir)), k=10)
 
 
 def music_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three Pearson correlations across the catalogue."""
     return ops.music_correlations(ops.release_trends(_metadata(spark, source_dir)),
                                   ops.artist_profile(_joined(spark, source_dir)),
                                   _audio(spark, source_dir))
 
 
 def tempo_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Song shares by tempo category, overall and per split."""
     return ops.tempo_category_mix(_audio(spark, source_dir))
 
 

@@ -19,30 +19,37 @@ def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approved_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The approved orders table."""
     return ops.approved_orders(_orders(spark, source_dir))
 
 
 def fulfilled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fulfilled orders table."""
     return ops.fulfilled_orders(_orders(spark, source_dir))
 
 
 def pending_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pending orders table."""
     return ops.pending_orders(_orders(spark, source_dir))
 
 
 def approved_order_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved orders as id, status, item and price."""
     return ops.approved_order_list(_orders(spark, source_dir))
 
 
 def order_tax(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per approved order: line total, 15% tax and total with tax."""
     return ops.order_tax(_orders(spark, source_dir))
 
 
 def tax_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved sales, tax and total with tax, over all items."""
     return ops.tax_summary(ops.order_tax(_orders(spark, source_dir)))
 
 
 def tax_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved sales, tax and total with tax per item."""
     return ops.tax_by_item(ops.order_tax(_orders(spark, source_dir)))
 
 
@@ -52,38 +59,47 @@ def sales_tax_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_item_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, summed and mean unit price per item, over all statuses."""
     return ops.order_item_stats(_orders(spark, source_dir))
 
 
 def order_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order counts below 100, from 100 to under 500, and from 500."""
     return ops.order_price_bands(_orders(spark, source_dir))
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest order date."""
     return ops.order_date_range(_orders(spark, source_dir))
 
 
 def top_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten items with the most orders."""
     return ops.top_order_items(_orders(spark, source_dir), k=10)
 
 
 def status_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status view sizes against the base table."""
     return ops.status_reconciliation(_orders(spark, source_dir))
 
 
 def status_domain_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each status value with its count and whether it is allowed."""
     return ops.status_domain_check(_orders(spark, source_dir))
 
 
 def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten orders by id, then date."""
     return ops.table_preview(_orders(spark, source_dir), ["order_id", "date_ordered"], n=10)
 
 
 def daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily orders, items and revenue with a trailing seven-day revenue."""
     return ops.daily_order_revenue(_orders(spark, source_dir))
 
 
 def orders_checks_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order tables' health checks, one row each."""
     return ops.orders_checks_report(_orders(spark, source_dir))
 
 

@@ -30,14 +30,17 @@ def rig_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def temperature_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rig's temperature readings."""
     return ops.temperature_events(_readings(spark, source_dir))
 
 
 def pressure_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rig's pressure readings."""
     return ops.pressure_events(_readings(spark, source_dir))
 
 
 def water_level_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rig's water-level readings."""
     return ops.water_level_events(_readings(spark, source_dir))
 
 
@@ -47,64 +50,79 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_rigs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rig names present in the readings."""
     return ops.distinct_rigs(_readings(spark, source_dir))
 
 
 def sensor_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Temperature minimum, maximum and mean per rig."""
     return ops.sensor_stats(_readings(spark, source_dir), "temperature", None)
 
 
 def sensor_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sampled temperature points of the busiest rig, in time order."""
     readings = _readings(spark, source_dir)
     return ops.sensor_chart_series(readings, "temperature", ops.busiest_rig(readings), 10000)
 
 
 def sensor_chart_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading statistics per rig and metric."""
     return ops.sensor_chart_report(_readings(spark, source_dir))
 
 
 def rig_tables_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the readings and metric tables."""
     return ops.rig_tables_report(_readings(spark, source_dir))
 
 
 def sensor_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading statistics by rig, metric and UTC hour, each event once."""
     return ops.sensor_hourly_profile(_readings(spark, source_dir))
 
 
 def cross_rig_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rig's mean per metric against the fleet mean, ranked."""
     return ops.cross_rig_comparison(_readings(spark, source_dir))
 
 
 def rig_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A failure-risk score per rig from its readings."""
     return ops.rig_failure_risk(_readings(spark, source_dir))
 
 
 def rig_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One typed row per rig site, coordinates nested."""
     return ops.rig_dimension(read_table(spark, source_dir, "rig_sites"))
 
 
 def enrich_with_rig(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings with their site's location, region and coordinates."""
     return ops.enrich_with_rig(_readings(spark, source_dir), read_table(spark, source_dir, "rig_sites"))
 
 
 def sensor_unpivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings pivoted wide per rig and time, then back to one row per metric."""
     return ops.sensor_unpivot(ops.sensor_wide(_readings(spark, source_dir)))
 
 
 def sensor_clamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings clamped into their physical range, with a changed flag."""
     return ops.sensor_clamp(_readings(spark, source_dir))
 
 
 def sensor_cycle_phase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings with their drilling-cycle phase and progress."""
     return ops.sensor_cycle_phase(_readings(spark, source_dir)).select(
         "event_id", "rig_name", "sensor_type", "timestamp", "cycle_hours", "phase", "progress")
 
 
 def sensor_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Temperature and pressure readings checked against their cycle baseline."""
     return ops.sensor_spikes(_readings(spark, source_dir))
 
 
 def bounded_running_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tank level after every inflow and outflow, per rig."""
     return levels.bounded_running_level(read_table(spark, source_dir, "tank_flows"))
 
 
@@ -259,6 +277,7 @@ def sensor_chart_series_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sensor_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading statistics and out-of-range share per rig, metric and UTC day."""
     return ops.sensor_daily_rollup(_readings(spark, source_dir))
 
 
