@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import clamp
 from strata.functions.frames import union_all
+from strata.operators.sampling import top_k_by_key, uniform_key
 
 # Metric name -> value column name of its per-metric table.
 METRIC_COLUMNS = {"temperature": "temperature_f", "pressure": "pressure_psi",
@@ -109,51 +110,41 @@ def busiest_rig(readings: DataFrame) -> DataFrame:
             .orderBy(F.desc("_n"), "rig_name").limit(1).select("rig_name"))
 
 
+def _chart_candidates(readings: DataFrame) -> DataFrame:
+    return readings.select("rig_name", "sensor_type", "event_id", "timestamp", "sensor_value", "received_at",
+                           uniform_key("event_id", "timestamp", "sensor_value", "received_at").alias("_u"))
+
+
 def sensor_chart_series(readings: DataFrame, metric: str, rig: str | DataFrame,
                         max_rows: int = 10000) -> DataFrame:
     """The points behind one rig's chart: at most ``max_rows`` readings.
 
     The sample keeps the ``max_rows`` candidates with the smallest hash of
-    their content, so the same input always gives the same sample; it runs as
-    a distributed top-k, never collecting a rig's readings in one task.
-    ``rig`` is a name or a frame of rig names (joined as a semi-join).
+    their content, so the same input always gives the same sample; it is
+    taken by ``strata.operators.sampling.top_k_by_key``, which never sorts
+    or merges a rig's readings in one task.  ``rig`` is a name or a frame of
+    rig names (joined as a semi-join).
     """
     cand = readings.where(F.col("sensor_type") == metric)
     if isinstance(rig, str):
         cand = cand.where(F.col("rig_name") == rig)
     else:
         cand = cand.join(F.broadcast(rig.select("rig_name")), "rig_name", "left_semi")
-    key = F.xxhash64("event_id", "timestamp", "sensor_value", "received_at")
-    sample = (cand.select("event_id", "timestamp", F.col("sensor_value").alias("value"),
-                          key.alias("_h"), "received_at")
-              .orderBy("_h", "event_id", "received_at").limit(max_rows))
-    return sample.select("event_id", "timestamp", "value").orderBy("timestamp", "event_id")
+    sample = top_k_by_key(_chart_candidates(cand), ["rig_name", "sensor_type"], "_u",
+                          ["event_id", "received_at"], max_rows)
+    return (sample.select("event_id", "timestamp", F.col("sensor_value").alias("value"))
+            .orderBy("timestamp", "event_id"))
 
 
-def sensor_chart_series_all(readings: DataFrame, max_rows: int = 10000, salt_buckets: int = 256) -> DataFrame:
+def sensor_chart_series_all(readings: DataFrame, max_rows: int = 10000) -> DataFrame:
     """The points behind every rig's chart of every metric: per rig and
     metric at most ``max_rows`` readings, chosen by the same content hash as
-    ``sensor_chart_series``.
-
-    A two-level top-k keeps a hot rig out of a single sort: each chart's
-    rows are first split into ``salt_buckets`` sub-groups by another hash
-    and each sub-group keeps its ``max_rows`` smallest keys; the chart's
-    final pick sorts at most ``salt_buckets * max_rows`` candidates.  The
-    result is exact, since the overall smallest keys survive in their
-    sub-groups.
-    """
-    key = F.xxhash64("event_id", "timestamp", "sensor_value", "received_at")
-    salt = F.pmod(F.xxhash64(F.lit("salt"), "event_id", "received_at"), F.lit(salt_buckets))
-    order = [F.col("_h"), F.col("event_id"), F.col("received_at")]
-    by_bucket = Window.partitionBy("rig_name", "sensor_type", "_s").orderBy(*order)
-    by_chart = Window.partitionBy("rig_name", "sensor_type").orderBy(*order)
-    candidates = (readings.where(F.col("sensor_type").isin(list(METRICS)))
-                  .select("rig_name", "sensor_type", "event_id", "timestamp", "sensor_value", "received_at",
-                          key.alias("_h"), salt.alias("_s"))
-                  .withColumn("_n", F.row_number().over(by_bucket)).where(F.col("_n") <= max_rows))
-    return (candidates.withColumn("_n", F.row_number().over(by_chart)).where(F.col("_n") <= max_rows)
-            .select("rig_name", F.col("sensor_type").alias("metric"), "event_id", "timestamp",
-                    F.col("sensor_value").alias("value")))
+    ``sensor_chart_series`` (so each chart holds the same points)."""
+    cand = readings.where(F.col("sensor_type").isin(list(METRICS)))
+    sample = top_k_by_key(_chart_candidates(cand), ["rig_name", "sensor_type"], "_u",
+                          ["event_id", "received_at"], max_rows)
+    return sample.select("rig_name", F.col("sensor_type").alias("metric"), "event_id", "timestamp",
+                         F.col("sensor_value").alias("value"))
 
 
 def sensor_chart_report(readings: DataFrame) -> DataFrame:
