@@ -179,14 +179,22 @@ def career_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def style_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten most and ten least consistent artists by tempo variation."""
-    return ops.style_extremes(ops.artist_profile(_joined(spark, source_dir)), k=10)
+    """The ten most and ten least consistent artists by tempo variation.
+
+    Reads no quantile of the profile, so the profile's single-aggregation
+    form (sketch median) serves.
+    """
+    return ops.style_extremes(ops.artist_profile(_joined(spark, source_dir), exact=False), k=10)
 
 
 def music_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three Pearson correlations across the catalogue."""
-    return ops.music_correlations(ops.release_trends(_metadata(spark, source_dir)),
-                                  ops.artist_profile(_joined(spark, source_dir)),
+    """Three Pearson correlations across the catalogue.
+
+    No correlation reads a median, so the single-aggregation forms of the
+    release trends and artist profiles (sketch medians) serve.
+    """
+    return ops.music_correlations(ops.release_trends(_metadata(spark, source_dir), exact=False),
+                                  ops.artist_profile(_joined(spark, source_dir), exact=False),
                                   _audio(spark, source_dir))
 
 
