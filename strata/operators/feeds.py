@@ -88,3 +88,28 @@ def order_feed_daily(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
                  F.sum("items_ordered").cast("bigint").alias("items"),
                  F.coalesce(F.sum(line), F.lit(0)).cast("decimal(22,2)").alias("revenue")))
+
+
+# Nominal sensor ranges of the fleet feed's readings, before their +-5%
+# noise: (lower, upper), both allowed.
+FLEET_SENSOR_RANGES = {"temperature": (150.0, 350.0), "pressure": (2000.0, 5000.0),
+                       "water_level": (100.0, 500.0)}
+
+
+def fleet_sensor_alerts(fleet: DataFrame, ranges=None) -> DataFrame:
+    """Per operator, UTC day and sensor type over typed fleet records:
+    readings, readings below and above the nominal range, and their share.
+    Records of other sensor types or without a value are not readings."""
+    ranges = ranges or FLEET_SENSOR_RANGES
+    kind = F.col("sensor_type")
+    lo = hi = None
+    for name, (a, b) in ranges.items():
+        lo = F.when(kind == name, F.lit(a)) if lo is None else lo.when(kind == name, F.lit(a))
+        hi = F.when(kind == name, F.lit(b)) if hi is None else hi.when(kind == name, F.lit(b))
+    v = F.col("sensor_value")
+    rows = fleet.where(kind.isin(list(ranges)) & v.isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    return (rows.groupBy("operator", day.alias("reading_date"), "sensor_type")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(v < lo).alias("low_alerts"),
+                 F.count_if(v > hi).alias("high_alerts"))
+            .withColumn("alert_share", (F.col("low_alerts") + F.col("high_alerts")) / F.col("readings")))

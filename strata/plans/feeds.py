@@ -138,3 +138,21 @@ SELECT date_ordered, count(*) AS orders, count(DISTINCT customer_id) AS customer
        CAST(coalesce(sum(CASE WHEN price IS NOT NULL AND items_ordered IS NOT NULL
                               THEN price * items_ordered END), 0) AS DECIMAL(22,2)) AS revenue
 FROM ({TYPED_ORDER_FEED_SQL}) o GROUP BY date_ordered"""
+
+
+def fleet_sensor_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-range fleet readings per operator, UTC day and sensor type,
+    from the landed fleet feed table (typed, earliest delivery per record)."""
+    typed, _ = ops.fleet_feed_typed(read_table(spark, source_dir, "fleet_feed"))
+    return ops.fleet_sensor_alerts(typed)
+
+
+FLEET_SENSOR_ALERTS_SQL = f"""
+WITH f AS ({TYPED_FLEET_FEED_SQL}),
+     b AS (SELECT *, CASE sensor_type WHEN 'temperature' THEN 150 WHEN 'pressure' THEN 2000 ELSE 100 END AS lo,
+                     CASE sensor_type WHEN 'temperature' THEN 350 WHEN 'pressure' THEN 5000 ELSE 500 END AS hi
+           FROM f WHERE sensor_type IN ('temperature', 'pressure', 'water_level') AND sensor_value IS NOT NULL)
+SELECT operator, CAST(timezone('UTC', timestamp) AS DATE) AS reading_date, sensor_type, count(*) AS readings,
+       count(*) FILTER (WHERE sensor_value < lo) AS low_alerts, count(*) FILTER (WHERE sensor_value > hi) AS high_alerts,
+       (count(*) FILTER (WHERE sensor_value < lo) + count(*) FILTER (WHERE sensor_value > hi)) / count(*) AS alert_share
+FROM b GROUP BY 1, 2, 3"""
