@@ -470,3 +470,30 @@ def tempo_category_mix(audio: DataFrame) -> DataFrame:
              for name, value in splits.items()]
     w = Window.partitionBy("split_by", "split_value")
     return union_all(parts).withColumn("share", F.col("song_count") / F.sum("song_count").over(w))
+
+
+def repeated_titles(bronze: DataFrame) -> DataFrame:
+    """Titles an artist recorded under more than one ``song_id``, and how
+    much they inflate the metadata-audio join.
+
+    Per non-null artist and title: distinct song ids, metadata rows m, audio
+    rows n, joined rows m * n and the extra rows beyond one per metadata row
+    (m * n - m when n > 0).  Every count is a grouped aggregate, joined on
+    the (artist, title) key once per side.
+    """
+    prepared = songs_prepared(bronze)
+    keys = ["artist_name", "song_title"]
+    ids = (bronze.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
+           .groupBy("artist_name", F.col("title").alias("song_title"))
+           .agg(F.count_distinct("song_id").alias("song_ids"))
+           .where(F.col("song_ids") > 1))
+    meta = songs_metadata(prepared).groupBy(*keys).agg(F.count(F.lit(1)).alias("metadata_rows"))
+    audio = songs_audio_features(prepared).groupBy(*keys).agg(F.count(F.lit(1)).alias("audio_rows"))
+    out = (ids.join(meta, keys, "left").join(audio, keys, "left")
+           .fillna(0, ["metadata_rows", "audio_rows"])
+           .withColumn("joined_rows", F.col("metadata_rows") * F.col("audio_rows"))
+           .withColumn("extra_joined_rows", F.when(F.col("audio_rows") > 0,
+                                                   F.col("joined_rows") - F.col("metadata_rows"))
+                       .otherwise(F.lit(0).cast("bigint"))))
+    return out.select("artist_name", "song_title", "song_ids", "metadata_rows", "audio_rows", "joined_rows",
+                      "extra_joined_rows")

@@ -394,3 +394,14 @@ def sensor_daily_rollup(readings: DataFrame, bounds=None) -> DataFrame:
                  F.min(v).alias("min_value"), F.max(v).alias("max_value"),
                  F.try_divide(F.count_if((v < lo) | (v > hi)).cast("double"),
                               F.count(v).cast("double")).alias("out_of_range_share")))
+
+
+def spike_rate_by_phase(readings: DataFrame) -> DataFrame:
+    """Per rig and drilling-cycle phase over distinct temperature and
+    pressure events with a value: readings, spikes and the spike share.  A
+    rig that follows the 12-hour cycle shows low shares in every phase."""
+    flagged = spike_flags(readings).where(F.col("baseline").isNotNull())
+    events = unique_events(flagged, ["rig_name", "phase", "is_spike"])
+    return (events.groupBy("rig_name", "phase")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if("is_spike").alias("spikes"))
+            .withColumn("spike_share", F.col("spikes") / F.col("readings")))

@@ -414,3 +414,20 @@ def _quarantine_sql() -> str:
 
 
 SONGS_QUARANTINE_SQL = _quarantine_sql()
+
+
+def repeated_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles recorded under several song ids and their join inflation."""
+    return ops.repeated_titles(_bronze(spark, source_dir))
+
+
+REPEATED_TITLES_SQL = f"""
+WITH ids AS (SELECT artist_name, title AS song_title, count(DISTINCT song_id) AS song_ids FROM song_rows
+             WHERE artist_name IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT song_id) > 1),
+     m AS (SELECT artist_name, song_title, count(*) AS metadata_rows FROM ({_META}) x GROUP BY 1, 2),
+     a AS (SELECT artist_name, song_title, count(*) AS audio_rows FROM ({_AUDIO}) y GROUP BY 1, 2)
+SELECT ids.artist_name, ids.song_title, song_ids, coalesce(metadata_rows, 0) AS metadata_rows,
+       coalesce(audio_rows, 0) AS audio_rows, coalesce(metadata_rows, 0) * coalesce(audio_rows, 0) AS joined_rows,
+       CASE WHEN coalesce(audio_rows, 0) > 0 THEN coalesce(metadata_rows, 0) * audio_rows - coalesce(metadata_rows, 0)
+            ELSE 0 END AS extra_joined_rows
+FROM ids LEFT JOIN m USING (artist_name, song_title) LEFT JOIN a USING (artist_name, song_title)"""

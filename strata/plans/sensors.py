@@ -310,3 +310,19 @@ RIG_EVENTS_REFRESH_SQL = """
 SELECT sensor_type AS metric, event_id, rig_name, location, region, sensor_value AS value, timestamp, latitude,
        longitude
 FROM rig_sensor_events WHERE sensor_type IN ('temperature', 'pressure', 'water_level')"""
+
+
+def spike_rate_by_phase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spike share per rig and drilling-cycle phase."""
+    return ops.spike_rate_by_phase(_readings(spark, source_dir))
+
+
+SPIKE_RATE_BY_PHASE_SQL = f"""
+WITH s AS ({SENSOR_SPIKES_SQL}),
+     p AS ({SENSOR_CYCLE_PHASE_SQL}),
+     e AS (SELECT s.event_id, any_value(s.rig_name) AS rig_name, any_value(p.phase) AS phase,
+                  any_value(s.is_spike) AS is_spike
+           FROM s JOIN (SELECT DISTINCT event_id, phase FROM p) p USING (event_id) GROUP BY s.event_id)
+SELECT rig_name, phase, count(*) AS readings, count(*) FILTER (WHERE is_spike) AS spikes,
+       count(*) FILTER (WHERE is_spike) / count(*) AS spike_share
+FROM e GROUP BY 1, 2"""

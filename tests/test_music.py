@@ -115,7 +115,7 @@ def test_record_years_breaks_ties_by_earliest_year(spark):
                                   "artist_profile", "top_k_artists_per_year", "largest_releases",
                                   "tempo_category_mix", "decade_leaders", "decade_trends", "record_years",
                                   "catalog_concentration", "location_tempo", "career_leaders", "style_extremes",
-                                  "music_correlations", "songs_quarantine"])
+                                  "music_correlations", "songs_quarantine", "repeated_titles"])
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
 

@@ -105,7 +105,8 @@ def test_enrich_keeps_every_reading(spark, odd_dir):
                                   "table_row_counts", "distinct_rigs", "sensor_stats", "sensor_chart_report",
                                   "rig_tables_report", "sensor_hourly_profile", "cross_rig_comparison",
                                   "rig_dimension", "enrich_with_rig", "sensor_unpivot", "sensor_clamp",
-                                  "sensor_cycle_phase", "sensor_spikes", "sensor_daily_rollup"])
+                                  "sensor_cycle_phase", "sensor_spikes", "sensor_daily_rollup",
+                                  "spike_rate_by_phase"])
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
 
