@@ -113,3 +113,24 @@ def fleet_sensor_alerts(fleet: DataFrame, ranges=None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.count_if(v < lo).alias("low_alerts"),
                  F.count_if(v > hi).alias("high_alerts"))
             .withColumn("alert_share", (F.col("low_alerts") + F.col("high_alerts")) / F.col("readings")))
+
+
+def fleet_inspection_backlog(fleet: DataFrame, max_days: int = 90) -> DataFrame:
+    """Per operator: rigs, and rigs overdue for inspection.
+
+    Each rig is judged by its latest record (ties by ``rig_id``): overdue when
+    that record's ``last_inspection`` is more than ``max_days`` days before
+    its UTC timestamp date, or unknown.  The latest record per rig is a
+    grouped ``max_by``, which combines partially per task.
+    """
+    latest = (fleet.groupBy("rig_name")
+              .agg(F.max_by(F.struct("operator", "last_inspection", "timestamp"),
+                            F.struct("timestamp", "rig_id")).alias("_r"))
+              .select("rig_name", "_r.*"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    age = F.datediff(day, F.col("last_inspection"))
+    overdue = F.coalesce(age > max_days, F.lit(True))
+    return (latest.groupBy("operator")
+            .agg(F.count(F.lit(1)).alias("rigs"), F.count_if(overdue).alias("overdue_rigs"),
+                 F.max(age).alias("max_days_since_inspection"))
+            .withColumn("overdue_share", F.col("overdue_rigs") / F.col("rigs")))

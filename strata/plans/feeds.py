@@ -156,3 +156,23 @@ SELECT operator, CAST(timezone('UTC', timestamp) AS DATE) AS reading_date, senso
        count(*) FILTER (WHERE sensor_value < lo) AS low_alerts, count(*) FILTER (WHERE sensor_value > hi) AS high_alerts,
        (count(*) FILTER (WHERE sensor_value < lo) + count(*) FILTER (WHERE sensor_value > hi)) / count(*) AS alert_share
 FROM b GROUP BY 1, 2, 3"""
+
+
+def fleet_inspection_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rigs per operator overdue for inspection (more than 90 days) at their
+    latest fleet record."""
+    typed, _ = ops.fleet_feed_typed(read_table(spark, source_dir, "fleet_feed"))
+    return ops.fleet_inspection_backlog(typed, 90)
+
+
+FLEET_INSPECTION_BACKLOG_SQL = f"""
+WITH f AS ({TYPED_FLEET_FEED_SQL}),
+     l AS (SELECT rig_name, arg_max(operator, (timestamp, rig_id)) AS operator,
+                  arg_max(last_inspection, (timestamp, rig_id)) AS last_inspection,
+                  max(timestamp) AS ts
+           FROM f GROUP BY rig_name),
+     a AS (SELECT operator, datediff('day', last_inspection, CAST(timezone('UTC', ts) AS DATE)) AS age FROM l)
+SELECT operator, count(*) AS rigs, count(*) FILTER (WHERE coalesce(age > 90, true)) AS overdue_rigs,
+       max(age) AS max_days_since_inspection,
+       count(*) FILTER (WHERE coalesce(age > 90, true)) / count(*) AS overdue_share
+FROM a GROUP BY operator"""

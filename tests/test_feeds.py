@@ -112,5 +112,5 @@ def test_generated_sales_carry_every_defect(spark):
 def test_feed_summaries_match_duckdb_on_odd_rows(spark, odd_dir):
     from strata.plans import feeds as plans
     from tests.oracle import assert_same, duck
-    for name in ("fleet_status_summary", "order_feed_daily", "fleet_sensor_alerts"):
+    for name in ("fleet_status_summary", "order_feed_daily", "fleet_sensor_alerts", "fleet_inspection_backlog"):
         assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
