@@ -118,7 +118,7 @@ def fleet_sensor_alerts(fleet: DataFrame, ranges=None) -> DataFrame:
 def fleet_inspection_backlog(fleet: DataFrame, max_days: int = 90) -> DataFrame:
     """Per operator: rigs, and rigs overdue for inspection.
 
-    Each rig is judged by its latest record (ties by ``rig_id``): overdue when
+    Each rig is assessed by its latest record (ties by ``rig_id``): overdue when
     that record's ``last_inspection`` is more than ``max_days`` days before
     its UTC timestamp date, or unknown.  The latest record per rig is a
     grouped ``max_by``, which combines partially per task.

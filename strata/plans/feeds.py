@@ -19,7 +19,7 @@ from strata.sources.tables import materialize_frame, read_table, table_scan
 ORDER_BATCH_DDL = ("order_id string, order_item string, price decimal(12,2), items_ordered int, "
                    "status string, date_ordered string")
 
-# Generated tables use a fixed seed and reference time so reruns agree.
+# Generated tables use a fixed seed and as-of time so reruns agree.
 SEED = 42
 AS_OF = dt.datetime(2026, 12, 31, 23, 59, 59)
 
