@@ -138,14 +138,38 @@ def artist_location_summary(metadata: DataFrame) -> DataFrame:
 
 
 def release_trends(metadata: DataFrame, exact: bool = True) -> DataFrame:
-    """Per year: songs, distinct releases and artists, duration statistics and songs per release."""
-    aggs = [F.count(F.lit(1)).alias("total_songs_released"),
+    """Per year: songs, distinct releases and artists, duration statistics and songs per release.
+
+    Exact mode is one chain: rows are pre-aggregated per (year, duration,
+    release, artist) -- distinct counts survive that -- and one window pass
+    per year sorted by duration gives the running counts for the median.
+    """
+    if exact:
+        keys = ["year", "duration", "release", "artist_name"]
+        fine = metadata.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+        d = F.col("duration")
+        present = d.isNotNull()
+        counted = F.when(present, F.col("_c")).otherwise(F.lit(0))
+        running = (Window.partitionBy("year").orderBy(d.asc_nulls_first())
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ranked = (fine.withColumn("_cum", F.sum(counted).over(running))
+                  .withColumn("_n", F.sum(counted).over(Window.partitionBy("year"))))
+        out = ranked.groupBy("year").agg(
+            F.sum("_c").alias("total_songs_released"),
             F.count_distinct("release").alias("unique_releases"),
             F.count_distinct("artist_name").alias("active_artists"),
-            F.avg("duration").alias("avg_song_duration"),
+            weighted_mean("duration").alias("avg_song_duration"),
+            F.min(F.when(present & (F.col("_cum") >= 0.5 * F.col("_n")), d)).alias("median_song_duration"),
             F.max("duration").alias("longest_song_duration"),
-            F.min("duration").alias("shortest_song_duration")]
-    out = grouped_with_quantiles(metadata, ["year"], aggs, "duration", {"median_song_duration": 0.5}, exact)
+            F.min("duration").alias("shortest_song_duration"))
+    else:
+        aggs = [F.count(F.lit(1)).alias("total_songs_released"),
+                F.count_distinct("release").alias("unique_releases"),
+                F.count_distinct("artist_name").alias("active_artists"),
+                F.avg("duration").alias("avg_song_duration"),
+                F.max("duration").alias("longest_song_duration"),
+                F.min("duration").alias("shortest_song_duration")]
+        out = grouped_with_quantiles(metadata, ["year"], aggs, "duration", {"median_song_duration": 0.5}, False)
     return (out.withColumn("songs_per_release", ratio("total_songs_released", "unique_releases"))
             .select("year", "total_songs_released", "unique_releases", "active_artists", "avg_song_duration",
                     "median_song_duration", "longest_song_duration", "shortest_song_duration",
