@@ -55,18 +55,21 @@ JSON_WRITE_OPTIONS = {
 }
 
 
-def write_json_batches(df: DataFrame, path: str, batch_id: int, batch_size: int = 100,
+def write_json_batches(df: DataFrame, path: str, batch_id: int, batch_size: int | None = 100,
                        batch_column: str = "batch_id", mode: str = "errorifexists") -> str:
     """Add batch ``batch_id`` under ``path``; returns the batch folder.
 
-    Files hold at most ``batch_size`` records, one JSON record per line.
+    Files hold at most ``batch_size`` records (no cap when None), one JSON
+    record per line.
     The default mode refuses to write a batch that already exists; a stream
     retrying its own batch passes ``mode="overwrite"`` so only that batch's
     folder is replaced.
     """
     target = f"{path.rstrip('/')}/{batch_column}={int(batch_id)}"
-    (df.write.mode(mode).options(**JSON_WRITE_OPTIONS)
-       .option("maxRecordsPerFile", int(batch_size)).json(target))
+    writer = df.write.mode(mode).options(**JSON_WRITE_OPTIONS)
+    if batch_size:
+        writer = writer.option("maxRecordsPerFile", int(batch_size))
+    writer.json(target)
     return target
 
 

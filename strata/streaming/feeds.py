@@ -11,12 +11,15 @@ from strata.sources.json_batches import read_json_batches, write_json_batches
 LANDED = "landed_batch"
 
 
-def land_json_feed(stream: DataFrame, landing_path: str, checkpoint: str, batch_size: int = 100,
+def land_json_feed(stream: DataFrame, landing_path: str, checkpoint: str, batch_size: int | None = None,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Write each micro-batch as one numbered JSON batch.
 
     Batch numbers are the checkpoint's micro-batch ids plus one, so they
-    start at 1, have no gaps, and continue after a restart.  A micro-batch
+    start at 1, have no gaps, and continue after a restart.  ``batch_size``
+    caps the records per file; by default a batch's files follow the
+    micro-batch's partitions, so a large batch does not become a flood of
+    small files.  A micro-batch
     that is retried after a failure writes the same number again and
     replaces only that batch's folder, so a retry never duplicates rows.
     """
