@@ -100,3 +100,34 @@ def test_alerts_with_bounded_state(spark, tmp_path):
     table = str(tmp_path / "alerts")
     sensors.threshold_alerts(stream, table, str(tmp_path / "cp"), redelivery_window="1 day").awaitTermination()
     assert sorted(r.event_id for r in spark.read.parquet(table).collect()) == ["a", "c"]
+
+
+def _song(title, artist, year, tempo, ts, duration="200.5", release="r1", location="city"):
+    values = {c: "" for c in SONG_COLUMNS}
+    values.update(title=title, artist_name=artist, year=str(year), tempo=tempo, time_signature=ts,
+                  duration=duration, release=release, artist_location=location, song_id=f"{artist}-{title}")
+    return "\t".join(values[c] for c in SONG_COLUMNS)
+
+
+def test_medallion_job_reports_all_rules(spark, tmp_path):
+    from strata.plans import music_refresh
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up song rows: two good songs, one with year 0 (not in metadata
+    # silver), one with a blank title and a 5-second duration.
+    (landing / "a.tsv").write_text("\n".join([
+        _song("one", "ann", 2001, "120.0", "4.0"), _song("two", "ann", 2002, "90.0", "3.0"),
+        _song("three", "bob", 0, "100.0", "4.0"), _song(" ", "bob", 1999, "0", "4.0", duration="5.0")]) + "\n")
+    report = music_refresh.songs_medallion_refresh(spark, str(landing), str(tmp_path / "work")).collect()
+    assert len(report) == 15
+    totals = {}
+    for r in report:
+        totals.setdefault(r.table_name, set()).add(r.passed + r.failed)
+    assert totals == {"songs_metadata_silver": {3}, "songs_audio_features_silver": {3},
+                      "artist_location_summary_gold": {1}}
+    got = {(r.table_name, r.rule): r.failed for r in report}
+    assert got[("songs_metadata_silver", "valid_song_title_metadata")] == 1
+    assert got[("songs_metadata_silver", "reasonable_duration_metadata")] == 1
+    counts = {r.table_name: r.row_count for r in
+              music_refresh.songs_incremental_refresh(spark, str(landing), str(tmp_path / "work")).collect()}
+    assert counts["songs_raw_bronze"] == 4 and counts["songs_metadata_silver"] == 3
