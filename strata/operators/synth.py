@@ -44,19 +44,35 @@ FLEET_SENSOR_RANGES = {"temperature": (150.0, 350.0), "pressure": (2000.0, 5000.
 POS_LOCATIONS = {"POS": None, "Online": "WEB-01", "Mobile": "APP-01"}
 
 
+_DAY_US = 86_400_000_000
+
+
 def _as_of(as_of: dt.datetime | dt.date | str) -> Column:
-    return F.lit(str(as_of)).cast("timestamp")
+    """The as-of instant; a naive datetime or a date is taken as UTC, so the
+    generated rows do not depend on the session time zone."""
+    if isinstance(as_of, dt.datetime):
+        if as_of.tzinfo is not None:
+            as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        text = as_of.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z"
+    elif isinstance(as_of, dt.date):
+        text = f"{as_of.isoformat()}T00:00:00Z"
+    else:
+        text = str(as_of)
+    return F.lit(text).cast("timestamp")
 
 
 def _days_before(as_of, days: Column) -> Column:
-    return F.date_sub(_as_of(as_of).cast("date"), days)
+    """The UTC calendar day ``days`` before the as-of instant."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(_as_of(as_of)) / F.lit(_DAY_US)).cast("int"))
+    return F.date_sub(day, days)
 
 
 def _iso_before(as_of, seed: int, name: str, max_seconds: int) -> Column:
     """ISO UTC text of an instant up to ``max_seconds`` before ``as_of``."""
     offset = draws.integer(seed, name, 0, max_seconds * 1_000_000)
     ts = F.timestamp_micros(F.unix_micros(_as_of(as_of)) - offset)
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    # Shift to UTC wall-clock before formatting, whatever the session zone.
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def _cents(seed: int, name: str, lo: float, hi: float) -> Column:

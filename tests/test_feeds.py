@@ -114,3 +114,16 @@ def test_feed_summaries_match_duckdb_on_odd_rows(spark, odd_dir):
     from tests.oracle import assert_same, duck
     for name in ("fleet_status_summary", "order_feed_daily", "fleet_sensor_alerts", "fleet_inspection_backlog"):
         assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_generated_times_do_not_depend_on_the_session_zone(spark):
+    as_of = dt.datetime(2026, 12, 31, 23, 30, 0)
+    rows = []
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        rows.append(sorted(map(str, synth.synth_order_events(spark, 200, 4, as_of)
+                               .select("order_id", "date_ordered", "order_timestamp").collect())))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows[0] == rows[1]
+    latest = max(r.split("order_timestamp='")[1][:19] for r in rows[0])
+    assert latest <= "2026-12-31T23:30:00"
