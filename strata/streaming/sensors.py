@@ -45,7 +45,8 @@ def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str,
         firsts = (batch.groupBy("event_id")
                   .agg(F.min_by(F.struct(*READING_COLUMNS), F.col("received_at")).alias("_r"))
                   .select("_r.*")
-                  .withColumn("reading_date", F.to_date(F.col("timestamp"))))
+                  .withColumn("reading_date", F.date_from_unix_date(
+                      F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))))
         firsts.persist()
         try:
             dates = [r[0] for r in firsts.select("reading_date").distinct().collect()]
