@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.llm.common import SPACE, body, stored
 
 MAX_DEPTH = 16
-BUCKET_KEYS = 20_000
+BUCKET_KEYS = 4_000
 
 
 def normalised(column: str = "text") -> Column:
@@ -99,7 +99,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         counts[row["prefix"]] = row["count"]
     directory = grow_directory(counts)
     gathered = texts.mapInPandas(_gather(directory), "bucket int, key long, body string, keep_id long, copies long")
-    owned = gathered.repartition(max(int(directory.max()) + 1, 3 * docs.sparkSession.sparkContext.defaultParallelism), "bucket")
+    owned = gathered.repartition(int(directory.max()) + 1, "bucket")
     entries = owned.sortWithinPartitions("key").mapInPandas(_chain, "bucket int, key long, body string, keep_id long, group_size long")
     return stored(entries.select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"), "text-index")
 

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_pair import round_trip
-from strata.llm.common import documents
+from strata.llm.common import documents, hash_remainder
 from strata.llm.exact_dedup import exact_duplicates
 from strata.llm.mixing import mix_sources
+from strata.llm.near_dedup import near_duplicates
+from strata.llm.quality import fit_quality, score_quality
 from strata.llm.sharding import minimax_shards
+from strata.llm.toxicity import fit_toxicity, score_toxicity
+from strata.llm.vectors import nearest_vectors
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -40,3 +44,27 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words a mix of all sources by weights 5, 2 and 1 takes from each document."""
     return mix_sources(documents(spark, source_dir))
+
+
+def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 75 % of their five-word shingles."""
+    return near_duplicates(documents(spark, source_dir))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out of the fit."""
+    docs, labels = documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet")
+    model = fit_quality(docs, labels.where(hash_remainder(5) != 0))
+    return score_quality(docs, model).select("doc_id", (hash_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected severity of every document; a fifth of the ids is held out of the fit."""
+    docs, labels = documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet")
+    model = fit_toxicity(docs, labels.where(hash_remainder(5) != 0))
+    return score_toxicity(docs, model).withColumn("held_out", hash_remainder(5) == 0)
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    return nearest_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
