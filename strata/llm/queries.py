@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from strata.llm.byte_pair import round_trip
 from strata.llm.common import documents, hash_remainder
 from strata.llm.exact_dedup import exact_duplicates
+from strata.llm.language_model import code_lengths
 from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.quality import fit_quality, score_quality
+from strata.llm.repeats import remove_repeats
 from strata.llm.sharding import minimax_shards
 from strata.llm.toxicity import fit_toxicity, score_toxicity
 from strata.llm.vectors import nearest_vectors
@@ -68,3 +70,14 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth one."""
     return nearest_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def document_code_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code length of every document; a seventh of the ids is held out of the model."""
+    scored = code_lengths(documents(spark, source_dir), hash_remainder(7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages from earlier documents."""
+    return remove_repeats(documents(spark, source_dir))

@@ -38,6 +38,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit value for each byte."""
+    return _BYTE_KEYS[data]
+
+
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def chunks(texts: Iterable[str]) -> Iterator[list[bytes]]:
     """Runs of whole texts of about ``CHUNK_BYTES`` each."""
     run, size = [], 0
