@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     own, other = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"), F.col("other")
     dealt = groups.join(slices, "component").withColumn("other", F.explode(F.expr("sequence(0, slices - 1)"))).select(
         "node", "component", F.least(own, other).alias("x"), F.greatest(own, other).alias("y"))
-    tokens = sets.select(F.col("doc_id").alias("node"), "tokens").join(dealt, "node")
+    tokens = sets.select(F.col("doc_id").alias("node"), "tokens").join(dealt.hint("merge"), "node")
     place = ["component", "x", "y"]
     links = tokens.repartition(*place).sortWithinPartitions(*place).mapInPandas(_join(percent), "a long, b long")
     found = connected_components(links)
