@@ -31,6 +31,7 @@ from strata.llm.text_arrays import chunks, lower_bytes, split_words
 ORDER = 4
 TRIE_ROWS = 2_000_000
 KINDS = 6
+BAG_LETTERS = 15_000_000
 WEIGHT = 2000.0  # words that the levels above the document count for
 
 
@@ -96,9 +97,10 @@ def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each batch of documents: its distinct words, and its documents as word numbers."""
+    """One row for each bag of documents: its distinct words, and its documents as word numbers."""
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(batches):
+    bags = (bag for batch in batches for _, bag in batch.groupby(batch["body"].str.len().cumsum() // BAG_LETTERS, sort=False))
+    for number, batch in enumerate(bags):
         hashes, names, counts, sizes, lengths, at_doc = [], [], [], [], [], 0
         for run in chunks(batch["body"]):
             kind = batch["kind"].to_numpy(dtype=np.uint64)[at_doc:at_doc + len(run)]
