@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from strata.llm.common import body
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
+SLICE = 256
 
 
 class Vocabulary:
@@ -51,9 +52,9 @@ class Vocabulary:
         """Whether BPE keeps the border between these two tokens."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= CACHED_PIECES:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
+            known = self.merged(left + right) == [left, right]
+            if len(self.pairs) < CACHED_PIECES:
+                self.pairs[left, right] = known
         return known
 
 
@@ -94,7 +95,7 @@ class PrefixEncoding:
 
 
 class _Pieces(dict):
-    """Encoded pieces as little-endian 32-bit ids; emptied when full, so memory is bounded."""
+    """Encoded pieces as little-endian 32-bit ids; the first ones seen, the most frequent among them, are kept."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -104,9 +105,7 @@ class _Pieces(dict):
         data = piece.encode()
         rank = self.vocabulary.ranks.get(data)
         ids = np.array(PrefixEncoding(self.vocabulary, data).tokens() if rank is None else [rank], dtype="<u4").tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) <= 64:
+        if len(self) < CACHED_PIECES and len(piece) <= 64:
             self[piece] = ids
         return ids
 
@@ -147,8 +146,10 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = SparkFiles.get(name)
         for batch in batches:
-            ids = [np.frombuffer(encode(text, path), dtype="<i4") for text in batch["body"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
+            for at in range(0, len(batch), SLICE):  # few ids in memory at once
+                rows = batch.iloc[at:at + SLICE]
+                ids = [np.frombuffer(encode(text, path), dtype="<i4") for text in rows["body"]]
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids})
     return docs.select("doc_id", body().alias("body")).mapInPandas(run, "doc_id long, ids array<int>")
 
 

@@ -25,9 +25,9 @@ HIDDEN, GATE = 16, 8
 
 #: Kinds of bytes whose share of a passage is a feature.
 KINDS = [range(65, 91), range(97, 123), range(48, 58), b"!", b"|", b"#$%&*@^~=+<>{}[]\\/_", b".,;:?'\"()-", range(128, 256)]
-_KIND = np.zeros((256, len(KINDS)), dtype=np.float32)
+_KIND = np.full(256, len(KINDS), dtype=np.uint8)
 for _i, _bytes in enumerate(KINDS):
-    _KIND[list(_bytes), _i] = 1
+    _KIND[list(_bytes)] = _i
 FEATURES = len(KINDS) + 6
 
 
@@ -47,10 +47,12 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     place = first[text] + (np.arange(len(text)) - words.bounds[text]) // PASSAGE_WORDS
     heads = np.flatnonzero(np.diff(place, prepend=-1))
     filled, n = place[heads], np.diff(np.append(heads, len(place)))
-    sums = np.concatenate([np.zeros((1, len(KINDS)), np.float32), np.cumsum(_KIND[words.data], axis=0, dtype=np.float64)])
     start, stop = words.starts[heads], (words.starts + words.lengths)[np.append(heads[1:], len(place)) - 1]
     size = np.add.reduceat(words.lengths, heads)
-    out[filled, :len(KINDS)] = (sums[stop] - sums[start]) / size[:, None]
+    kind = _KIND[words.data]
+    for i in range(len(KINDS)):
+        sums = np.cumsum(kind == i, dtype=np.int32)
+        out[filled, i] = (sums[stop - 1] - sums[start] + (kind[start] == i)) / size
     again = (np.diff(words.hashes, prepend=np.uint64(0)) == 0) & (np.diff(place, prepend=-1) == 0)
     order = np.lexsort((words.hashes, place))
     new = (np.diff(words.hashes[order], prepend=np.uint64(0)) != 0) | (np.diff(place[order], prepend=-1) != 0)
