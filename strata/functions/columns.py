@@ -13,16 +13,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def present(c: str | Column) -> Column:
-    """Text that is not null and not empty after trimming spaces.
-
-    ``trim`` strips the space character only, so a value made of tabs still
-    counts as present.
-    """
-    c = col(c)
-    return c.isNotNull() & (F.trim(c) != F.lit(""))
-
-
 def holds(predicate: Column) -> Column:
     """A predicate where null counts as false (a rule that cannot be
     evaluated fails)."""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col
 
 # yyyy-MM-ddTHH:mm:ss, an optional fraction of 1 to 6 digits, then Z.
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z\z"
 # yyyy-MM-dd only.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_utc_timestamp(c) -> Column:

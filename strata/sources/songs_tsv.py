@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 # The 20 columns of a song file, in file order, with their types.
@@ -31,12 +32,14 @@ SONG_SCHEMA = StructType([
 SONG_COLUMNS = [f.name for f in SONG_SCHEMA.fields]
 
 # Reader options: tab separated, no header, values kept exactly as written
-# (no whitespace trimming), an empty field is null, a malformed number null.
+# (no whitespace trimming), an empty field is null, a malformed number null,
+# and a quote inside a quoted field is doubled.
 TSV_OPTIONS = {
     "sep": "\t",
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
     "mode": "PERMISSIVE",
 }
 
@@ -47,11 +50,13 @@ def read_songs_tsv(spark: SparkSession, path: str, streaming: bool = False,
 
     ``streaming=True`` returns a file-stream source that picks up each new
     file once; extra reader options (for example ``maxFilesPerTrigger``)
-    pass through.
+    pass through.  Every line gives a row, also one whose fields are all
+    empty, which a CSV source would skip.
     """
-    opts = {**TSV_OPTIONS, **options}
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(SONG_SCHEMA).options(**opts).csv(path)
+    lines = reader.options(**options).text(path)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SONG_SCHEMA.fields)
+    return lines.select(F.from_csv("value", schema, TSV_OPTIONS).alias("song")).select("song.*")
 
 
 def songs_bronze_from_rows(song_rows: DataFrame) -> DataFrame:

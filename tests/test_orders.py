@@ -20,13 +20,10 @@ def frame(spark, rows):
 
 
 def test_tax_examples(spark):
-    # Published sample rows: price, quantity -> total, tax, total with tax.
-    sample = [(D("905.52"), 6, "5433.12", "814.97", "6248.09"), (D("491.98"), 4, "1967.92", "295.19", "2263.11"),
-              (D("694.20"), 3, "2082.60", "312.39", "2394.99"), (D("185.34"), 2, "370.68", "55.60", "426.28"),
-              (D("232.26"), 9, "2090.34", "313.55", "2403.89"), (D("250.04"), 4, "1000.16", "150.02", "1150.18"),
-              (D("525.96"), 10, "5259.60", "788.94", "6048.54"), (D("12.09"), 7, "84.63", "12.69", "97.32"),
-              (D("114.82"), 3, "344.46", "51.67", "396.13"), (D("726.08"), 5, "3630.40", "544.56", "4174.96"),
-              (D("10.10"), 1, "10.10", "1.52", "11.62")]
+    # Worked by hand: price, quantity -> total, tax (15%, half up), total with tax.
+    sample = [(D("100.00"), 2, "200.00", "30.00", "230.00"), (D("19.99"), 3, "59.97", "9.00", "68.97"),
+              (D("12.30"), 7, "86.10", "12.92", "99.02"), (D("333.33"), 1, "333.33", "50.00", "383.33"),
+              (D("45.45"), 4, "181.80", "27.27", "209.07"), (D("10.10"), 1, "10.10", "1.52", "11.62")]
     rows = [(f"o{i}", "item", p, q, "approved", DAY) for i, (p, q, *_) in enumerate(sample)]
     got = {r.order_id: r for r in ops.order_tax(frame(spark, rows)).collect()}
     for i, (_, _, total, tax, with_tax) in enumerate(sample):
@@ -35,13 +32,13 @@ def test_tax_examples(spark):
 
 
 def test_tax_by_item_sums_rounded_rows(spark):
-    rows = [("a", "Drone", D("185.34"), 2, "approved", DAY), ("b", "Drone", D("726.08"), 5, "approved", DAY),
+    rows = [("a", "Drone", D("45.45"), 4, "approved", DAY), ("b", "Drone", D("12.30"), 7, "approved", DAY),
             ("c", "Drone", D("1.00"), 1, "Approved", DAY), ("d", "Drone", None, 1, "approved", DAY)]
     (r,) = ops.tax_by_item(ops.order_tax(frame(spark, rows))).collect()
     assert (r.total_sales_before_tax, r.total_tax_collected, r.total_sales_with_tax) == (
-        D("4001.08"), D("600.16"), D("4601.24"))
+        D("267.90"), D("40.19"), D("308.09"))
     report = ops.sales_tax_report(ops.order_tax(frame(spark, rows))).collect()
-    assert report[-1].order_item is None and report[-1].total_sales_with_tax == D("4601.24")
+    assert report[-1].order_item is None and report[-1].total_sales_with_tax == D("308.09")
 
 
 def test_tax_summary_without_approved_rows_is_one_null_row(spark):

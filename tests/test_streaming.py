@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from strata.sources.json_batches import ORDER_EVENT_SCHEMA
-from strata.sources.songs_tsv import SONG_COLUMNS
+from strata.sources.songs_tsv import SONG_COLUMNS, read_songs_tsv
 from strata.streaming import feeds, sensors
 from strata.streaming.songs import read_bronze, songs_bronze_stream
 
@@ -90,6 +90,26 @@ def test_landing_numbers_batches_across_restarts(spark, tmp_path):
     assert sorted(r.landed_batch for r in back.select("landed_batch").distinct().collect()) == [1, 2]
 
 
+def test_landing_skips_empty_batches_and_keeps_numbers_on_retry(spark, tmp_path):
+    source, landing, checkpoint = tmp_path / "source", str(tmp_path / "landed"), str(tmp_path / "cp")
+    row = ("o1", "Drone", 10.0, 1, "approved", "2026-01-01", "c", "2026-01-02T00:00:00Z")
+    for wave, rows in enumerate([[row], [], [row, row]]):
+        spark.createDataFrame(rows, ORDER_EVENT_SCHEMA).coalesce(1).write.parquet(str(source / f"wave-{wave}"))
+        stream = spark.readStream.schema(ORDER_EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(str(source))
+        feeds.land_json_feed(stream, landing, checkpoint).awaitTermination()
+    counts = feeds.read_landed_feed(spark, landing, ORDER_EVENT_SCHEMA).groupBy("landed_batch").count().collect()
+    assert sorted(map(tuple, counts)) == [(1, 1), (2, 2)]
+    record = f"{checkpoint}/landed_numbers"
+    assert feeds._batch_number(spark, record, 2) == 2 and feeds._batch_number(spark, record, 3) == 3
+
+
+def test_song_lines_without_values_and_with_doubled_quotes(spark, tmp_path):
+    # Made-up lines: one with every field empty, one with a quoted title.
+    (tmp_path / "a.tsv").write_text("\t" * 19 + "\n" + _song('"say ""hi"""', "ann", 2001, "120.0", "4.0") + "\n")
+    rows = read_songs_tsv(spark, str(tmp_path)).collect()
+    assert sorted(str(r.title) for r in rows) == ["None", 'say "hi"']
+
+
 def test_alerts_with_bounded_state(spark, tmp_path):
     rows = [("a", "temperature", 351.0, T0, T0), ("a", "temperature", 351.0, T0, T0 + dt.timedelta(hours=2)),
             ("c", "water_level", 79.0, T0, T0)]
