@@ -19,6 +19,7 @@ from strata.llm.common import WORD, body, stored
 
 SLICES = 64
 GAP = 1 << 16
+RETRIES = 16
 
 
 def word_targets(sizes: Sequence[int], weights: Sequence[float], repeat: float = 3.0) -> list[float]:
@@ -35,44 +36,59 @@ def word_targets(sizes: Sequence[int], weights: Sequence[float], repeat: float =
     return targets
 
 
+def _fill(lengths: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:
+    """How many documents of each length come nearest to ``gap`` words from below.
+
+    A bounded knapsack: bit n of ``reach`` tells whether some choice has n words.
+    """
+    reach, steps, mask = 1, [], (1 << (gap + 1)) - 1
+    for i in np.argsort(lengths, kind="stable"):
+        length, chunk = int(lengths[i]), 1
+        left = min(int(counts[i]), gap // length) if length else 0
+        while left and not reach >> gap & 1:
+            use = min(chunk, left)
+            steps.append((i, use, reach))
+            reach |= reach << (use * length) & mask
+            left, chunk = left - use, chunk * 2
+    taken, at = np.zeros_like(counts), reach.bit_length() - 1
+    for i, use, before in reversed(steps):
+        if not before >> at & 1:
+            taken[i] += use
+            at -= use * int(lengths[i])
+    return taken
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that the words come nearest to ``budget``.
 
-    Takes a proportional share of every length, fills greedily from the
-    longest, and closes the last gap, at most ``GAP`` words or twice the
-    longest length, with a bounded knapsack over sums of the lengths left.
+    Takes a proportional share of every length, fills greedily from the longest
+    down to a gap of ``GAP`` words or twice the longest length, and closes the
+    gap by a knapsack over the lengths left.  While words are missing, up to
+    ``RETRIES`` documents are put back to give the knapsack more room.
     """
     total = int((lengths * counts).sum())
     if total <= budget or not len(lengths):
         return counts.copy()
     taken = np.floor(counts * (budget / total)).astype(np.int64)
-    gap = budget - int((lengths * taken).sum())
-    window = max(GAP, 2 * int(lengths.max()))
+    gap, window = budget - int((lengths * taken).sum()), max(GAP, 2 * int(lengths.max()))
     for i in np.argsort(-lengths, kind="stable"):
         if gap <= window:
             break
         more = min(int(counts[i] - taken[i]), max(0, (gap - window // 2) // int(lengths[i])))
         taken[i] += more
         gap -= more * int(lengths[i])
-    reach, steps, mask = 1, [], (1 << (gap + 1)) - 1
-    for i in np.argsort(lengths, kind="stable"):
-        left, chunk, length = int(counts[i] - taken[i]), 1, int(lengths[i])
-        if length == 0 or length > gap:
-            continue
-        left = min(left, gap // length)
-        while left and not reach >> gap & 1:
-            use = min(chunk, left)
-            steps.append((i, use, reach))
-            reach |= reach << (use * length) & mask
-            left, chunk = left - use, chunk * 2
-        if reach >> gap & 1:
+    best = None
+    for _ in range(RETRIES):
+        found = taken + _fill(lengths, counts - taken, gap)
+        missing = budget - int((lengths * found).sum())
+        if best is None or missing < best[0]:
+            best = missing, found
+        if not missing or not taken.any():
             break
-    at = reach.bit_length() - 1
-    for i, use, before in reversed(steps):
-        if not before >> at & 1:
-            taken[i] += use
-            at -= use * int(lengths[i])
-    return taken
+        back = int(np.argmax(taken))
+        taken[back] -= 1
+        gap += int(lengths[back])
+    return best[1]
 
 
 def _fit_source(frame: pd.DataFrame) -> pd.DataFrame:

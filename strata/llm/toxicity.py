@@ -19,6 +19,7 @@ from strata.llm.text_arrays import LETTERS, chunks, hash_words, split_words
 
 FIT_ROWS = 12_000
 FEATURES = 4096
+CLEAR = 3.0
 STEM = 4
 SEVERE = 3
 
@@ -56,7 +57,8 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, ra
     """Fit weights and thresholds to graded feature sets by gradient descent.
 
     The ``FEATURES`` features whose presence tells most about a grade above
-    zero take part; the others have no weight.
+    zero take part, if it is ``CLEAR`` standard deviations from chance; the
+    others have no weight.
     """
     levels = int(grades.max(initial=1))
     doc, found = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
@@ -68,6 +70,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, ra
     strength[both < 5] = 0
     chosen = np.zeros(len(names), dtype=bool)
     chosen[np.argsort(-strength)[:FEATURES]] = True
+    chosen &= strength >= CLEAR
     used = chosen[place]
     doc, place = doc[used], (np.cumsum(chosen) - 1)[place[used]]
     weights, gaps = np.zeros(int(chosen.sum())), np.ones(levels)
