@@ -191,6 +191,14 @@ def _escape(once: int, twice: int) -> float:
     return once / (once + 2 * twice) if once else 0.5
 
 
+def _log_chance(general: np.ndarray, counts: np.ndarray, n: int, v: int, once: int, twice: int) -> np.ndarray:
+    """Logarithm of each word's chance in texts of one kind, from its count there and its general chance."""
+    if not n:
+        return general
+    give = _escape(once, twice)
+    return np.log(np.maximum(1e-300, (np.maximum(counts - give, 0) + give * v * np.exp(general)) / n))
+
+
 def code_lengths(docs: DataFrame, learned: Column, by: str = "lang") -> DataFrame:
     """log10 probability of every whole text, by a model of the texts that ``learned`` marks.
 
@@ -226,9 +234,8 @@ def code_lengths(docs: DataFrame, learned: Column, by: str = "lang") -> DataFram
                 if n:
                     spread = (batch[each].to_numpy() > 0).sum(axis=1)
                     chance = (np.maximum(spread - give, 0) + give * v * chance) / places
-                log = [np.log(np.maximum(1e-300, (np.maximum(batch[f"c{k}"].to_numpy() - _escape(a, b), 0) + _escape(a, b) * kind_v * chance) / kind_n if kind_n else chance))
-                       for k, kind_n, kind_v, a, b in used]
-                yield pd.DataFrame({"word": batch["word"], "c": batch["c"], "log": [row.tobytes() for row in np.stack(log, axis=1).astype("<f4")]})
+                found = np.column_stack([np.log(np.maximum(1e-300, chance)), *(batch[f"c{k}"] for k, *_ in used)])
+                yield pd.DataFrame({"word": batch["word"], "c": batch["c"], "log": [row.tobytes() for row in found.astype("<f4")]})
     predicted = known.mapInPandas(predict, "word binary, c long, log binary")
 
     def gather(frame: pd.DataFrame) -> pd.DataFrame:
@@ -243,7 +250,8 @@ def code_lengths(docs: DataFrame, learned: Column, by: str = "lang") -> DataFram
             for row in batch.itertuples(index=False):
                 place, times, size = np.frombuffer(row.places, "<i4"), np.frombuffer(row.counts, "<i4"), len(row.ids)
                 c = np.frombuffer(row.c or b"", "<i8")[place]
-                log = np.frombuffer(row.log or b"", "<f4").reshape(-1, len(used))
+                found = np.frombuffer(row.log or b"", "<f4").reshape(-1, 1 + len(used)).astype(float)
+                log = np.column_stack([_log_chance(found[:, 0], found[:, i + 1], *kind[1:]) for i, kind in enumerate(used)])
                 doc, lengths = np.repeat(np.arange(size), row.sizes), np.asarray(row.lengths, dtype=float)
                 total = lambda values: np.bincount(doc, weights=values, minlength=size)
                 again = np.flatnonzero(times > 1)
