@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import clamp
 from strata.functions.frames import union_all
 from strata.operators.sampling import top_k_by_key, uniform_key
+from strata.session import measured
 
 # Metric name -> value column name of its per-metric table.
 METRIC_COLUMNS = {"temperature": "temperature_f", "pressure": "pressure_psi",
@@ -168,9 +169,10 @@ def rig_tables_report(readings: DataFrame) -> DataFrame:
 def unique_events(readings: DataFrame, columns: list[str]) -> DataFrame:
     """One row per ``event_id`` over the given columns.
 
-    Copies of an event carry the same reading, so any copy represents it.
+    Copies of an event carry the same reading, so distinct rows are distinct
+    events; a hash aggregate finds them without sorting.
     """
-    return readings.select("event_id", *[c for c in columns if c != "event_id"]).dropDuplicates(["event_id"])
+    return readings.select("event_id", *[c for c in columns if c != "event_id"]).distinct()
 
 
 def sensor_hourly_profile(readings: DataFrame) -> DataFrame:
@@ -283,11 +285,12 @@ def sensor_cycle_phase(readings: DataFrame, active_hours: float = 8, idle_hours:
     """Label each reading with its rig's drilling-cycle phase and progress.
 
     Each rig's cycle starts at its earliest reading (any sensor type).  The
-    start times come from a grouped minimum -- partial aggregation keeps a
-    hot rig from landing in one task -- and are joined back on the rig name.
+    start times, one row per rig, are stored first, so that the readings are
+    joined to them by broadcast instead of being shuffled by rig.
     """
     cycle_us = int(round((active_hours + idle_hours) * _HOUR_US))
-    starts = readings.groupBy("rig_name").agg(F.min("timestamp").alias("_t0"))
+    starts = measured(readings.where(F.col("rig_name").isNotNull()).groupBy("rig_name")
+                      .agg(F.min("timestamp").alias("_t0")), "cycle-starts")
     p = F.pmod(F.unix_micros("timestamp") - F.unix_micros("_t0"), F.lit(cycle_us)) / float(_HOUR_US)
     pump_out_end = active_hours + pump_out_share * idle_hours
     return (readings.join(starts, "rig_name")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,3 +42,14 @@ def run_id() -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root, unique per call."""
     return f"{shared_root(spark)}/strata/{label}/{run_id()}"
+
+
+def measured(frame: DataFrame, label: str) -> DataFrame:
+    """Store a frame in a new shared folder and read it back.
+
+    Spark then plans joins with the frame's real size: it broadcasts a small
+    one without shuffling the large side first, and shuffles both otherwise.
+    """
+    path = fresh_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
