@@ -15,10 +15,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.common import body
 
@@ -136,6 +137,18 @@ def _shared_file(docs: DataFrame, path: str) -> str:
     return os.path.basename(path)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts of a few rows at a time, so that few texts are in memory twice."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            rows = batch.slice(at, SLICE)
+            yield rows["doc_id"], rows["body"].to_pylist()
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), body().alias("body"))
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Every document's token ids: doc_id and ids, an array of integers.
 
@@ -143,14 +156,13 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     name = _shared_file(docs, ranks_path)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = SparkFiles.get(name)
-        for batch in batches:
-            for at in range(0, len(batch), SLICE):  # few ids in memory at once
-                rows = batch.iloc[at:at + SLICE]
-                ids = [np.frombuffer(encode(text, path), dtype="<i4") for text in rows["body"]]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids})
-    return docs.select("doc_id", body().alias("body")).mapInPandas(run, "doc_id long, ids array<int>")
+        for doc_ids, texts in _slices(batches):
+            ids = [encode(text, path) for text in texts]
+            bounds = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+            yield pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), dtype="<i4"))})
+    return _texts(docs).mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -161,14 +173,14 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     name = _shared_file(docs, ranks_path)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = SparkFiles.get(name)
-        for batch in batches:
-            rows = []
-            for text in batch["body"]:
+        for doc_ids, texts in _slices(batches):
+            counts, encoded, decoded = [], [], []
+            for text in texts:
                 ids = encode(text, path)
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decode(ids, path)).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"])
-            yield out
-    return docs.select("doc_id", body().alias("body")).mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                counts.append(len(ids) // 4)
+                encoded.append(hashlib.sha256(ids).hexdigest())
+                decoded.append(hashlib.sha256(decode(ids, path)).hexdigest())
+            yield pa.record_batch({"doc_id": doc_ids, "n_tokens": pa.array(counts, pa.int64()), "ids_sha256": encoded, "decoded_sha256": decoded})
+    return _texts(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
