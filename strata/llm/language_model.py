@@ -238,37 +238,33 @@ def code_lengths(docs: DataFrame, learned: Column, by: str = "lang") -> DataFram
                 yield pd.DataFrame({"word": batch["word"], "c": batch["c"], "log": [row.tobytes() for row in found.astype("<f4")]})
     predicted = known.mapInPandas(predict, "word binary, c long, log binary")
 
-    def gather(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("place")
-        return pd.DataFrame({"bag": frame["bag"].iloc[:1].to_numpy(), "c": [frame["c"].to_numpy("<i8").tobytes()], "log": [b"".join(frame["log"])]})
-    looked_up = words.select("bag", "place", "word").join(predicted, "word").select("bag", "place", "c", "log").groupBy("bag").applyInPandas(gather, "bag long, c binary, log binary")
+    looked_up = words.select("bag", "place", "word").join(predicted, "word").select(F.col("bag").alias("holder"), "place", "c", "log")
     end = ends / tokens if n and ends else 0.5
     share = np.log([(kind[1] + 1) / (n + len(used)) for kind in used])
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                place, times, size = np.frombuffer(row.places, "<i4"), np.frombuffer(row.counts, "<i4"), len(row.ids)
-                c = np.frombuffer(row.c or b"", "<i8")[place]
-                found = np.frombuffer(row.log or b"", "<f4").reshape(-1, 1 + len(used)).astype(float)
-                log = np.column_stack([_log_chance(found[:, 0], found[:, i + 1], *kind[1:]) for i, kind in enumerate(used)])
-                doc, lengths = np.repeat(np.arange(size), row.sizes), np.asarray(row.lengths, dtype=float)
-                total = lambda values: np.bincount(doc, weights=values, minlength=size)
-                again = np.flatnonzero(times > 1)
-                whole = np.empty((len(used), size))
-                for k in range(len(used)):
-                    weight = log[place, k].astype(float) + np.log(WEIGHT)
-                    mass = np.exp(weight[again])
-                    weight[again] += _log_gamma(mass + times[again]) - _log_gamma(mass + 1)
-                    whole[k] = total(weight) + share[k]
-                top = whole.max(axis=0)
-                text = top + np.log(np.exp(whole - top).sum(axis=0)) - (_log_gamma(WEIGHT + lengths) - _log_gamma(np.full(size, WEIGHT)))
-                base = lambda counts: np.log10((counts + 1) / (tokens + types + 1))
-                yield pd.DataFrame({
-                    "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.ids], dtype="Int64"),
-                    "learned": row.learned, "n_tokens": lengths.astype(np.int64) + 1, "n_known": (total((c > 0) * times) + (ends > 0)).astype(np.int64),
-                    "train_tokens": tokens, "base_score": total(base(c) * times) + base(ends),
-                    "score": text / np.log(10) + lengths * np.log10(1 - end) + np.log10(end),
-                })
-    return bags.drop("words", "kinds", "train").join(looked_up, "bag", "left").mapInPandas(
+    def score(bag: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        row, known = next(bag.itertuples(index=False)), known.sort_values("place")
+        place, times, size = np.frombuffer(row.places, "<i4"), np.frombuffer(row.counts, "<i4"), len(row.ids)
+        c = known["c"].to_numpy(dtype=np.int64)[place]
+        found = np.frombuffer(b"".join(known["log"]), "<f4").reshape(-1, 1 + len(used)).astype(float)
+        log = np.column_stack([_log_chance(found[:, 0], found[:, i + 1], *kind[1:]) for i, kind in enumerate(used)])
+        doc, lengths = np.repeat(np.arange(size), row.sizes), np.asarray(row.lengths, dtype=float)
+        total = lambda values: np.bincount(doc, weights=values, minlength=size)
+        again = np.flatnonzero(times > 1)
+        whole = np.empty((len(used), size))
+        for k in range(len(used)):
+            weight = log[place, k].astype(float) + np.log(WEIGHT)
+            mass = np.exp(weight[again])
+            weight[again] += _log_gamma(mass + times[again]) - _log_gamma(mass + 1)
+            whole[k] = total(weight) + share[k]
+        top = whole.max(axis=0)
+        text = top + np.log(np.exp(whole - top).sum(axis=0)) - (_log_gamma(WEIGHT + lengths) - _log_gamma(np.full(size, WEIGHT)))
+        base = lambda counts: np.log10((counts + 1) / (tokens + types + 1))
+        return pd.DataFrame({
+            "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.ids], dtype="Int64"),
+            "learned": row.learned, "n_tokens": lengths.astype(np.int64) + 1, "n_known": (total((c > 0) * times) + (ends > 0)).astype(np.int64),
+            "train_tokens": tokens, "base_score": total(base(c) * times) + base(ends),
+            "score": text / np.log(10) + lengths * np.log10(1 - end) + np.log10(end),
+        })
+    return bags.drop("words", "kinds", "train").groupBy("bag").cogroup(looked_up.groupBy("holder")).applyInPandas(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
