@@ -18,11 +18,14 @@ PARTS = 256
 TRIALS = 15
 
 
-def _next_cuts(ends: DataFrame, starts: list[int], capacities: list[int], largest: int) -> list[int]:
-    """For each capacity, the last group end that one shard from ``start`` reaches."""
+def _next_cuts(ends: DataFrame, starts: list[int], capacities: list[int], total: int, largest: int) -> list[int]:
+    """For each capacity, the last group end that one shard from ``start`` reaches.
+
+    It lies less than one largest group before the limit, or before the last end.
+    """
     end, wanted, reach = F.col("end_bytes"), [], F.lit(False)
     for i, (start, capacity) in enumerate(zip(starts, capacities)):
-        limit = start + capacity
+        limit = min(start + capacity, total)
         inside = (end <= limit) & (end > limit - largest)
         reach = reach | inside
         wanted.append(F.max(F.when(inside, end)).alias(f"c{i}"))
@@ -44,7 +47,7 @@ def smallest_capacity(ends: DataFrame, shards: int, total: int, largest: int) ->
         trials = sorted({low + span * i // (TRIALS + 1) for i in range(TRIALS + 1)} | ({high} if best is None else set()))
         cuts = [[0] for _ in trials]
         for _ in range(shards):
-            for path, cut in zip(cuts, _next_cuts(ends, [p[-1] for p in cuts], trials, largest)):
+            for path, cut in zip(cuts, _next_cuts(ends, [p[-1] for p in cuts], trials, total, largest)):
                 path.append(cut)
         fits = [i for i, path in enumerate(cuts) if path[-1] == total]
         if fits:

@@ -83,6 +83,16 @@ def test_shards_are_minimal_and_gapless(docs):
     assert max(sizes.values()) == best
 
 
+@pytest.mark.parametrize("groups, shards, best", [(9, 8, 20), (10, 4, 30), (3, 8, 10)])
+def test_shards_of_equal_sizes(spark, groups, shards, best):
+    frame = spark.createDataFrame([(i, f"chunk {i:03}") for i in range(groups)], "doc_id long, text string")
+    sizes = Counter()
+    for r in minimax_shards(frame, shards).collect():
+        sizes[r["shard"]] += r["size"]
+    assert max(sizes.values()) == best
+    assert sum(sizes.values()) == 10 * groups
+
+
 def test_exact_duplicates(docs):
     groups: dict[str, list] = {}
     for i, text, _ in ROWS:
