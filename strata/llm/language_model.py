@@ -1,23 +1,20 @@
 """Code length of documents by prediction by partial matching.
 
-The model predicts a text word by word.  A word is predicted from the words of
-its own document so far, then from texts of one kind (a language, say), then from
-the number of kinds that know it, and last from a trie of byte contexts that
-spells any word.
-The chance to escape from one level to the next is estimated from the words
-seen once and twice.  In the trie, the longest known context predicts the next
-byte; where the byte is new, the model escapes to the next shorter context and
-leaves out the bytes already excluded.  The kind of a text is not given: its
-probability is the weighted sum over all kinds.
-
-Words are counted over the whole corpus.  Documents are packed in bags of word
-numbers, so that every distinct word of a bag is looked up once.
+Every byte of a text is predicted from the bytes before it.  The longest context
+that the training texts know predicts first; where the byte is new after it, the
+model escapes to the next shorter context and leaves out the bytes already
+excluded.  Contexts run across word borders and are counted as often as they
+stand in the training texts.
+
+A chance depends only on a gram: up to ``ORDER`` bytes of context and the byte
+after them.  Grams are counted over the whole corpus and stay in tables.
+Documents are packed in bags, so that every distinct gram and word of a bag is
+looked up once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,16 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import body, stored
-from strata.llm.text_arrays import chunks, lower_bytes, split_words
+from strata.llm.text_arrays import chunks, split_words
 
 ORDER = 4
-TRIE_ROWS = 2_000_000
-KINDS = 6
 BAG_LETTERS = 15_000_000
-WEIGHT = 2000.0  # words that the levels above the document count for
+START = b"\n" * ORDER  # context of the first byte; no word has this byte
+BYTE, LEVEL = np.uint64(8), np.uint64(8 * ORDER + 8)
+WORD = np.uint64(1 << 63)  # marks keys of words, so that they are negative as signed numbers
 
 
-@dataclass
 class ByteTrie:
     """Counts of bytes after contexts of up to ``ORDER`` bytes, sorted by context.
 
@@ -44,31 +40,27 @@ class ByteTrie:
     count that these bytes have in the context one byte shorter.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def __post_init__(self):
-        self.contexts, first, self.distinct = np.unique(self.keys >> np.uint64(8), return_index=True, return_counts=True)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, place = np.unique(keys, return_inverse=True)
+        self.counts = np.bincount(place, weights=counts, minlength=len(self.keys)).astype(np.int64)
+        self.contexts, first, self.distinct = np.unique(self.keys >> BYTE, return_index=True, return_counts=True)
         self.total = np.add.reduceat(self.counts, first) if len(first) else first
-        order, text, byte = self.keys >> np.uint64(40), self.keys >> np.uint64(8) & np.uint64(2**32 - 1), self.keys & np.uint64(255)
-        shorter = text & (np.uint64(1) << np.uint64(8) * (np.maximum(order, np.uint64(1)) - np.uint64(1))) - np.uint64(1)
-        above = np.where(order > 0, self.count((order - (order > 0)) << np.uint64(40) | shorter << np.uint64(8) | byte), 0)
+        order = self.keys >> LEVEL
+        above = np.where(order > 0, self.count(at_order(self.keys, np.maximum(order, np.uint64(1)) - np.uint64(1))), 0)
         self.excluded = np.add.reduceat(above, first) if len(first) else first
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
         return np.where(self.keys[at] == keys, self.counts[at], 0) if len(self.keys) else np.zeros(len(keys), dtype=np.int64)
 
-    def log_spelling(self, words: list[bytes]) -> np.ndarray:
-        """Natural logarithm of the chance that the trie spells each word."""
-        keys, usable, first = context_keys(words)
-        log, open_ = np.zeros(len(keys)), np.ones(len(keys), dtype=bool)
-        total_out, distinct_out = np.zeros(len(keys)), np.zeros(len(keys))
+    def log_chances(self, grams: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the chance of each gram's last byte after the others."""
+        log, open_ = np.zeros(len(grams)), np.ones(len(grams), dtype=bool)
+        total_out, distinct_out = np.zeros(len(grams)), np.zeros(len(grams))
         for order in range(ORDER, -1, -1):
-            key = keys[:, order]
-            node = np.minimum(np.searchsorted(self.contexts, key >> np.uint64(8)), max(0, len(self.contexts) - 1))
-            here = open_ & usable[:, order]
-            here &= (self.contexts[node] == key >> np.uint64(8)) if len(self.contexts) else False
+            key = at_order(grams, np.uint64(order))
+            node = np.minimum(np.searchsorted(self.contexts, key >> BYTE), max(0, len(self.contexts) - 1))
+            here = open_ & (self.contexts[node] == key >> BYTE) if len(self.contexts) else np.zeros(len(grams), dtype=bool)
             if not here.any():
                 continue
             count, total, kinds = self.count(key), self.total[node] - total_out, self.distinct[node] - distinct_out
@@ -78,193 +70,131 @@ class ByteTrie:
             open_ &= ~hit
             total_out, distinct_out = np.where(here, self.excluded[node], total_out), np.where(here, self.distinct[node], distinct_out)
         log[open_] -= np.log(np.maximum(1, 256 - distinct_out[open_]))
-        return np.add.reduceat(log, first)
+        return log
+
+
+def at_order(grams: np.ndarray, order: np.ndarray | np.uint64) -> np.ndarray:
+    """Keys of the grams with their context cut to its last ``order`` bytes."""
+    kept = (np.uint64(1) << BYTE * (order + np.uint64(1))) - np.uint64(1)
+    return order << LEVEL | grams & kept
+
+
+def plain(text: bytes) -> bytes:
+    """The words in lower case (A-Z), with one space between them."""
+    return b" ".join(text.lower().split())
 
 
-def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte and word end: keys by order, which orders apply, and where words start."""
-    data = np.frombuffer(b" " * ORDER + b" ".join(words) + b" ", dtype=np.uint8).astype(np.uint64)
-    lengths = np.array([len(w) + 1 for w in words])
+def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte and end of plain texts, and where each text begins."""
+    data = START + (b"\n" + START).join(texts) + b"\n"
+    lengths = np.array([len(t) + 1 for t in texts])
     first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    keys = np.zeros((len(place), ORDER + 1), dtype=np.uint64)
-    text = np.zeros(len(place), dtype=np.uint64)
-    for order in range(ORDER + 1):
-        if order:
-            text = text | data[ORDER - order:ORDER - order + len(place)] << np.uint64(8 * (order - 1))
-        keys[:, order] = np.uint64(order) << np.uint64(40) | text << np.uint64(8) | data[ORDER:]
-    return keys, place[:, None] + 1 >= np.arange(ORDER + 1), first
+    windows = np.ndarray(len(data) - ORDER, dtype=">u8", buffer=data + bytes(8), strides=(1,))
+    place = np.arange(int(lengths.sum())) + ORDER * np.repeat(np.arange(len(texts)), lengths)
+    return windows[place].astype(np.uint64) >> np.uint64(64 - 8 * (ORDER + 1)), first
+
+
+def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word, and how many words each text has."""
+    words = split_words(texts)
+    return words.hashes | WORD, np.diff(words.bounds)
 
 
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each bag of documents: its distinct words, and its documents as word numbers."""
+    """One row for each bag of documents: its texts, and its keys with their counts in texts to learn from."""
     task = TaskContext.get().partitionId()
     bags = (bag for batch in batches for _, bag in batch.groupby(batch["body"].str.len().cumsum() // BAG_LETTERS, sort=False))
-    for number, batch in enumerate(bags):
-        hashes, names, counts, sizes, lengths, at_doc = [], [], [], [], [], 0
-        for run in chunks(batch["body"]):
-            kind = batch["kind"].to_numpy(dtype=np.uint64)[at_doc:at_doc + len(run)]
+    for number, bag in enumerate(bags):
+        runs, found, learned = [], [], bag["learned"].to_numpy(dtype=bool)
+        at_doc = 0
+        for run in chunks(bag["body"]):
+            texts = [plain(text) for text in run]
+            (grams, first), (words, sizes) = text_grams(texts), _word_keys(texts)
+            used = learned[at_doc:at_doc + len(run)]
             at_doc += len(run)
-            words = split_words(run)
-            data = lower_bytes(words.data).tobytes()
-            doc = np.repeat(np.arange(len(run)), np.diff(words.bounds))
-            order = np.lexsort((words.hashes, doc))
-            new = np.flatnonzero((np.diff(doc[order], prepend=-1) != 0) | (np.diff(words.hashes[order], prepend=np.uint64(0)) != 0))
-            counts.append(np.diff(np.append(new, len(order))))
-            found = order[new]
-            hashes.append(words.hashes[found] & ~np.uint64(7) | kind[doc[found]])
-            unique, at = np.unique(hashes[-1], return_index=True)
-            names.append((unique, [data[s:s + n] for s, n in zip(words.starts[found[at]], words.lengths[found[at]])]))
-            sizes.append(np.bincount(doc[found], minlength=len(run)))
-            lengths.append(np.diff(words.bounds))
-        if not hashes:
-            continue
-        known, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        texts = np.empty(len(known), dtype=object)
-        for unique, words in names:
-            texts[np.searchsorted(known, unique)] = np.array([*words, None], dtype=object)[:-1]
-        counts, sizes = np.concatenate(counts), np.concatenate(sizes)
-        learned = np.repeat(batch["learned"].to_numpy(dtype=bool), sizes)
-        train = np.bincount(place, weights=counts * learned, minlength=len(known)).astype(np.int64)
+            lengths = np.diff(np.append(first, len(grams)))
+            for keys, train in ((grams, np.repeat(used, lengths)), (words, np.repeat(used, sizes))):
+                seen, counts = np.unique(keys[train], return_counts=True)
+                new = np.setdiff1d(keys[~train], seen)
+                found.append((np.concatenate([seen, new]), np.concatenate([counts, np.zeros(len(new), dtype=np.int64)])))
+            runs.append(b"\n".join(texts))
+        keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        train = np.bincount(place, weights=np.concatenate([n for _, n in found]), minlength=len(keys)).astype(np.int64)
         yield pd.DataFrame({
-            "bag": [task << 32 | number], "ids": [[None if pd.isna(i) else int(i) for i in batch["doc_id"]]], "learned": [batch["learned"].to_numpy()], "lengths": [np.concatenate(lengths)],
-            "sizes": [sizes], "places": [place.astype("<i4").tobytes()], "counts": [counts.astype("<i4").tobytes()],
-            "words": [texts], "kinds": [(known & np.uint64(7)).astype(np.int32)], "train": [train],
+            "bag": [task << 32 | number], "ids": [[None if pd.isna(i) else int(i) for i in bag["doc_id"]]], "learned": [learned],
+            "runs": [runs], "keys": [keys.view(np.int64)], "train": [train],
         })
 
 
-_BAG = ("bag long, ids array<long>, learned array<boolean>, lengths array<long>, sizes array<long>, places binary, counts binary, "
-        "words array<binary>, kinds array<int>, train array<long>")
-
-
-def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            keys, usable, _ = context_keys(batch["word"].to_list())
-            found, counts = np.unique(keys[usable], return_counts=True)
-            yield pd.DataFrame({"key": found.view(np.int64), "n": counts})
+_BAG = "bag long, ids array<long>, learned array<boolean>, runs array<binary>, keys array<long>, train array<long>"
 
 
-def learn_trie(words: DataFrame) -> ByteTrie:
-    """Context counts over distinct words, gathered in at most ``TRIE_ROWS`` rows beyond order 2.
+def _gram_chances(counts: DataFrame) -> DataFrame:
+    """Natural logarithm of the chance of every gram, by key.
 
-    Longer contexts take part from the smallest total on that keeps this bound.
+    Grams that share the two bytes before the last are predicted together: all
+    their contexts of two and more bytes are there.  Shorter contexts, of which
+    there are never more than 257, come along with their counts.
     """
-    counts = stored(words.select("word").mapInPandas(_count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "byte-contexts")
-    context = F.shiftright("key", 8).alias("context")
-    totals = counts.where(F.shiftright("key", 40) > 2).groupBy(context).agg(F.sum("n").alias("total"), F.count("*").alias("rows"))
-    least, kept = 1, 0
-    for row in totals.groupBy(F.floor(F.log2("total")).cast("int").alias("size")).agg(F.sum("rows").alias("rows")).orderBy(F.desc("size")).collect():
-        kept += row["rows"]
-        if kept > TRIE_ROWS:
-            least = 2 ** (row["size"] + 1)
-            break
-    if least > 1:
-        large = totals.where(F.col("total") >= least).select("context")
-        counts = counts.withColumn("context", context)
-        counts = counts.where(F.shiftright("key", 40) <= 2).unionByName(counts.join(large, "context", "left_semi")).select("key", "n")
-    rows = counts.toPandas().sort_values("key")
-    return ByteTrie(rows["key"].to_numpy(dtype=np.int64).view(np.uint64), rows["n"].to_numpy(dtype=np.int64))
-
-
-def _kinds(docs: DataFrame, column: str) -> Column:
-    """Number of a document's kind: the most common values of a column, and all others together."""
-    if column not in docs.columns:
-        return F.lit(0)
-    common = docs.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), column).limit(KINDS - 1).collect()
-    kind = F.lit(len(common))
-    for i, row in enumerate(common):
-        kind = F.when(F.col(column) == row[0], i).otherwise(kind)
-    return kind
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for positive values, to about ten digits."""
-    y, low = x + 7, np.ones_like(x)
-    for i in range(7):
-        low = low * (x + i)
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(low)
-
-
-def _escape(once: int, twice: int) -> float:
-    """What every seen word gives up for unseen ones, from the words seen once and twice."""
-    return once / (once + 2 * twice) if once else 0.5
-
-
-def _log_chance(general: np.ndarray, counts: np.ndarray, n: int, v: int, once: int, twice: int) -> np.ndarray:
-    """Logarithm of each word's chance in texts of one kind, from its count there and its general chance."""
-    if not n:
-        return general
-    give = _escape(once, twice)
-    return np.log(np.maximum(1e-300, (np.maximum(counts - give, 0) + give * v * np.exp(general)) / n))
-
-
-def code_lengths(docs: DataFrame, learned: Column, by: str = "lang") -> DataFrame:
+    pair = F.col("key").bitwiseAND(0xFFFF)
+    short = counts.where("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    pairs, pair_counts = short["pair"].to_numpy(dtype=np.uint64), short["n"].to_numpy(dtype=np.int64)
+
+    def predict(group: pd.DataFrame) -> pd.DataFrame:
+        grams, n = group["key"].to_numpy(dtype=np.int64).view(np.uint64), group["n"].to_numpy(dtype=np.int64)
+        seen = n > 0
+        orders = [np.uint64(order) for order in range(2, ORDER + 1)]
+        near = pairs >> BYTE == grams[0] >> BYTE & np.uint64(255)
+        keys = [at_order(pairs, np.uint64(0)), at_order(pairs[near], np.uint64(1)), *(at_order(grams[seen], order) for order in orders)]
+        trie = ByteTrie(np.concatenate(keys), np.concatenate([pair_counts, pair_counts[near], *(n[seen] for _ in orders)]))
+        return pd.DataFrame({"key": group["key"], "value": trie.log_chances(grams)})
+    return counts.groupBy(F.shiftright("key", 8).bitwiseAND(0xFFFF)).applyInPandas(predict, "key long, value double")
+
+
+def code_lengths(docs: DataFrame, learned: Column) -> DataFrame:
     """log10 probability of every whole text, by a model of the texts that ``learned`` marks.
 
-    A text is its words in lower case (A-Z), then one end.  Returns doc_id,
-    learned, n_tokens (the end among them), n_known, train_tokens, base_score
-    and score.  ``base_score`` adds one to every count of single words.  ``by``
-    names a column that divides the texts to learn from into kinds; it is no
-    input of a score.  Null text counts as empty, which leaves the end alone.
-    Without a text to learn from, the end is as likely as a word, and all bytes
-    are equally likely.  An empty table gives no rows.
+    A text is its words in lower case (A-Z) with one space between them, then
+    one end.  Returns doc_id, learned, n_tokens (words and the end), n_known,
+    train_tokens, base_score and score.  ``score`` sums the chances of all bytes
+    and the end.  ``base_score`` adds one to every count of single words.  Null
+    text counts as empty, which leaves the end alone.  Without a text to learn
+    from, all bytes and the end are equally likely.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    bags = stored(docs.select("doc_id", body().alias("body"), F.coalesce(learned, F.lit(False)).alias("learned"), _kinds(docs, by).alias("kind")).mapInPandas(_pack, _BAG), "word-bags")
-    words = bags.select("bag", F.posexplode(F.arrays_zip("words", "kinds", "train")).alias("place", "w")).select(
-        "bag", "place", F.col("w.words").alias("word"), F.col("w.kinds").alias("kind"), F.col("w.train").alias("train"))
-    each = [f"c{k}" for k in range(KINDS)]
-    known = stored(words.groupBy("word").agg(F.sum("train").alias("c"), *(
-        F.sum(F.when(F.col("kind") == k, F.col("train")).otherwise(0)).alias(name) for k, name in enumerate(each))), "word-counts")
-    spread = sum((F.col(name) > 0).cast("int") for name in each)
-    seen = known.where("c > 0").withColumn("spread", spread)
-    sums = seen.agg(*(f(F.col(name)) for name in ("c", "spread", *each) for f in (
-        lambda c: F.coalesce(F.sum(c), F.lit(0)), lambda c: F.count_if(c > 0), lambda c: F.count_if(c == 1), lambda c: F.count_if(c == 2)))).first()
-    (n, v, _, _), (places, _, once, twice), *kinds = [tuple(sums[i:i + 4]) for i in range(0, len(sums), 4)]
+    bags = stored(docs.select("doc_id", body().alias("body"), F.coalesce(learned, F.lit(False)).alias("learned")).mapInPandas(_pack, _BAG), "text-bags")
+    entries = bags.select(F.col("bag").alias("holder"), F.explode(F.arrays_zip("keys", "train")).alias("entry")).select(
+        "holder", F.col("entry.keys").alias("key"), F.col("entry.train").alias("n"))
+    counts = stored(entries.groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
+    words, grams = counts.where("key < 0"), counts.where("key >= 0")
+    n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     ends = bags.select(F.explode("learned").alias("x")).where("x").count()
-    tokens, types, give = n + ends, v + (ends > 0), _escape(once, twice)
-    used = [(k, *kind) for k, kind in enumerate(kinds) if kind[0]] or [(0, 0, 0, 0, 0)]
-    trie = spark.sparkContext.broadcast(learn_trie(seen))
-
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                chance = np.exp(trie.value.log_spelling(batch["word"].to_list()))
-                if n:
-                    spread = (batch[each].to_numpy() > 0).sum(axis=1)
-                    chance = (np.maximum(spread - give, 0) + give * v * chance) / places
-                found = np.column_stack([np.log(np.maximum(1e-300, chance)), *(batch[f"c{k}"] for k, *_ in used)])
-                yield pd.DataFrame({"word": batch["word"], "c": batch["c"], "log": [row.tobytes() for row in found.astype("<f4")]})
-    predicted = known.mapInPandas(predict, "word binary, c long, log binary")
-
-    looked_up = words.select("bag", "place", "word").join(predicted, "word").select(F.col("bag").alias("holder"), "place", "c", "log")
-    end = ends / tokens if n and ends else 0.5
-    share = np.log([(kind[1] + 1) / (n + len(used)) for kind in used])
+    tokens, types = n + ends, v + (ends > 0)
+    values = stored(words.select("key", F.col("n").cast("double").alias("value")).unionByName(_gram_chances(grams)), "key-values")
+    looked_up = entries.select("holder", "key").join(values, "key")
 
     def score(bag: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        row, known = next(bag.itertuples(index=False)), known.sort_values("place")
-        place, times, size = np.frombuffer(row.places, "<i4"), np.frombuffer(row.counts, "<i4"), len(row.ids)
-        c = known["c"].to_numpy(dtype=np.int64)[place]
-        found = np.frombuffer(b"".join(known["log"]), "<f4").reshape(-1, 1 + len(used)).astype(float)
-        log = np.column_stack([_log_chance(found[:, 0], found[:, i + 1], *kind[1:]) for i, kind in enumerate(used)])
-        doc, lengths = np.repeat(np.arange(size), row.sizes), np.asarray(row.lengths, dtype=float)
-        total = lambda values: np.bincount(doc, weights=values, minlength=size)
-        again = np.flatnonzero(times > 1)
-        whole = np.empty((len(used), size))
-        for k in range(len(used)):
-            weight = log[place, k].astype(float) + np.log(WEIGHT)
-            mass = np.exp(weight[again])
-            weight[again] += _log_gamma(mass + times[again]) - _log_gamma(mass + 1)
-            whole[k] = total(weight) + share[k]
-        top = whole.max(axis=0)
-        text = top + np.log(np.exp(whole - top).sum(axis=0)) - (_log_gamma(WEIGHT + lengths) - _log_gamma(np.full(size, WEIGHT)))
-        base = lambda counts: np.log10((counts + 1) / (tokens + types + 1))
+        row = next(bag.itertuples(index=False))
+        keys = known["key"].to_numpy(dtype=np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        keys, values = keys[order], known["value"].to_numpy(dtype=float)[order]
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            found, place = np.unique(wanted, return_inverse=True)
+            return values[np.searchsorted(keys, found)][place]
+        scores, bases, sizes, hits = [], [], [], []
+        base = lambda count: np.log10((count + 1) / (tokens + types + 1))
+        for run in row.runs:
+            texts = run.split(b"\n")
+            (found, first), (words, size) = text_grams(texts), _word_keys(texts)
+            count, doc = look_up(words), np.repeat(np.arange(len(texts)), size)
+            scores.append(np.add.reduceat(look_up(found), first) / np.log(10))
+            bases.append(np.bincount(doc, weights=base(count), minlength=len(texts)) + base(ends))
+            hits.append(np.bincount(doc, weights=count > 0, minlength=len(texts)).astype(np.int64) + (ends > 0))
+            sizes.append(size + 1)
         return pd.DataFrame({
-            "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.ids], dtype="Int64"),
-            "learned": row.learned, "n_tokens": lengths.astype(np.int64) + 1, "n_known": (total((c > 0) * times) + (ends > 0)).astype(np.int64),
-            "train_tokens": tokens, "base_score": total(base(c) * times) + base(ends),
-            "score": text / np.log(10) + lengths * np.log10(1 - end) + np.log10(end),
+            "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.ids], dtype="Int64"), "learned": row.learned,
+            "n_tokens": np.concatenate(sizes), "n_known": np.concatenate(hits), "train_tokens": tokens,
+            "base_score": np.concatenate(bases), "score": np.concatenate(scores),
         })
-    return bags.drop("words", "kinds", "train").groupBy("bag").cogroup(looked_up.groupBy("holder")).applyInPandas(
+    return bags.drop("keys", "train").groupBy("bag").cogroup(looked_up.groupBy("holder")).applyInPandas(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

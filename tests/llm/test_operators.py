@@ -176,6 +176,30 @@ def test_code_lengths(docs):
     assert all(r["score"] < 0 and r["train_tokens"] == n for r in rows)
 
 
+def test_code_lengths_follow_the_running_text(spark):
+    learn, other = ["the cat sat", "The  cat ran", "a cat", "the é hat"], ["the cat", "cat the", "a zebra", "", "é\nhat sat"]
+    grams = Counter()
+    plain = [b"\n\n\n\n" + " ".join(split(t.lower())).encode() + b"\n" for t in learn + other]
+    for text in plain[:len(learn)]:
+        grams.update((text[i - k:i], text[i]) for i in range(4, len(text)) for k in range(5))
+
+    def chance(context: bytes, byte: int) -> float:
+        found, out = 1.0, set()
+        for k in range(4, -1, -1):
+            after = {b: n for (c, b), n in grams.items() if c == context[4 - k:] and b not in out}
+            if byte in after:
+                return found * after[byte] / (sum(after.values()) + len(after))
+            if after:
+                found *= len(after) / (sum(after.values()) + len(after))
+            out |= set(after)
+        return found / (256 - len(out))
+    want = [sum(math.log10(chance(t[i - 4:i], t[i])) for i in range(4, len(t))) for t in plain]
+    frame = spark.createDataFrame(list(enumerate(learn + other)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in code_lengths(frame, F.col("doc_id") < len(learn)).collect()}
+    assert [got[i] for i in range(len(want))] == pytest.approx(want)
+    assert got[len(learn)] > got[len(learn) + 1]
+
+
 def test_quality_and_toxicity_on_held_out_documents(spark):
     good = [" ".join(words(80)) for _ in range(120)]
     poor = [" ".join(w.upper() + "!!" for w in words(80)) for _ in range(120)]
