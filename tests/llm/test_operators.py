@@ -200,6 +200,15 @@ def test_code_lengths_follow_the_running_text(spark):
     assert got[len(learn)] > got[len(learn) + 1]
 
 
+def test_rare_contexts_count_in_large_tables(spark):
+    other = list(range(33, 65)) + list(range(91, 113))
+    noise = np.random.default_rng(5).choice(np.array(other, dtype=np.uint8), (40, 50_000))
+    texts = ["qrstuvwxyz", "qrstuvwxyz", *("!" + row.tobytes().decode() for row in noise)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in code_lengths(frame, F.col("doc_id") > 0).collect()}
+    assert got[0] == pytest.approx(math.log10(1 / 43 * 0.5 ** 10))
+
+
 def test_quality_and_toxicity_on_held_out_documents(spark):
     good = [" ".join(words(80)) for _ in range(120)]
     poor = [" ".join(w.upper() + "!!" for w in words(80)) for _ in range(120)]
