@@ -25,9 +25,14 @@ def _key() -> Column:
     return F.coalesce("doc_id", F.xxhash64(body()))
 
 
-def _keyed(docs: DataFrame, *extra: Column) -> DataFrame:
+def _text_key() -> Column:
+    """A key for each doc_id and text, since different texts may share a doc_id."""
+    return F.xxhash64("doc_id", body())
+
+
+def _keyed(docs: DataFrame, key: Column, *extra: Column) -> DataFrame:
     """Whole rows in one column, beside their key, so that no column names clash."""
-    return docs.select(_key().alias("key"), F.struct("*").alias("row"), *extra)
+    return docs.select(key.alias("key"), F.struct("*").alias("row"), *extra)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,21 +44,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each text, white space aside."""
     kept = exact_duplicates(docs.select(_key().alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("key"), "text_sha256")
-    rows = _keyed(docs, F.sha2(normalised(), 256).alias("text_sha256")).join(kept, ["key", "text_sha256"], "left_semi")
+    rows = _keyed(docs, _key(), F.sha2(normalised(), 256).alias("text_sha256")).join(kept, ["key", "text_sha256"], "left_semi")
     return rows.dropDuplicates(["key", "text_sha256"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group linked by similar shingles."""
-    kept = near_duplicates(docs.select(_key().alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    return _keyed(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = near_duplicates(docs.select(_text_key().alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return _keyed(docs, _text_key()).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    taken = mix_sources(docs.select(_key().alias("doc_id"), "text", "source")).where("taken > 0").select(
+    taken = mix_sources(docs.select(_text_key().alias("doc_id"), "text", "source")).where("taken > 0").select(
         F.col("doc_id").alias("key"), F.expr("explode(sequence(1, cast(taken div size as int)))").alias("pass"))
-    return _keyed(docs).join(taken, "key").select("row.*")
+    return _keyed(docs, _text_key()).join(taken, "key").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

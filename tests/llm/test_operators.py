@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies, mix
 from strata.llm.byte_pair import PATTERN, PrefixEncoding, encode_documents, load_vocabulary, round_trip
 from strata.llm.exact_dedup import exact_duplicates, grow_directory
 from strata.llm.language_model import code_lengths
@@ -149,6 +150,15 @@ def test_near_duplicates(docs):
     assert got == {i: (len(sets[i]), group[i]) for i in ids}
 
 
+def test_different_texts_may_share_an_id(spark):
+    texts = [" ".join(VOCABULARY[i:i + 40]) for i in (0, 50, 100)]
+    frame = spark.createDataFrame([(1, texts[0], "a"), (1, texts[1], "a"), (2, texts[2], "a")], "doc_id long, text string, source string")
+    kept = drop_near_copies(spark, frame, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+    taken = {r["key"]: r["taken"] // r["size"] for r in mix_sources(frame.withColumn("doc_id", F.xxhash64("doc_id", "text"))).withColumnRenamed("doc_id", "key").collect()}
+    assert mix(spark, frame, "").count() == sum(taken.values())
+
+
 def test_repeated_passages(docs):
     texts = {i: (t or "").encode() for i, t, _ in ROWS if i}
     first: dict[bytes, int] = {}
