@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import body
+from strata.llm.common import body, ship_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 300_000
@@ -131,12 +130,6 @@ def decode(ids: bytes, path: str) -> bytes:
     return b"".join(map(load_vocabulary(path)[0].tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-def _shared_file(docs: DataFrame, path: str) -> str:
-    """Ship the rank file to every executor once; returns its name there."""
-    docs.sparkSession.sparkContext.addFile(path)
-    return os.path.basename(path)
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     """Ids and texts of a few rows at a time, so that few texts are in memory twice."""
     for batch in batches:
@@ -154,7 +147,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     Null text counts as empty and gives no ids.  Other columns are ignored.
     """
-    name = _shared_file(docs, ranks_path)
+    name = ship_file(docs, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = SparkFiles.get(name)
@@ -171,7 +164,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ids_sha256`` is of the ids as little-endian unsigned 32-bit integers,
     ``decoded_sha256`` of the decoded bytes.  Null text counts as empty.
     """
-    name = _shared_file(docs, ranks_path)
+    name = ship_file(docs, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = SparkFiles.get(name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,9 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
 def hash_remainder(divisor: int, column: str = "doc_id") -> Column:
     """crc32 of an id written as text, modulo ``divisor`` (null: -1)."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % divisor, F.lit(-1))
+
+
+def ship_file(frame: DataFrame, path: str) -> str:
+    """Send a file to every executor once; returns its name there."""
+    frame.sparkSession.sparkContext.addFile(path)
+    return os.path.basename(path)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from strata.llm.byte_pair import round_trip
 from strata.llm.common import documents, hash_remainder
 from strata.llm.exact_dedup import exact_duplicates
+from strata.llm.fill_middle import fill_in_middle, original_text
+from strata.llm.importance import resample
 from strata.llm.language_model import code_lengths
 from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_duplicates
+from strata.llm.packing import pack_documents
 from strata.llm.quality import fit_quality, score_quality
 from strata.llm.repeats import remove_repeats
 from strata.llm.sharding import minimax_shards
@@ -81,3 +84,21 @@ def document_code_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages from earlier documents."""
     return remove_repeats(documents(spark, source_dir))
+
+
+def document_middles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in a middle, and of the text rebuilt from that."""
+    made = fill_in_middle(documents(spark, source_dir))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(), 256).alias("restored_sha256"))
+
+
+def document_draw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resample(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def document_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of every document lies in packed sequences of 2048 tokens."""
+    pieces = pack_documents(documents(spark, source_dir), ranks_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
