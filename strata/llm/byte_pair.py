@@ -36,23 +36,49 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks))
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.halves: dict[int, tuple[int, int]] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
 
-    def merged(self, piece: bytes) -> list[bytes]:
-        """The encoding by repeated merges, lowest rank first."""
+    def merged(self, piece: bytes, below: int | None = None) -> list[bytes]:
+        """The encoding by repeated merges, lowest rank first, using only ranks less than ``below``."""
+        below = len(self.tokens) if below is None else below
         parts = [piece[i:i + 1] for i in range(len(piece))]
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.tokens)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.tokens):
+            rank, i = min((self.ranks.get(a + b, below), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
                 break
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def adjoin(self, left: bytes, right: bytes) -> bool:
+    def split(self, token: int) -> tuple[int, int]:
+        """The two tokens whose merge makes this one."""
+        if token not in self.halves:
+            left, right = self.merged(self.tokens[token], below=token)
+            self.halves[token] = self.ranks[left], self.ranks[right]
+        return self.halves[token]
+
+    def _keeps(self, left: int, right: int) -> bool:
+        """Undo the merges beside the border, latest first.
+
+        The border breaks if two parts that meet there would have merged before
+        the merge undone last.  Of equal merges the left one comes first.
+        """
+        ranks, tokens, before = self.ranks, self.tokens, len(self.tokens)
+        while ranks.get(tokens[left] + tokens[right], before) >= before:
+            whole_left, whole_right = len(tokens[left]) == 1, len(tokens[right]) == 1
+            if whole_left and whole_right:
+                return True
+            if whole_right or not whole_left and left > right:
+                before, left = left, self.split(left)[1]
+            else:
+                before, right = right + 1, self.split(right)[0]
+        return False
+
+    def adjoin(self, left: int, right: int) -> bool:
         """Whether BPE keeps the border between these two tokens."""
         known = self.pairs.get((left, right))
         if known is None:
-            known = self.merged(left + right) == [left, right]
+            known = self._keeps(left, right)
             if len(self.pairs) < CACHED_PIECES:
                 self.pairs[left, right] = known
         return known
@@ -62,19 +88,28 @@ class PrefixEncoding:
     """The last token of every prefix of a piece of text."""
 
     def __init__(self, vocabulary: Vocabulary, piece: bytes = b""):
-        self.vocabulary, self.piece, self.last = vocabulary, b"", [b""]
+        self.vocabulary, self.piece, self.last = vocabulary, b"", [-1]
         self.append(piece)
 
     def append(self, more: bytes) -> None:
-        """Extend the piece; what is stored for its prefixes stays."""
+        """Extend the piece; what is stored for its prefixes stays.
+
+        Only one token can come last, so short ones, the likelier, are tried first.
+        """
         self.piece += more
-        piece, last, ranks, adjoin = self.piece, self.last, self.vocabulary.ranks, self.vocabulary.adjoin
+        piece, last, vocabulary = self.piece, self.last, self.vocabulary
+        rank, known, adjoin = vocabulary.ranks.get, vocabulary.pairs.get, vocabulary.adjoin
         for end in range(len(last), len(piece) + 1):
-            for start in range(max(0, end - self.vocabulary.longest), end):
-                token = piece[start:end]
-                if token in ranks and (not start or adjoin(last[start], token)):
-                    last.append(token)
-                    break
+            for start in range(end - 1, max(0, end - vocabulary.longest) - 1, -1):
+                token = rank(piece[start:end])
+                if token is None:
+                    continue
+                if start:
+                    keeps = known((last[start], token))
+                    if not (adjoin(last[start], token) if keeps is None else keeps):
+                        continue
+                last.append(token)
+                break
             else:
                 raise ValueError("the vocabulary lacks a single byte of the text")
 
@@ -88,9 +123,8 @@ class PrefixEncoding:
     def tokens(self) -> list[int]:
         out, at = [], len(self.piece)
         while at:
-            token = self.last[at]
-            out.append(self.vocabulary.ranks[token])
-            at -= len(token)
+            out.append(self.last[at])
+            at -= len(self.vocabulary.tokens[self.last[at]])
         return out[::-1]
 
 

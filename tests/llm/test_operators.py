@@ -117,6 +117,9 @@ def test_tokens_match_the_public_encoder(docs):
     assert got == {i: encoder.encode_ordinary(text or "") for i, text, _ in ROWS}
     digests = {r["doc_id"]: r["decoded_sha256"] for r in round_trip(docs, ranks).collect()}
     assert digests == {i: hashlib.sha256((text or "").encode()).hexdigest() for i, text, _ in ROWS}
+    for left, right in DRAW.integers(0, 50_256, (3000, 2)).tolist() + [(i, i) for i in range(0, 50_256, 40)]:
+        parts = [vocabulary.tokens[left], vocabulary.tokens[right]]
+        assert vocabulary.adjoin(left, right) == (vocabulary.merged(b"".join(parts)) == parts)
     piece = PrefixEncoding(vocabulary, b"thenreonanation")
     piece.append(b"ally")
     piece.replace(2, 5, "äx".encode())
