@@ -73,3 +73,8 @@ def pearson(x: str | Column, y: str | Column) -> Column:
 def pair_count(x: str | Column, y: str | Column) -> Column:
     """Rows where both columns are non-null."""
     return F.count_if(col(x).isNotNull() & col(y).isNotNull())
+
+
+def present(c: str | Column) -> Column:
+    """Whether a text is there: neither null nor empty after trimming spaces."""
+    return holds(F.trim(col(c)) != "")

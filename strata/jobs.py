@@ -1,13 +1,15 @@
 """Command-line runner for the domain jobs.
 
-    python -m strata.jobs orders  --source DIR [--warehouse DIR]
+    python -m strata.jobs orders  --source DIR [--database NAME]
     python -m strata.jobs sensors --source DIR
     python -m strata.jobs pos     --source DIR
     python -m strata.jobs music   --landing DIR --work DIR
 
-(or ``spark-submit strata/jobs.py <job> ...`` on a cluster).  ``--source`` holds the raw tables as ``<name>.parquet``; the music job reads
-song files from ``--landing``.  Tables go to ``--warehouse`` (default: under
-``spark.checkpoint.dir``), each run adding a new version of every table.
+(or ``spark-submit strata/jobs.py <job> ...`` on a cluster).  ``--source``
+holds the raw tables as ``<name>.parquet``; the music job reads song files
+from ``--landing`` and keeps its bronze table under ``--work``.  Tables are
+stored in Spark's catalog, in the database ``--database`` names, and
+replaced on every run.
 This is the one place that builds a SparkSession; on a cluster the
 submitting environment supplies master and resources.
 """
@@ -15,13 +17,11 @@ submitting environment supplies master and resources.
 from __future__ import annotations
 
 import argparse
-import json
 
 from pyspark.sql import SparkSession
 
 from strata.plans import music_refresh, orders, pos, sensors
-from strata.plans.common import default_warehouse
-from strata.session import run_id
+from strata.sources.tables import DATABASE
 
 
 def _session() -> SparkSession:
@@ -38,25 +38,22 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="strata.jobs")
     parser.add_argument("job", choices=["orders", "sensors", "pos", "music"])
     parser.add_argument("--source")
-    parser.add_argument("--warehouse")
+    parser.add_argument("--database", default=DATABASE)
     parser.add_argument("--landing")
     parser.add_argument("--work")
     args = parser.parse_args(argv)
     spark = _session()
-    version = run_id()
     if args.job == "music":
-        report = music_refresh.songs_medallion_refresh(spark, args.landing, args.work)
-        report.show(truncate=False)
+        music_refresh.songs_medallion_refresh(spark, args.landing, args.work, args.database).show(truncate=False)
         return
-    warehouse = args.warehouse or default_warehouse(spark)
     if args.job == "orders":
-        paths = orders.refresh_order_tables(spark, args.source, warehouse, version)
+        stored = orders.refresh_order_tables(spark, args.source, args.database)
     elif args.job == "sensors":
-        paths = sensors.refresh_rig_tables(spark, args.source, warehouse, version)
-        paths.update(sensors.store_sensor_charts(spark, args.source, warehouse, version))
+        stored = sensors.refresh_rig_tables(spark, args.source, args.database)
+        stored |= sensors.store_sensor_charts(spark, args.source, args.database)
     else:
-        paths = pos.refresh_pos_tables(spark, args.source, warehouse, version=version)
-    print(json.dumps(paths, indent=2))
+        stored = pos.refresh_pos_tables(spark, args.source, args.database)
+    print("\n".join(f"{args.database}.{name}" for name in stored))
 
 
 if __name__ == "__main__":

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.timeparse import parse_date, parse_utc_timestamp
+from strata.operators.timeline import periods
 
 MONEY = "decimal(12,2)"
 
@@ -134,3 +135,8 @@ def fleet_inspection_backlog(fleet: DataFrame, max_days: int = 90) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rigs"), F.count_if(overdue).alias("overdue_rigs"),
                  F.max(age).alias("max_days_since_inspection"))
             .withColumn("overdue_share", F.col("overdue_rigs") / F.col("rigs")))
+
+
+def rig_status_history(fleet: DataFrame) -> DataFrame:
+    """Periods in which each rig of the typed fleet table kept one status."""
+    return periods(fleet, "rig_name", "status", "timestamp", "rig_id")

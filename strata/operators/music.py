@@ -16,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import bucket, pearson, pair_count, ratio
+from strata.functions.columns import bucket, pearson, pair_count, present, ratio
 from strata.functions.frames import union_all
+from strata.operators.neighbours import nearest
 from strata.operators.quality import Rule
 from strata.operators.stats import (grouped_value_stats, grouped_with_quantiles, weighted_mean,
                                     weighted_stddev)
+from strata.session import measured
 
 # Quality rules of the metadata silver table: name, passing predicate.
 METADATA_RULES: list[Rule] = [
@@ -521,3 +523,49 @@ def repeated_titles(bronze: DataFrame) -> DataFrame:
                        .otherwise(F.lit(0).cast("bigint"))))
     return out.select("artist_name", "song_title", "song_ids", "metadata_rows", "audio_rows", "joined_rows",
                       "extra_joined_rows")
+
+
+def artist_directory(songs: DataFrame) -> DataFrame:
+    """One row per artist_id with the usual name, location and coordinates.
+
+    The usual value is the one on most rows, ties going to the smallest.  Each
+    row's attributes are counted together, per artist and value, so all choices come
+    from one shuffle and no artist's songs meet in one task.
+    """
+    values = {"row": F.lit(True), "name": present("artist_name"), "location": present("artist_location"),
+              "position": F.col("artist_lat").isNotNull() & F.col("artist_long").isNotNull(), "song": F.col("song_id").isNotNull()}
+    text = {"name": F.col("artist_name"), "location": F.col("artist_location"), "song": F.col("song_id")}
+    lat, long = F.col("artist_lat"), F.col("artist_long")
+    entries = F.array_compact(F.array(*(F.when(F.coalesce(known, F.lit(False)), F.struct(
+        F.lit(kind).alias("kind"), text.get(kind, F.lit(None).cast("string")).alias("text"),
+        (lat if kind == "position" else F.lit(None).cast("double")).alias("lat"),
+        (long if kind == "position" else F.lit(None).cast("double")).alias("long"))) for kind, known in values.items())))
+    counted = (songs.where(F.col("artist_id").isNotNull()).select("artist_id", F.explode(entries).alias("e"))
+               .groupBy("artist_id", "e.kind", "e.text", "e.lat", "e.long").agg(F.count("*").alias("n")))
+    usual = lambda kind, *value: F.min(F.when(F.col("kind") == kind, F.struct((-F.col("n")).alias("n"), *value)))
+    return counted.groupBy("artist_id").agg(
+        usual("name", "text").alias("name"), usual("location", "text").alias("place"), usual("position", "lat", "long").alias("at"),
+        F.count_if(F.col("kind") == "name").alias("name_spellings"), F.count_if(F.col("kind") == "song").alias("songs"),
+    ).select("artist_id", F.col("name.text").alias("artist_name"), F.col("place.text").alias("artist_location"),
+             F.col("at.lat").alias("artist_lat"), F.col("at.long").alias("artist_long"), "name_spellings", "songs")
+
+
+def artist_styles(songs: DataFrame, min_songs: int = 5) -> DataFrame:
+    """Mean tempo, loudness and duration of each artist, in deviations over all artists.
+
+    Takes songs with audio features and a present artist name, and artists
+    with at least ``min_songs`` of them.  A measure without spread is 0 for all.
+    """
+    measures = ["tempo", "loudness", "duration"]
+    heard = songs.where((F.col("tempo") > 0) & (F.col("time_signature") > 0) & F.col("loudness").isNotNull()
+                        & F.col("duration").isNotNull() & present("artist_name"))
+    means = measured(heard.groupBy("artist_name").agg(F.count("*").alias("n"), *(F.avg(m).alias(m) for m in measures))
+                     .where(F.col("n") >= min_songs).drop("n"), "artist-means")
+    spread = means.agg(*(F.stddev_samp(m).alias(m) for m in measures)).first()
+    return means.select("artist_name", *((F.col(m) / spread[m] if spread[m] else F.lit(0.0)).alias(m) for m in measures))
+
+
+def similar_artists(songs: DataFrame, k: int = 5, min_songs: int = 5) -> DataFrame:
+    """The ``k`` artists whose style is nearest to each artist's."""
+    return nearest(artist_styles(songs, min_songs), "artist_name", ["tempo", "loudness", "duration"], k).select(
+        "artist_name", F.col("rank").alias("similarity_rank"), F.col("other").alias("similar_artist"), "distance")

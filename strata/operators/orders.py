@@ -254,3 +254,23 @@ def orders_checks_report(orders: DataFrame,
             F.lit(f"{st}_domain").alias("check"), (F.col("bad") == 0).alias("passed"),
             F.format_string("%d rows, %d with another status", F.col("rows"), F.col("bad")).alias("detail")))
     return out
+
+
+def inventory_levels(orders: DataFrame, opening_stock: int = 0) -> DataFrame:
+    """Per item and calendar day: units shipped and reserved, and the stock left.
+
+    Fulfilled orders ship their units, approved orders reserve them.  Every
+    item has a row for each day from the first to the last order date of all,
+    so levels carry over days without orders.  Copies of an order count once.
+    Levels may be negative: that is what has to be restocked.
+    """
+    once = orders.select("order_id", "order_item", "status", "items_ordered", "date_ordered").distinct()
+    units = lambda status: F.coalesce(F.sum(F.when(F.col("status") == status, F.col("items_ordered"))), F.lit(0)).cast("bigint")
+    daily = once.groupBy("order_item", F.col("date_ordered").alias("stock_date")).agg(
+        units("fulfilled").alias("units_shipped"), units("approved").alias("units_reserved"))
+    first, last = daily.agg(F.min("stock_date")).scalar(), daily.agg(F.max("stock_date")).scalar()
+    calendar = daily.select("order_item").distinct().select("order_item", F.explode(F.sequence(first, last)).alias("stock_date"))
+    so_far = Window.partitionBy("order_item").orderBy("stock_date")
+    return (calendar.join(daily, ["order_item", "stock_date"], "left").na.fill(0, ["units_shipped", "units_reserved"])
+            .withColumn("stock_level", F.lit(opening_stock).cast("bigint") - F.sum("units_shipped").over(so_far))
+            .withColumn("available_stock", F.col("stock_level") - F.sum("units_reserved").over(so_far)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import clamp
 from strata.functions.frames import union_all
 from strata.operators.sampling import top_k_by_key, uniform_key
+from strata.operators.timeline import time_slice, with_neighbour
 from strata.session import measured
 
 # Metric name -> value column name of its per-metric table.
@@ -408,3 +409,34 @@ def spike_rate_by_phase(readings: DataFrame) -> DataFrame:
     return (events.groupBy("rig_name", "phase")
             .agg(F.count(F.lit(1)).alias("readings"), F.count_if("is_spike").alias("spikes"))
             .withColumn("spike_share", F.col("spikes") / F.col("readings")))
+
+
+def sensor_outages(readings: DataFrame, max_gap_minutes: float = 30) -> DataFrame:
+    """Stretches of more than ``max_gap_minutes`` between a sensor's readings.
+
+    Repeated readings share their time, so they make no gap.  Times are
+    compared within days and across their borders, never a whole sensor at once.
+    """
+    known = readings.where(F.col("sensor_type").isin(list(METRICS)) & F.col("sensor_value").isNotNull())
+    timed = known.select("rig_name", "sensor_type", "timestamp", time_slice("timestamp"))
+    steps = with_neighbour(timed, ["rig_name", "sensor_type"], ["timestamp"], ["timestamp"], "last")
+    silent = (F.unix_micros("timestamp") - F.unix_micros("last.timestamp")) / F.lit(60_000_000.0)
+    return steps.select("rig_name", "sensor_type", F.col("last.timestamp").alias("last_reading"), F.col("timestamp").alias("next_reading"),
+                        silent.alias("silent_minutes")).where(F.col("silent_minutes") > max_gap_minutes)
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Each rig's latest temperature, pressure and water level, and how many are out of range.
+
+    The latest reading has the greatest timestamp, then event_id, so neither the
+    order of arrival nor copies matter.  Works on tables and streams alike;
+    a stream's state is one row per rig.
+    """
+    known = readings.where(F.col("sensor_type").isin(list(METRICS)) & F.col("sensor_value").isNotNull())
+    latest = known.groupBy("rig_name").agg(*(
+        F.max(F.when(F.col("sensor_type") == metric, F.struct("timestamp", "event_id", "sensor_value"))).alias(metric) for metric in METRICS))
+    outside = sum((F.coalesce(~F.col(f"{metric}.sensor_value").between(*SENSOR_BOUNDS[metric]), F.lit(False)).cast("int")
+                   for metric in METRICS), F.lit(0))
+    columns = [column for metric, value in METRIC_COLUMNS.items()
+               for column in (F.col(f"{metric}.sensor_value").alias(value), F.col(f"{metric}.timestamp").alias(f"{metric}_at"))]
+    return latest.select("rig_name", *columns, outside.alias("out_of_range"))

@@ -29,9 +29,8 @@ ORDER_EVENT_ITEMS = ORDER_ITEMS + [
     "Enamel Mug", "Fern Terrarium", "Granite Mortar", "Hazel Broom", "Ivory Teapot",
 ]
 ORDER_STATUSES = ["approved", "fulfilled", "pending"]
-# Invented rig fleet vocabularies: 9 rig types, 12 locations, 12 operators.
-RIG_TYPES = ["Shelf Tower", "Twin Hull", "Drill Vessel", "Steel Island", "Marsh Raft",
-             "Desert Mast", "Anchored Deck", "Storage Ship", "Tether Frame"]
+# Invented rig fleet vocabularies: 9 model names for the rig type, 12 locations, 12 operators.
+RIG_TYPES = ["Aurora", "Basalt", "Cygnet", "Dynamo", "Everest", "Falcon", "Gallant", "Horizon", "Ivory"]
 RIG_LOCATIONS = ["Alder Basin", "Brine Shelf", "Cobalt Reach", "Drift Bank", "Ember Trough",
                  "Fallow Deep", "Gannet Ridge", "Heron Bight", "Islet Field", "Jetty Sound",
                  "Kelp Plateau", "Lantern Bay"]

@@ -2,6 +2,5 @@
 
 ``source_dir`` holds the raw tables as ``<name>.parquet``.  Each function
 reads only the columns it needs and returns a lazy DataFrame; jobs that also
-store tables (the ``*_refresh`` plans) write under ``warehouse`` (default:
-a ``strata`` folder under the session's ``spark.sql.warehouse.dir``).
+store tables take the name of the ``database`` that holds them.
 """

@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from strata.operators import feeds as ops
 from strata.operators import synth
-from strata.plans.common import default_warehouse
-from strata.session import run_id
+from strata.session import fresh_dir, measured
 from strata.sources.json_batches import FLEET_SCHEMA, ORDER_EVENT_SCHEMA, read_json_batches, write_json_batches
-from strata.sources.tables import materialize_frame, read_table, table_scan
+from strata.sources.tables import DATABASE, read_table, store_table
 
 # The order table as written to JSON: money as a decimal number, the date as
 # yyyy-MM-dd text.
@@ -24,33 +23,25 @@ SEED = 42
 AS_OF = dt.datetime(2026, 12, 31, 23, 59, 59)
 
 
-def ingest_order_feed(spark: SparkSession, landing_path: str, warehouse: str,
-                      version: str | None = None) -> DataFrame:
+def ingest_order_feed(spark: SparkSession, landing_path: str, database: str = DATABASE) -> DataFrame:
     """Typed order table from landed batches; unparsable rows are stored in
     ``order_feed_quarantine`` with their raw text.  Returns the typed table."""
-    version = version or run_id()
-    raw = read_json_batches(spark, landing_path, ORDER_EVENT_SCHEMA)
-    typed, bad = ops.order_feed_typed(raw)
-    materialize_frame(bad, warehouse, "order_feed_quarantine", version)
-    materialize_frame(typed, warehouse, "order_events", version)
-    return table_scan(spark, warehouse, "order_events")
+    typed, bad = ops.order_feed_typed(read_json_batches(spark, landing_path, ORDER_EVENT_SCHEMA))
+    store_table(bad, "order_feed_quarantine", database)
+    return store_table(typed, "order_events", database)
 
 
-def ingest_fleet_feed(spark: SparkSession, landing_path: str, warehouse: str,
-                      version: str | None = None) -> DataFrame:
+def ingest_fleet_feed(spark: SparkSession, landing_path: str, database: str = DATABASE) -> DataFrame:
     """Flat typed fleet table from landed batches; rows with an unparsable
     timestamp are stored in ``fleet_feed_quarantine``."""
-    version = version or run_id()
-    raw = read_json_batches(spark, landing_path, FLEET_SCHEMA)
-    typed, bad = ops.fleet_feed_typed(raw)
-    materialize_frame(bad, warehouse, "fleet_feed_quarantine", version)
-    materialize_frame(typed, warehouse, "rig_fleet", version)
-    return table_scan(spark, warehouse, "rig_fleet")
+    typed, bad = ops.fleet_feed_typed(read_json_batches(spark, landing_path, FLEET_SCHEMA))
+    store_table(bad, "fleet_feed_quarantine", database)
+    return store_table(typed, "rig_fleet", database)
 
 
 def write_json_batches_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the orders as JSON batch 1 into a new folder and read it back."""
-    folder = f"{default_warehouse(spark)}/json_batches/{run_id()}"
+    folder = fresh_dir(spark, "json_batches")
     orders = read_table(spark, source_dir, "food_orders")
     write_json_batches(orders, folder, batch_id=1, batch_size=100)
     return read_json_batches(spark, folder, StructType.fromDDL(ORDER_BATCH_DDL))
@@ -176,3 +167,19 @@ SELECT operator, count(*) AS rigs, count(*) FILTER (WHERE coalesce(age > 90, tru
        max(age) AS max_days_since_inspection,
        count(*) FILTER (WHERE coalesce(age > 90, true)) / count(*) AS overdue_share
 FROM a GROUP BY operator"""
+
+
+def rig_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which each rig kept one status, from the landed fleet feed table."""
+    typed, _ = ops.fleet_feed_typed(read_table(spark, source_dir, "fleet_feed"))
+    return ops.rig_status_history(measured(typed, "typed-fleet"))
+
+
+RIG_STATUS_HISTORY_SQL = f"""
+WITH f AS ({TYPED_FLEET_FEED_SQL}),
+     c AS (SELECT *, row_number() OVER w = 1 OR lag(status) OVER w IS DISTINCT FROM status AS starts
+           FROM f WINDOW w AS (PARTITION BY rig_name ORDER BY timestamp, rig_id)),
+     p AS (SELECT *, sum(starts::INT) OVER (PARTITION BY rig_name ORDER BY timestamp, rig_id) AS period FROM c),
+     g AS (SELECT rig_name, period, any_value(status) AS status, min(timestamp) AS valid_from, count(*) AS records FROM p GROUP BY 1, 2)
+SELECT rig_name, CAST(period AS INTEGER), status, valid_from, lead(valid_from) OVER w AS valid_to, records, lead(period) OVER w IS NULL AS is_current
+FROM g WINDOW w AS (PARTITION BY rig_name ORDER BY period)"""

@@ -7,11 +7,13 @@ Silver is recomputed from bronze inside each plan; the medallion job in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.frames import union_all
 from strata.operators import music as ops
-from strata.operators.quality import expectation_report, quarantine
+from strata.operators.quality import expectation_report, split_quarantine
 from strata.sources.songs_tsv import songs_bronze_from_rows
-from strata.sources.tables import read_table
+from strata.sources.tables import DATABASE, read_table, store_table
 
 TABLE = "song_rows"
 
@@ -67,9 +69,13 @@ def location_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
                               ops.LOCATION_RULES)
 
 
-def songs_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Metadata silver with each row's failed rule names and a validity flag."""
-    return quarantine(_metadata(spark, source_dir), ops.METADATA_RULES)
+def songs_quarantine(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
+    """Store metadata silver's valid rows and, apart, the rows that fail a rule
+    with the rules' names; returns both tables' rows with a validity flag."""
+    valid, rejected = split_quarantine(_metadata(spark, source_dir), ops.METADATA_RULES)
+    valid = store_table(valid, "songs_valid", database).withColumn("failed_rules", F.array().cast("array<string>"))
+    rejected = store_table(rejected, "songs_quarantined", database)
+    return union_all([valid.withColumn("is_valid", F.lit(True)), rejected.withColumn("is_valid", F.lit(False))])
 
 
 def songs_with_audio(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,3 +437,41 @@ SELECT ids.artist_name, ids.song_title, song_ids, coalesce(metadata_rows, 0) AS
        CASE WHEN coalesce(audio_rows, 0) > 0 THEN coalesce(metadata_rows, 0) * audio_rows - coalesce(metadata_rows, 0)
             ELSE 0 END AS extra_joined_rows
 FROM ids LEFT JOIN m USING (artist_name, song_title) LEFT JOIN a USING (artist_name, song_title)"""
+
+
+def artist_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per artist_id with the usual name, location, coordinates and number of songs."""
+    return ops.artist_directory(_bronze(spark, source_dir))
+
+
+def similar_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five artists nearest to each artist in tempo, loudness and song length."""
+    return ops.similar_artists(_bronze(spark, source_dir))
+
+
+ARTIST_DIRECTORY_SQL = """
+WITH s AS (SELECT * FROM song_rows WHERE artist_id IS NOT NULL),
+     n AS (SELECT artist_id, artist_name, row_number() OVER (PARTITION BY artist_id ORDER BY n DESC, artist_name) AS r
+           FROM (SELECT artist_id, artist_name, count(*) AS n FROM s WHERE trim(artist_name) <> '' GROUP BY ALL)),
+     l AS (SELECT artist_id, artist_location,
+                  row_number() OVER (PARTITION BY artist_id ORDER BY n DESC, artist_location) AS r
+           FROM (SELECT artist_id, artist_location, count(*) AS n FROM s WHERE trim(artist_location) <> '' GROUP BY ALL)),
+     p AS (SELECT artist_id, artist_lat, artist_long,
+                  row_number() OVER (PARTITION BY artist_id ORDER BY n DESC, artist_lat, artist_long) AS r
+           FROM (SELECT artist_id, artist_lat, artist_long, count(*) AS n FROM s WHERE artist_lat IS NOT NULL AND artist_long IS NOT NULL GROUP BY ALL))
+SELECT a.artist_id, n.artist_name, l.artist_location, p.artist_lat, p.artist_long,
+       (SELECT count(*) FROM n x WHERE x.artist_id = a.artist_id) AS name_spellings, a.songs
+FROM (SELECT artist_id, count(DISTINCT song_id) AS songs FROM s GROUP BY 1) a
+LEFT JOIN n ON n.artist_id = a.artist_id AND n.r = 1
+LEFT JOIN l ON l.artist_id = a.artist_id AND l.r = 1
+LEFT JOIN p ON p.artist_id = a.artist_id AND p.r = 1"""
+SIMILAR_ARTISTS_SQL = """
+WITH m AS (SELECT artist_name, avg(tempo) AS t, avg(loudness) AS l, avg(duration) AS d FROM song_rows
+           WHERE tempo > 0 AND time_signature > 0 AND loudness IS NOT NULL AND duration IS NOT NULL AND trim(artist_name) <> ''
+           GROUP BY 1 HAVING count(*) >= 5),
+     s AS (SELECT artist_name, coalesce(t / nullif(stddev_samp(t) OVER (), 0), 0) AS t,
+                  coalesce(l / nullif(stddev_samp(l) OVER (), 0), 0) AS l, coalesce(d / nullif(stddev_samp(d) OVER (), 0), 0) AS d FROM m),
+     p AS (SELECT a.artist_name, b.artist_name AS other, sqrt((a.t - b.t) ** 2 + (a.l - b.l) ** 2 + (a.d - b.d) ** 2) AS distance
+           FROM s a JOIN s b ON a.artist_name <> b.artist_name)
+SELECT artist_name, CAST(row_number() OVER (PARTITION BY artist_name ORDER BY distance, other) AS INTEGER) AS similarity_rank, other, distance
+FROM p QUALIFY similarity_rank <= 5"""

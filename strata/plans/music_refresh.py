@@ -1,9 +1,8 @@
 """Music medallion jobs: song files -> bronze -> silver -> gold.
 
 Bronze grows incrementally from a file stream.  Silver and gold are rebuilt
-from all of bronze on every run (a new version of each table), with the 15
-quality rules counted while silver is written and after the location
-summary is stored.  Silver (and the join of the two silver tables) is
+from all of bronze on every run, with the 15 quality rules counted while
+their tables are written.  Silver (and the join of the two silver tables) is
 written once and read back by the gold tables, instead of being recomputed
 per table; the stored intermediates also cut each gold plan's lineage.
 """
@@ -11,13 +10,11 @@ per table; the stored intermediates also cut each gold plan's lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from strata.functions.frames import union_all
 from strata.operators import music as ops
-from strata.operators.quality import expectation_report, observation_report, observe_rules
-from strata.session import run_id
-from strata.sources import tables as store
-from strata.sources.tables import materialize_frame, table_scan
+from strata.operators.quality import observation_report, observe_rules
+from strata.sources.tables import DATABASE, store_table, stored_table, table_row_counts
 from strata.streaming.songs import read_bronze, songs_bronze_stream
 
 METADATA_SILVER = "songs_metadata_silver"
@@ -30,26 +27,22 @@ GOLD_TABLES = ["top_artists_by_year_gold", "top_artists_overall_gold", "yearly_s
                "comprehensive_artist_profile_gold"]
 
 
-def build_music_tables(spark: SparkSession, bronze: DataFrame, warehouse: str,
-                       version: str | None = None, exact: bool = True) -> DataFrame:
+def build_music_tables(spark: SparkSession, bronze: DataFrame, database: str = DATABASE, exact: bool = True) -> DataFrame:
     """Store silver and gold from ``bronze``; returns the quality report
-    (``table_name, rule, passed, failed``), 15 rows."""
-    version = version or run_id()
+    (``table_name, rule, passed, failed``), 15 rows, counted while the tables are written."""
     prepared = ops.songs_prepared(bronze)
     metadata, meta_obs = observe_rules(ops.songs_metadata(prepared), ops.METADATA_RULES, "metadata_rules")
     audio, audio_obs = observe_rules(ops.songs_audio_features(prepared), ops.AUDIO_RULES, "audio_rules")
-    materialize_frame(metadata, warehouse, METADATA_SILVER, version)
-    materialize_frame(audio, warehouse, AUDIO_SILVER, version)
-    meta = table_scan(spark, warehouse, METADATA_SILVER)
-    aud = table_scan(spark, warehouse, AUDIO_SILVER)
+    meta = store_table(metadata, METADATA_SILVER, database)
+    aud = store_table(audio, AUDIO_SILVER, database)
     # Two gold tables read the join; store it once instead of joining twice.
-    materialize_frame(ops.songs_with_audio(meta, aud), warehouse, JOINED_SILVER, version)
-    joined = table_scan(spark, warehouse, JOINED_SILVER)
+    joined = store_table(ops.songs_with_audio(meta, aud), JOINED_SILVER, database)
+    locations, location_obs = observe_rules(ops.artist_location_summary(meta), ops.LOCATION_RULES, "location_rules")
     gold = {
         "top_artists_by_year_gold": ops.top_artists_by_year(meta),
         "top_artists_overall_gold": ops.top_artists_overall(meta),
         "yearly_song_stats_gold": ops.yearly_song_stats(joined, exact),
-        LOCATION_GOLD: ops.artist_location_summary(meta),
+        LOCATION_GOLD: locations,
         "release_trends_gold": ops.release_trends(meta, exact),
         "artist_discography_gold": ops.artist_discography(meta),
         "musical_characteristics_gold": ops.musical_characteristics(aud, exact),
@@ -57,35 +50,29 @@ def build_music_tables(spark: SparkSession, bronze: DataFrame, warehouse: str,
         "comprehensive_artist_profile_gold": ops.artist_profile(joined, exact=exact),
     }
     for name, df in gold.items():
-        materialize_frame(df, warehouse, name, version)
-    location = expectation_report(table_scan(spark, warehouse, LOCATION_GOLD), ops.LOCATION_RULES)
-    return (observation_report(spark, meta_obs, ops.METADATA_RULES, METADATA_SILVER)
-            .unionByName(observation_report(spark, audio_obs, ops.AUDIO_RULES, AUDIO_SILVER))
-            .unionByName(location.select(F.lit(LOCATION_GOLD).alias("table_name"), "rule", "passed",
-                                         "failed")))
+        store_table(df, name, database)
+    return union_all([observation_report(spark, meta_obs, ops.METADATA_RULES, METADATA_SILVER),
+                      observation_report(spark, audio_obs, ops.AUDIO_RULES, AUDIO_SILVER),
+                      observation_report(spark, location_obs, ops.LOCATION_RULES, LOCATION_GOLD)])
 
 
-def _layout(work_dir: str) -> dict[str, str]:
-    root = work_dir.rstrip("/")
-    return {"bronze": f"{root}/songs_raw_bronze", "checkpoint": f"{root}/checkpoints/songs_raw_bronze",
-            "warehouse": f"{root}/warehouse"}
+def _ingest(spark: SparkSession, landing_path: str, work_dir: str) -> DataFrame:
+    """Add new song files to the bronze table under ``work_dir`` and read it."""
+    bronze = f"{work_dir.rstrip('/')}/songs_raw_bronze"
+    songs_bronze_stream(spark, landing_path, bronze, f"{work_dir.rstrip('/')}/checkpoints/songs_raw_bronze")
+    return read_bronze(spark, bronze)
 
 
-def songs_medallion_refresh(spark: SparkSession, landing_path: str, work_dir: str) -> DataFrame:
+def songs_medallion_refresh(spark: SparkSession, landing_path: str, work_dir: str, database: str = DATABASE) -> DataFrame:
     """Ingest new song files into bronze, rebuild silver and gold, and
     return the quality report of the 15 rules."""
-    paths = _layout(work_dir)
-    songs_bronze_stream(spark, landing_path, paths["bronze"], paths["checkpoint"])
-    return build_music_tables(spark, read_bronze(spark, paths["bronze"]), paths["warehouse"])
+    return build_music_tables(spark, _ingest(spark, landing_path, work_dir), database)
 
 
-def songs_incremental_refresh(spark: SparkSession, landing_path: str, work_dir: str) -> DataFrame:
+def songs_incremental_refresh(spark: SparkSession, landing_path: str, work_dir: str, database: str = DATABASE) -> DataFrame:
     """One incremental run: ingest new files, rebuild silver and gold from
     all of bronze, and return the row count of every stored table."""
-    paths = _layout(work_dir)
-    songs_bronze_stream(spark, landing_path, paths["bronze"], paths["checkpoint"])
-    build_music_tables(spark, read_bronze(spark, paths["bronze"]), paths["warehouse"])
-    tables = {"songs_raw_bronze": read_bronze(spark, paths["bronze"])}
-    for name in [METADATA_SILVER, AUDIO_SILVER, *GOLD_TABLES]:
-        tables[name] = table_scan(spark, paths["warehouse"], name)
-    return store.table_row_counts(tables)
+    bronze = _ingest(spark, landing_path, work_dir)
+    build_music_tables(spark, bronze, database)
+    tables = {name: stored_table(spark, name, database) for name in [METADATA_SILVER, AUDIO_SILVER, *GOLD_TABLES]}
+    return table_row_counts({"songs_raw_bronze": bronze, **tables})

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.frames import union_all
 from strata.operators import orders as ops
-from strata.plans.common import default_warehouse
-from strata.session import run_id
-from strata.sources.tables import materialize_frame, read_table, table_scan
+from strata.sources.tables import DATABASE, read_table, store_table
 
 TABLE = "food_orders"
 
@@ -98,40 +96,27 @@ def daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.daily_order_revenue(_orders(spark, source_dir))
 
 
-def orders_checks_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order tables' health checks, one row each."""
-    return ops.orders_checks_report(_orders(spark, source_dir))
+def orders_checks_report(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
+    """Store the order tables, then check them; one row per check."""
+    stored = refresh_order_tables(spark, source_dir, database)
+    return ops.orders_checks_report(stored["orders"], {status: stored[f"{status}_orders"] for status in ops.STATUSES})
 
 
-def refresh_order_tables(spark: SparkSession, source_dir: str, warehouse: str,
-                         version: str | None = None) -> dict[str, str]:
-    """Store the base orders table, the three status views and the tax
-    report as new versions; returns table name -> stored path.
-
-    Every table of one run shares one version id, and the tax report is
-    computed from the stored base table after the refresh.
-    """
-    version = version or run_id()
-    paths = {"orders": materialize_frame(_orders(spark, source_dir).select(*ops.ORDER_COLUMNS),
-                                         warehouse, "orders", version)}
-    base = table_scan(spark, warehouse, "orders")
+def refresh_order_tables(spark: SparkSession, source_dir: str, database: str = DATABASE) -> dict[str, DataFrame]:
+    """Replace the base orders table, the three status views and the tax
+    report, each computed from the stored base table; returns them by name."""
+    stored = {"orders": store_table(_orders(spark, source_dir).select(*ops.ORDER_COLUMNS), "orders", database)}
     for status in ops.STATUSES:
-        name = f"{status}_orders"
-        paths[name] = materialize_frame(ops.status_view(base, status), warehouse, name, version)
-    taxed = ops.order_tax(base)
-    paths["sales_tax_report"] = materialize_frame(ops.sales_tax_report(taxed), warehouse,
-                                                  "sales_tax_report", version)
-    return paths
+        stored[f"{status}_orders"] = store_table(ops.status_view(stored["orders"], status), f"{status}_orders", database)
+    report = ops.sales_tax_report(ops.order_tax(stored["orders"]))
+    return stored | {"sales_tax_report": store_table(report, "sales_tax_report", database)}
 
 
-def orders_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def orders_refresh(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
     """Refresh the order tables, then return the stored status views
     together, each row tagged with ``view_name``."""
-    warehouse = warehouse or default_warehouse(spark)
-    refresh_order_tables(spark, source_dir, warehouse)
-    parts = [table_scan(spark, warehouse, f"{st}_orders").withColumn("view_name", F.lit(st))
-             for st in ops.STATUSES]
-    return union_all(parts)
+    stored = refresh_order_tables(spark, source_dir, database)
+    return union_all(stored[f"{status}_orders"].withColumn("view_name", F.lit(status)) for status in ops.STATUSES)
 
 
 # DuckDB SQL stating what the order queries return, over views named like
@@ -205,3 +190,19 @@ ORDERS_REFRESH_SQL = """
 SELECT *, status AS view_name FROM food_orders
 WHERE status IN ('approved', 'fulfilled', 'pending')"""
 TABLE_PREVIEW_SQL = "SELECT * FROM food_orders ORDER BY order_id NULLS FIRST, date_ordered NULLS FIRST LIMIT 10"
+
+
+def inventory_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units shipped, reserved and left per item and calendar day."""
+    return ops.inventory_levels(_orders(spark, source_dir))
+
+
+INVENTORY_LEVELS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM food_orders),
+     c AS (SELECT order_item, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS stock_date
+           FROM (SELECT DISTINCT order_item FROM o), (SELECT min(date_ordered) AS lo, max(date_ordered) AS hi FROM o)),
+     d AS (SELECT c.order_item, stock_date, coalesce(sum(items_ordered) FILTER (WHERE status = 'fulfilled'), 0) AS shipped,
+                  coalesce(sum(items_ordered) FILTER (WHERE status = 'approved'), 0) AS reserved
+           FROM c LEFT JOIN o ON o.order_item = c.order_item AND date_ordered = stock_date GROUP BY 1, 2)
+SELECT order_item, stock_date, shipped, reserved, -sum(shipped) OVER w, -sum(shipped + reserved) OVER w
+FROM d WINDOW w AS (PARTITION BY order_item ORDER BY stock_date)"""

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.frames import union_all
 from strata.operators import levels
 from strata.operators import sensors as ops
-from strata.plans.common import default_warehouse
-from strata.session import run_id
 from strata.sources import tables as store
-from strata.sources.tables import materialize_frame, read_table, table_scan
+from strata.sources.tables import DATABASE, read_table, store_table, stored_table
 
 READINGS = "rig_sensor_events"
 RAW_TABLES = ["rig_sites", "rig_sensor_events", "tank_flows", "food_orders", "order_feed",
               "fleet_feed", "pos_transactions", "song_rows"]
+RIG_TABLES = ["readings", *(f"{metric}_events" for metric in ops.METRICS)]
+PREVIEW_ROWS = 10
 
 
 def _readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,14 +65,16 @@ def sensor_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.sensor_chart_series(readings, "temperature", ops.busiest_rig(readings), 10000)
 
 
-def sensor_chart_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reading statistics per rig and metric."""
-    return ops.sensor_chart_report(_readings(spark, source_dir))
+def sensor_chart_report(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
+    """Reading statistics per rig and metric; each chart's series is stored beside them."""
+    return store_sensor_charts(spark, source_dir, database)["sensor_chart_report"]
 
 
-def rig_tables_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts of the readings and metric tables."""
-    return ops.rig_tables_report(_readings(spark, source_dir))
+def rig_tables_report(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
+    """Store the sensor tables, show the first rows of each, and return their row counts."""
+    refresh_rig_tables(spark, source_dir, database)
+    stored_rig_tables_previews(spark, database).show(4 * PREVIEW_ROWS, truncate=False)
+    return stored_rig_tables_report(spark, database)
 
 
 def sensor_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,61 +128,66 @@ def bounded_running_level(spark: SparkSession, source_dir: str) -> DataFrame:
     return levels.bounded_running_level(read_table(spark, source_dir, "tank_flows"))
 
 
-def refresh_rig_tables(spark: SparkSession, source_dir: str, warehouse: str,
-                       version: str | None = None) -> dict[str, str]:
-    """Store the readings table (partitioned by rig, so one rig's rows are a
-    partition read) and the three metric tables, all with one version id;
-    returns table name -> path."""
-    version = version or run_id()
-    paths = {"rig_sensor_readings": materialize_frame(
-        _readings(spark, source_dir), warehouse, "rig_sensor_readings", version, ["rig_name"])}
-    stored = table_scan(spark, warehouse, "rig_sensor_readings")
+def refresh_rig_tables(spark: SparkSession, source_dir: str, database: str = DATABASE) -> dict[str, DataFrame]:
+    """Replace the readings table and the three metric tables; returns them by name.
+
+    Readings lie in order of rig and time, so the files' value ranges lead a
+    query for one rig to few of them, however many rigs there are.
+    """
+    ordered = _readings(spark, source_dir).repartitionByRange("rig_name", "timestamp").sortWithinPartitions("rig_name", "timestamp")
+    stored = {"readings": store_table(ordered, "readings", database)}
     for metric in ops.METRICS:
-        name = f"{metric}_events"
-        paths[name] = materialize_frame(ops.metric_events(metric, stored), warehouse, name, version)
-    return paths
+        stored[f"{metric}_events"] = store_table(ops.metric_events(metric, stored["readings"]), f"{metric}_events", database)
+    return stored
 
 
-def stored_rig_tables_report(spark: SparkSession, warehouse: str) -> DataFrame:
+def stored_rig_tables_report(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Row counts of the stored readings and metric tables."""
-    names = {"readings": "rig_sensor_readings", **{f"{m}_events": f"{m}_events" for m in ops.METRICS}}
-    return store.table_row_counts({label: table_scan(spark, warehouse, name) for label, name in names.items()})
+    return store.table_row_counts({name: stored_table(spark, name, database) for name in RIG_TABLES})
 
 
-def store_sensor_charts(spark: SparkSession, source_dir: str, warehouse: str,
-                        version: str | None = None, max_rows: int = 10000) -> dict[str, str]:
+def store_sensor_charts(spark: SparkSession, source_dir: str, database: str = DATABASE,
+                        max_rows: int = 10000) -> dict[str, DataFrame]:
     """Store the statistics shown beside each sensor chart and every chart's
-    sampled series (at most ``max_rows`` points per rig and metric)."""
-    version = version or run_id()
+    sampled series (at most ``max_rows`` points per rig and metric, in time order)."""
     readings = _readings(spark, source_dir)
-    return {"sensor_chart_report": materialize_frame(ops.sensor_chart_report(readings), warehouse,
-                                                     "sensor_chart_report", version),
-            "sensor_chart_series": materialize_frame(ops.sensor_chart_series_all(readings, max_rows),
-                                                     warehouse, "sensor_chart_series", version,
-                                                     ["rig_name", "metric"])}
+    series = ops.sensor_chart_series_all(readings, max_rows)
+    order = ["rig_name", "metric", "timestamp"]
+    return {"sensor_chart_report": store_table(ops.sensor_chart_report(readings), "sensor_chart_report", database),
+            "sensor_chart_series": store_table(series.repartitionByRange(*order).sortWithinPartitions(*order),
+                                               "sensor_chart_series", database)}
 
 
-def rig_events_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def rig_events_refresh(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
     """Refresh the sensor tables, store the table report computed from the
     stored tables, then return the three stored metric tables together
     (``metric`` names the table, ``value`` holds its reading)."""
-    warehouse = warehouse or default_warehouse(spark)
-    version = run_id()
-    refresh_rig_tables(spark, source_dir, warehouse, version)
-    materialize_frame(stored_rig_tables_report(spark, warehouse), warehouse, "rig_tables_report", version)
+    stored = refresh_rig_tables(spark, source_dir, database)
+    store_table(stored_rig_tables_report(spark, database), "rig_tables_report", database)
+    return union_all(
+        stored[f"{metric}_events"].select(F.lit(metric).alias("metric"), "event_id", "rig_name", "location", "region",
+                                          F.col(value).alias("value"), "timestamp", "latitude", "longitude")
+        for metric, value in ops.METRIC_COLUMNS.items())
+
+
+def stored_rig_tables_previews(spark: SparkSession, database: str = DATABASE, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` rows by time of each stored sensor table, read by its name."""
     parts = []
-    for metric, value in ops.METRIC_COLUMNS.items():
-        t = table_scan(spark, warehouse, f"{metric}_events")
-        parts.append(t.select(F.lit(metric).alias("metric"), "event_id", "rig_name", "location", "region",
-                              F.col(value).alias("value"), "timestamp", "latitude", "longitude"))
+    for name in RIG_TABLES:
+        table, metric = stored_table(spark, name, database), name.removesuffix("_events")
+        if metric in ops.METRICS:
+            table = table.withColumn("sensor_type", F.lit(metric)).withColumnRenamed(ops.METRIC_COLUMNS[metric], "sensor_value")
+        first = table.orderBy("timestamp", "event_id").limit(n)
+        position = F.row_number().over(Window.orderBy("timestamp", "event_id")).alias("position")
+        parts.append(first.select(F.lit(name).alias("table_name"), position, "event_id", "rig_name", "location", "region", "sensor_type",
+                                  F.col("sensor_value").alias("value"), "timestamp", "latitude", "longitude"))
     return union_all(parts)
 
 
-def rig_tables_previews(spark: SparkSession, warehouse: str, n: int = 10) -> dict[str, DataFrame]:
-    """The first ``n`` rows of each stored sensor table in timestamp order."""
-    names = ["rig_sensor_readings", *[f"{m}_events" for m in ops.METRICS]]
-    return {name: table_scan(spark, warehouse, name).orderBy("timestamp", "event_id").limit(n)
-            for name in names}
+def rig_tables_previews(spark: SparkSession, source_dir: str, database: str = DATABASE) -> DataFrame:
+    """Store the sensor tables, then return the first ten rows of each."""
+    refresh_rig_tables(spark, source_dir, database)
+    return stored_rig_tables_previews(spark, database)
 
 
 # DuckDB SQL stating what the sensor queries return, over views named like
@@ -326,3 +333,31 @@ WITH s AS ({SENSOR_SPIKES_SQL}),
 SELECT rig_name, phase, count(*) AS readings, count(*) FILTER (WHERE is_spike) AS spikes,
        count(*) FILTER (WHERE is_spike) / count(*) AS spike_share
 FROM e GROUP BY 1, 2"""
+
+
+def sensor_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of more than 30 minutes without a reading, per rig and sensor."""
+    return ops.sensor_outages(_readings(spark, source_dir))
+
+
+_KNOWN = "sensor_type IN ('temperature', 'pressure', 'water_level') AND sensor_value IS NOT NULL"
+SENSOR_OUTAGES_SQL = f"""
+WITH d AS (SELECT DISTINCT rig_name, sensor_type, timestamp FROM rig_sensor_events WHERE {_KNOWN}),
+     s AS (SELECT *, lag(timestamp) OVER (PARTITION BY rig_name, sensor_type ORDER BY timestamp) AS before FROM d)
+SELECT rig_name, sensor_type, before, timestamp, (epoch_us(timestamp) - epoch_us(before)) / 60000000.0 AS silent_minutes
+FROM s WHERE epoch_us(timestamp) - epoch_us(before) > 1800000000"""
+RIG_TABLES_PREVIEWS_SQL = """
+WITH t AS (SELECT 'readings' AS table_name, * FROM rig_sensor_events
+           UNION ALL SELECT sensor_type || '_events', * FROM rig_sensor_events WHERE sensor_type IN ('temperature', 'pressure', 'water_level'))
+SELECT table_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY timestamp, event_id) AS INTEGER) AS position, event_id, rig_name,
+       location, region, sensor_type, sensor_value, timestamp, latitude, longitude
+FROM t QUALIFY position <= 10"""
+_LATEST = ", ".join(
+    f"arg_max(sensor_value, (timestamp, event_id)) FILTER (WHERE sensor_type = '{m}') AS {v}, "
+    f"max(timestamp) FILTER (WHERE sensor_type = '{m}') AS {m}_at" for m, v in ops.METRIC_COLUMNS.items())
+RIG_LIVE_DASHBOARD_SQL = f"""
+WITH l AS (SELECT rig_name, {_LATEST} FROM rig_sensor_events WHERE {_KNOWN} GROUP BY 1)
+SELECT *, CAST(coalesce(temperature_f NOT BETWEEN 150 AND 350, false) AS INTEGER)
+          + CAST(coalesce(pressure_psi NOT BETWEEN 2000 AND 5000, false) AS INTEGER)
+          + CAST(coalesce(water_level_feet NOT BETWEEN 80 AND 450, false) AS INTEGER) AS out_of_range
+FROM l"""

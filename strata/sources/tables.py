@@ -1,26 +1,20 @@
-"""Raw table loading and stored, versioned tables.
-
-A stored table is a folder of Parquet versions, ``<warehouse>/<name>/
-version=<run id>``.  Each run writes a complete new version and never
-touches earlier ones, so a refresh replaces the table whole for every later
-reader while a reader of the previous version is never cut off mid-read.
-After the data is written, a one-row marker under ``<name>/commits/
-version=<run id>`` publishes the version; ``table_scan`` reads the newest
-published version, so a write interrupted by a lost driver or executor is
-never read.
+"""Raw tables, and tables stored by name in Spark's catalog.
+
+Stored tables belong to a database.  A job replaces its tables whole on every
+run, and readers ask the catalog for them by name.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import run_id
+from strata.functions.frames import union_all
+from strata.session import fresh_dir
 
-_VERSION = re.compile(r"/version=([^/]+)/")
+DATABASE = "strata"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
@@ -34,61 +28,33 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def materialize_frame(df: DataFrame, warehouse: str, name: str,
-                      version: str | None = None,
-                      partition_by: Iterable[str] | None = None,
-                      comment: str | None = None) -> str:
-    """Store ``df`` as a new version of table ``name``; returns its path.
+def store_table(df: DataFrame, name: str, database: str = DATABASE, comment: str | None = None) -> DataFrame:
+    """Replace the table ``name`` by the rows of ``df``; returns the stored table.
 
-    ``version`` lets one job run give all its tables the same version id.
-    The write fails rather than overwrite if the version folder exists.
-    ``comment`` describes the table; it is kept in the version's commit
-    marker (see ``table_comment``).
-    """
-    version = version or run_id()
-    root = f"{warehouse.rstrip('/')}/{name}"
-    path = f"{root}/version={version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    marker = df.sparkSession.createDataFrame([(path, comment)], "path string, comment string")
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/commits/version={version}")
-    return path
-
-
-def materialize_query(spark: SparkSession, warehouse: str, name: str,
-                      select_sql: str, version: str | None = None, comment: str | None = None) -> str:
-    """Store the result of a SQL ``SELECT`` as a new version of ``name``.
-
-    The query may read temporary views registered by earlier steps.
+    The database is created on first use, with its files in a new folder under
+    the shared root.  Only tables that the catalog already holds are replaced, so no
+    other files are ever touched.
     """
-    return materialize_frame(spark.sql(select_sql), warehouse, name, version, comment=comment)
-
-
-def table_versions(spark: SparkSession, warehouse: str, name: str) -> list[str]:
-    """Published version ids of a stored table, oldest first (a listing of
-    the commit markers; no data is read)."""
-    files = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}/commits").inputFiles()
-    found = {m.group(1) for f in files for m in [_VERSION.search(f)] if m}
-    return sorted(found)
+    spark = df.sparkSession
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{fresh_dir(spark, database)}'")
+    full_name = f"`{database}`.`{name}`"
+    df.write.mode("overwrite").format("parquet").saveAsTable(full_name)
+    if comment:
+        spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS '" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'",
+                  args={"name": full_name})
+    return stored_table(spark, name, database)
 
 
-def table_comment(spark: SparkSession, warehouse: str, name: str) -> str | None:
-    """The comment stored with the newest version of a table."""
-    versions = table_versions(spark, warehouse, name)
-    if not versions:
-        return None
-    row = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}/commits/version={versions[-1]}").first()
-    return row.comment if row else None
+def store_query(spark: SparkSession, name: str, select_sql: str, database: str = DATABASE,
+                comment: str | None = None) -> DataFrame:
+    """Replace the table ``name`` by the result of a SQL ``SELECT``."""
+    return store_table(spark.sql(select_sql), name, database, comment)
 
 
-def table_scan(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read the newest version of a stored table."""
-    versions = table_versions(spark, warehouse, name)
-    if not versions:
-        raise FileNotFoundError(f"no stored version of table {name!r}")
-    return spark.read.parquet(f"{warehouse.rstrip('/')}/{name}/version={versions[-1]}")
+def stored_table(spark: SparkSession, name: str, database: str = DATABASE) -> DataFrame:
+    """Read a stored table by its name."""
+    return spark.table(f"`{database}`.`{name}`")
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -97,10 +63,5 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     Each count is a global aggregate with map-side partial counts; the
     union runs as one Spark job.
     """
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                     for name, df in tables.items())

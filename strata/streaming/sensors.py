@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
-from strata.operators.sensors import out_of_range
+from strata.operators.sensors import latest_readings, out_of_range
+from strata.sources.tables import DATABASE, store_table
 
 READING_COLUMNS = ["event_id", "rig_name", "location", "region", "sensor_type", "sensor_value",
                    "timestamp", "latitude", "longitude", "received_at"]
@@ -89,3 +90,20 @@ def threshold_alerts(stream: DataFrame, table_path: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def live_dashboard(stream: DataFrame, table: str, checkpoint: str, database: str = DATABASE,
+                   available_now: bool = True) -> StreamingQuery:
+    """Keep a stored table of each rig's latest readings.
+
+    The latest readings are the stream's checkpointed state, one row per rig, so an
+    old reading never replaces a newer one, also after a restart.  Every
+    micro-batch replaces the small table whole, which makes a repeated one harmless.
+    """
+    def write(rigs: DataFrame, batch_id: int) -> None:
+        store_table(rigs, table, database, comment="Latest readings of every rig")
+
+    writer = latest_readings(stream).writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

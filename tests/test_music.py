@@ -160,3 +160,26 @@ def test_yearly_approx_median_within_rank_error(spark, odd_dir):
         e = exact[r.year]
         assert (r.song_count, r.max_duration_seconds, r.min_duration_seconds) == (
             e.song_count, e.max_duration_seconds, e.min_duration_seconds)
+
+
+def test_directory_takes_the_usual_spelling(spark):
+    schema = "artist_id string, artist_name string, artist_location string, artist_lat double, artist_long double, song_id string"
+    rows = [("a", "Zed", "x", 1.0, 2.0, "s1"), ("a", "zed", None, 1.0, 3.0, "s1"), ("a", "Zed", " ", 1.0, 3.0, "s2"),
+            ("a", "zed", "y", None, 3.0, None), ("b", " ", None, None, None, None), (None, "n", "n", 1.0, 1.0, "s3")]
+    got = {r.artist_id: tuple(r)[1:] for r in ops.artist_directory(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"a": ("Zed", "x", 1.0, 3.0, 2, 2), "b": (None, None, None, None, 0, 0)}
+
+
+@pytest.mark.parametrize("name", ["artist_directory", "similar_artists"])
+def test_artist_tables_match_duckdb(spark, odd_dir, name):
+    assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_quarantine_stores_both_parts(spark, odd_dir):
+    both = plans.songs_quarantine(spark, odd_dir, "music_test")
+    assert both.count() == plans.songs_metadata(spark, odd_dir).count()
+    bad = spark.table("music_test.songs_quarantined")
+    assert bad.where("size(failed_rules) = 0").count() == 0 < bad.count() == both.where("NOT is_valid").count()
+    report = {r.rule: r.failed for r in plans.metadata_expectations(spark, odd_dir).collect()}
+    found = {r.rule: r["count"] for r in bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count().collect()}
+    assert found == {rule: n for rule, n in report.items() if n}

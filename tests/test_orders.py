@@ -94,25 +94,31 @@ def test_matches_duckdb_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
 
 
-def test_refresh_stores_new_versions(spark, small_dir, tmp_path):
-    warehouse = str(tmp_path / "wh")
-    first = plans.refresh_order_tables(spark, small_dir, warehouse)
-    second = plans.refresh_order_tables(spark, small_dir, warehouse)
-    assert first["orders"] != second["orders"]
-    out = plans.orders_refresh(spark, small_dir, warehouse)
+def test_refresh_replaces_tables_read_by_name(spark, small_dir):
+    plans.refresh_order_tables(spark, small_dir, "orders_test")
+    stored = plans.refresh_order_tables(spark, small_dir, "orders_test")
+    raw = spark.read.parquet(f"{small_dir}/food_orders.parquet")
+    assert spark.table("orders_test.orders").count() == raw.count()
+    assert {t.name for t in spark.catalog.listTables("orders_test") if not t.isTemporary} == set(stored)
+    out = plans.orders_refresh(spark, small_dir, "orders_test")
     assert {r.view_name for r in out.select("view_name").distinct().collect()} <= set(ops.STATUSES)
     assert out.where("status <> view_name").count() == 0
 
 
-def test_unpublished_version_is_not_read(spark, tmp_path):
-    from strata.sources.tables import materialize_frame, table_scan
-    warehouse = str(tmp_path / "wh")
-    materialize_frame(spark.range(3), warehouse, "t", version="20260101T000000000000Z-a")
-    # A later version whose data landed but whose commit marker never did.
-    spark.range(7).write.parquet(f"{warehouse}/t/version=20260102T000000000000Z-b")
-    assert table_scan(spark, warehouse, "t").count() == 3
-    materialize_frame(spark.range(5), warehouse, "t", version="20260103T000000000000Z-c")
-    assert table_scan(spark, warehouse, "t").count() == 5
+def test_checks_read_the_stored_views(spark, small_dir):
+    checks = {r.check: (r.passed, r.detail) for r in plans.orders_checks_report(spark, small_dir, "orders_test").collect()}
+    assert len(checks) == 8 and checks["approved_domain"][0]
+    assert checks["approved_domain"][1].startswith(f"{spark.table('orders_test.approved_orders').count()} rows")
+
+
+def test_inventory_carries_levels_over_days_without_orders(spark):
+    day = lambda n: DAY + dt.timedelta(days=n)
+    rows = [("a", "x", D("1.00"), 3, "fulfilled", day(0)), ("a", "x", D("1.00"), 3, "fulfilled", day(0)),  # sent twice
+            ("b", "x", D("1.00"), 2, "approved", day(2)), ("c", "x", D("1.00"), None, "fulfilled", day(2)), ("d", "y", D("1.00"), 9, None, day(3))]
+    got = {(r.order_item, (r.stock_date - DAY).days): tuple(r)[2:] for r in ops.inventory_levels(frame(spark, rows), 10).collect()}
+    assert [got["x", n] for n in range(4)] == [(3, 0, 7, 7), (0, 0, 7, 7), (0, 2, 7, 5), (0, 0, 7, 5)]
+    assert [got["y", n] for n in range(4)] == [(0, 0, 10, 10)] * 4
+    assert ops.inventory_levels(frame(spark, [])).count() == 0
 
 
 def test_stored_view_with_a_stray_status_fails_its_check(spark):
@@ -124,11 +130,11 @@ def test_stored_view_with_a_stray_status_fails_its_check(spark):
     assert checks["pending_domain"] is True
 
 
-def test_table_comment_travels_with_the_version(spark, tmp_path):
-    from strata.sources.tables import materialize_frame, table_comment
-    warehouse = str(tmp_path / "wh")
-    materialize_frame(spark.range(2), warehouse, "t", comment="two rows")
-    assert table_comment(spark, warehouse, "t") == "two rows"
+def test_stored_table_keeps_its_comment(spark):
+    from strata.sources.tables import store_table
+    store_table(spark.range(2), "t", "orders_test", comment="two rows, 'id' only")
+    assert store_table(spark.range(5), "t", "orders_test", comment="it's five").count() == 5
+    assert {t.description for t in spark.catalog.listTables("orders_test") if t.name == "t"} == {"it's five"}
 
 
 def test_mean_price_rounds_the_true_mean_once(spark):
@@ -143,13 +149,12 @@ def test_mean_price_rounds_the_true_mean_once(spark):
     assert r.avg_price == exact.quantize(D("0.01"), rounding="ROUND_HALF_UP")
 
 
-def test_materialize_query_and_tagged_views(spark, small_dir, tmp_path):
-    from strata.sources.tables import materialize_query, table_scan
+def test_stored_query_and_tagged_views(spark, small_dir):
+    from strata.sources.tables import store_query
     orders = spark.read.parquet(f"{small_dir}/food_orders.parquet")
     orders.createOrReplaceTempView("orders_for_views")
-    warehouse = str(tmp_path / "wh")
-    materialize_query(spark, warehouse, "approved", "SELECT * FROM orders_for_views WHERE status = 'approved'")
-    assert table_scan(spark, warehouse, "approved").count() == ops.approved_orders(orders).count()
+    stored = store_query(spark, "approved", "SELECT * FROM orders_for_views WHERE status = 'approved'", "orders_test")
+    assert stored.count() == ops.approved_orders(orders).count()
     tagged = ops.status_views(orders)
     assert tagged.where("status <> view_name").count() == 0
     assert tagged.count() == sum(ops.status_view(orders, s).count() for s in ops.STATUSES)

@@ -1,5 +1,5 @@
-"""Plan shape: filters reach the scan, projections are pruned, and only the
-bounded level evaluates Python."""
+"""Plan shape: filters reach the scan, projections are pruned, and few
+queries evaluate Python."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 STORING = {"orders_refresh", "rig_events_refresh", "pos_daily_refresh", "refresh_order_tables",
            "refresh_rig_tables", "refresh_pos_tables", "store_sensor_charts", "stored_rig_tables_report",
            "rig_tables_previews", "ingest_order_feed", "ingest_fleet_feed",
-           "write_json_batches_roundtrip", "default_warehouse"}
+           "write_json_batches_roundtrip", "stored_rig_tables_previews", "orders_checks_report", "songs_quarantine",
+           "sensor_chart_report", "rig_tables_report"}
+USE_PYTHON = {"bounded_running_level", "similar_artists"}
 
 
 def _plans():
@@ -32,10 +34,10 @@ def _plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("module,name,fn", _plans(), ids=lambda x: x if isinstance(x, str) else "")
-def test_only_the_bounded_level_runs_python(spark, small_dir, module, name, fn):
+def test_python_runs_only_where_needed(spark, small_dir, module, name, fn):
     text = _plan_text(fn(spark, small_dir))
     uses_python = any(node in text for node in PYTHON_NODES)
-    assert uses_python == (name == "bounded_running_level"), text
+    assert uses_python == (name in USE_PYTHON), text
 
 
 @pytest.mark.parametrize("fn,pushed", [
@@ -56,8 +58,7 @@ def test_projection_is_pruned(spark, small_dir):
     assert "ReadSchema: struct<order_item:string,price:decimal(12,2)>" in text
 
 
-def test_job_runner_stores_tables(spark, small_dir, tmp_path):
-    jobs.main(["orders", "--source", small_dir, "--warehouse", str(tmp_path / "wh")])
-    jobs.main(["pos", "--source", small_dir, "--warehouse", str(tmp_path / "wh")])
-    assert (tmp_path / "wh" / "sales_tax_report" / "commits").exists()
-    assert (tmp_path / "wh" / "daily_sales_gold" / "commits").exists()
+def test_job_runner_stores_tables(spark, small_dir):
+    jobs.main(["orders", "--source", small_dir, "--database", "jobs_test"])
+    jobs.main(["pos", "--source", small_dir, "--database", "jobs_test"])
+    assert spark.table("jobs_test.sales_tax_report").count() and spark.table("jobs_test.daily_sales_gold").count()

@@ -106,7 +106,7 @@ def test_enrich_keeps_every_reading(spark, odd_dir):
                                   "rig_tables_report", "sensor_hourly_profile", "cross_rig_comparison",
                                   "rig_dimension", "enrich_with_rig", "sensor_unpivot", "sensor_clamp",
                                   "sensor_cycle_phase", "sensor_spikes", "sensor_daily_rollup",
-                                  "spike_rate_by_phase"])
+                                  "spike_rate_by_phase", "sensor_outages", "rig_tables_previews"])
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
 
@@ -118,11 +118,29 @@ def test_failure_risk_scores_every_rig(spark, odd_dir):
     assert len(rows) == rigs and all(0 <= r.risk_score <= 100 for r in rows)
 
 
-def test_refresh_partitions_readings_by_rig(spark, small_dir, tmp_path):
-    warehouse = str(tmp_path / "wh")
-    out = plans.rig_events_refresh(spark, small_dir, warehouse)
+def test_refreshed_tables_are_read_by_name(spark, small_dir):
+    out = plans.rig_events_refresh(spark, small_dir, "rigs_test")
     raw = spark.read.parquet(f"{small_dir}/rig_sensor_events.parquet")
     assert out.count() == raw.where(F.col("sensor_type").isin(list(ops.METRICS))).count()
+    assert spark.table("rigs_test.readings").count() == raw.count()
+    previews = plans.stored_rig_tables_previews(spark, "rigs_test", n=3).collect()
+    first = [r.event_id for r in raw.orderBy("timestamp", "event_id").limit(3).collect()]
+    assert [r.event_id for r in previews if r.table_name == "readings"] == first
+    assert {r.table_name for r in previews} == set(plans.RIG_TABLES)
+
+
+def test_report_shows_the_first_rows_of_each_table(spark, small_dir, capfd):
+    report = plans.rig_tables_report(spark, small_dir, "rigs_test").collect()
+    shown = capfd.readouterr().out
+    assert {r.table_name for r in report} == set(plans.RIG_TABLES) and all(name in shown for name in plans.RIG_TABLES)
+
+
+def test_outages_across_days_and_at_the_limit(spark):
+    minutes = [0, 30, 61, 61, 24 * 60 - 10, 24 * 60 + 25, 3 * 24 * 60]  # the third reading was sent twice
+    rows = [(f"e{i}", "r", "pressure", 3000.0, T0 + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    rows += [("n", "r", "pressure", None, T0 + dt.timedelta(minutes=45)), ("t", "r", "temp", 1.0, T0 + dt.timedelta(minutes=50))]
+    got = sorted((r.last_reading - T0, r.silent_minutes) for r in ops.sensor_outages(readings(spark, rows)).collect())
+    assert got == [(dt.timedelta(minutes=m), float(n - m)) for m, n in [(30, 61), (61, 1430), (1430, 1465), (1465, 4320)]]
 
 
 def test_all_chart_series_bounded_per_chart(spark, odd_dir):
@@ -137,9 +155,12 @@ def test_all_chart_series_bounded_per_chart(spark, odd_dir):
     assert one == {r.event_id for r in series.where((F.col("rig_name") == rig) & (F.col("metric") == "temperature")).collect()}
 
 
-def test_jobs_store_chart_tables(spark, small_dir, tmp_path):
-    paths = plans.store_sensor_charts(spark, small_dir, str(tmp_path / "wh"))
-    assert spark.read.parquet(paths["sensor_chart_series"]).count() > 0
+def test_chart_report_stores_each_series(spark, small_dir):
+    report = plans.sensor_chart_report(spark, small_dir, "rigs_test")
+    series = spark.table("rigs_test.sensor_chart_series")
+    assert series.select("rig_name", "metric").distinct().count() == report.count()
+    for part in series.select("rig_name", "metric", "timestamp").rdd.glom().collect():
+        assert part == sorted(part)
 
 
 def test_spike_tolerance_is_a_parameter(spark):

@@ -151,3 +151,19 @@ def test_medallion_job_reports_all_rules(spark, tmp_path):
     counts = {r.table_name: r.row_count for r in
               music_refresh.songs_incremental_refresh(spark, str(landing), str(tmp_path / "work")).collect()}
     assert counts["songs_raw_bronze"] == 4 and counts["songs_metadata_silver"] == 3
+
+
+def test_dashboard_is_the_same_in_any_order_and_after_restarts(spark, tmp_path):
+    hour = dt.timedelta(hours=1)
+    rows = [("e1", "temperature", 360.0, T0, T0), ("e2", "temperature", 200.0, T0 - hour, T0), ("e3", "pressure", 5000.0, T0, T0),
+            ("e4", "pressure", 1999.0, T0, T0), ("e5", "water_level", None, T0, T0), ("e6", "temp", 1.0, T0 + hour, T0), ("e1", "temperature", 360.0, T0, T0)]
+    found = []
+    for run, order in enumerate((rows, rows[::-1])):
+        source, checkpoint = str(tmp_path / f"source{run}"), str(tmp_path / f"cp{run}")
+        for wave in (order[:3], order[3:], []):
+            frame = _readings(spark, wave)
+            frame.write.mode("append").parquet(source)
+            stream = spark.readStream.schema(frame.schema).parquet(source)
+            sensors.live_dashboard(stream, f"dashboard{run}", checkpoint, "streams_test").awaitTermination()
+        found.append([tuple(r) for r in spark.table(f"streams_test.dashboard{run}").collect()])
+    assert found[0] == found[1] == [("r", 360.0, T0, 1999.0, T0, None, None, 2)]
