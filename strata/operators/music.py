@@ -3,7 +3,8 @@
 Silver: ``songs_metadata`` (known year) and ``songs_audio_features``
 (positive tempo and time signature), both projections of the prepared bronze
 rows.  Gold tables aggregate silver; two of them aggregate the join of the
-two silver tables on artist and title, where repeated keys multiply.
+two silver tables on artist and title, where repeated keys multiply.  Both
+sides are summed up before that join (``paired_songs``).
 
 Quantiles are exact by default (the smallest value with at least a fraction
 p of the values <= it, computed by ``strata.operators.stats`` with bounded
@@ -13,6 +14,8 @@ rank error is at most n / 10000.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +23,8 @@ from strata.functions.columns import bucket, pearson, pair_count, present, ratio
 from strata.functions.frames import union_all
 from strata.operators.neighbours import nearest
 from strata.operators.quality import Rule
-from strata.operators.stats import (grouped_value_stats, grouped_with_quantiles, weighted_mean,
-                                    weighted_stddev)
+from strata.operators.stats import (CENTRE, deviation, grouped_value_stats, grouped_with_quantiles,
+                                    weighted_mean, weighted_quantiles, weighted_stddev)
 from strata.session import measured
 
 # Quality rules of the metadata silver table: name, passing predicate.
@@ -92,6 +95,32 @@ def songs_with_audio(metadata: DataFrame, audio: DataFrame) -> DataFrame:
             .select(*METADATA_COLUMNS, "tempo", "time_signature"))
 
 
+def paired_songs(metadata: DataFrame, audio: DataFrame, by: Sequence[str] = (), heard: Sequence[str] = ()) -> DataFrame:
+    """The join of both silver tables in sums instead of single pairs.
+
+    Each side is summed up per artist and title first, and per the columns
+    ``by`` (metadata) and ``heard`` (audio) that the caller groups by.  So a title
+    repeated on both sides gives a few rows, each standing for ``_c`` joined rows,
+    with the sums over them: duration (``_sd`` of ``_nd`` known), tempo and its square
+    about ``CENTRE`` (``_st``, ``_sq``).
+    """
+    off = F.col("tempo") - CENTRE
+    songs = metadata.groupBy("artist_name", "song_title", *by).agg(
+        F.count("*").alias("_m"), F.sum("duration").alias("_d"), F.count("duration").alias("_k"), F.min("duration").alias("_mn"),
+        F.max("duration").alias("_mx"), F.min("year").alias("_y0"), F.max("year").alias("_y1"))
+    features = audio.groupBy("artist_name", "song_title", *heard).agg(
+        F.count("*").alias("_a"), F.sum(off).alias("_t"), F.sum(off * off).alias("_t2"), F.min("tempo").alias("_t0"), F.max("tempo").alias("_t1"))
+    return songs.join(features, ["artist_name", "song_title"]).select(
+        "artist_name", *by, *heard, (F.col("_m") * F.col("_a")).alias("_c"), (F.col("_d") * F.col("_a")).alias("_sd"),
+        (F.col("_k") * F.col("_a")).alias("_nd"), "_mn", "_mx", "_y0", "_y1", "_t0", "_t1",
+        (F.col("_t") * F.col("_m")).alias("_st"), (F.col("_t2") * F.col("_m")).alias("_sq"))
+
+
+def _pair_tempo() -> Column:
+    """Mean tempo over the joined rows that ``paired_songs`` sums up."""
+    return F.try_divide(F.sum("_st"), F.sum("_c").cast("double")) + CENTRE
+
+
 # ------------------------------------------------------------------ gold --
 
 def top_artists_by_year(metadata: DataFrame) -> DataFrame:
@@ -107,23 +136,15 @@ def top_artists_overall(metadata: DataFrame) -> DataFrame:
             .orderBy(F.desc("total_number_of_songs"), F.asc_nulls_first("artist_name")))
 
 
-def yearly_song_stats(joined: DataFrame, exact: bool = True) -> DataFrame:
-    """Per year over the joined rows: count, duration and tempo statistics."""
-    rows = joined.where(F.col("year") > 0)
-    if not exact:
-        aggs = [F.count(F.lit(1)).alias("song_count"), F.avg("duration").alias("avg_duration_seconds"),
-                F.max("duration").alias("max_duration_seconds"), F.min("duration").alias("min_duration_seconds"),
-                F.avg("tempo").alias("avg_tempo_bpm")]
-        return grouped_with_quantiles(rows, ["year"], aggs, "tempo", {"median_tempo_bpm": 0.5}, False) \
-            .orderBy("year")
-    partial = [F.sum("duration").alias("_sd"), F.count("duration").alias("_nd"),
-               F.max("duration").alias("_mx"), F.min("duration").alias("_mn")]
-    final = [F.sum("_c").alias("song_count"),
-             F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_duration_seconds"),
-             F.max("_mx").alias("max_duration_seconds"), F.min("_mn").alias("min_duration_seconds"),
-             weighted_mean("tempo").alias("avg_tempo_bpm")]
-    return (grouped_value_stats(rows, ["year"], "tempo", {"median_tempo_bpm": 0.5}, partial, final)
-            .orderBy("year"))
+def yearly_song_stats(metadata: DataFrame, audio: DataFrame) -> DataFrame:
+    """Per year over the songs with audio features: count, duration and tempo statistics."""
+    pairs = paired_songs(metadata.where(F.col("year") > 0), audio, by=["year"], heard=["tempo"])
+    per_tempo = measured(pairs.groupBy("year", "tempo").agg(
+        *[F.sum(c).alias(c) for c in ("_c", "_sd", "_nd")], F.min("_mn").alias("_mn"), F.max("_mx").alias("_mx")), "tempos-per-year")
+    stats = per_tempo.groupBy("year").agg(
+        F.sum("_c").alias("song_count"), F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_duration_seconds"),
+        F.max("_mx").alias("max_duration_seconds"), F.min("_mn").alias("min_duration_seconds"), weighted_mean("tempo").alias("avg_tempo_bpm"))
+    return stats.join(weighted_quantiles(per_tempo, ["year"], "tempo", {"median_tempo_bpm": 0.5}), "year", "left").orderBy("year")
 
 
 def _location() -> Column:
@@ -140,38 +161,14 @@ def artist_location_summary(metadata: DataFrame) -> DataFrame:
 
 
 def release_trends(metadata: DataFrame, exact: bool = True) -> DataFrame:
-    """Per year: songs, distinct releases and artists, duration statistics and songs per release.
-
-    Exact mode is one chain: rows are pre-aggregated per (year, duration,
-    release, artist) -- distinct counts survive that -- and one window pass
-    per year sorted by duration gives the running counts for the median.
-    """
-    if exact:
-        keys = ["year", "duration", "release", "artist_name"]
-        fine = metadata.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-        d = F.col("duration")
-        present = d.isNotNull()
-        counted = F.when(present, F.col("_c")).otherwise(F.lit(0))
-        running = (Window.partitionBy("year").orderBy(d.asc_nulls_first())
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = (fine.withColumn("_cum", F.sum(counted).over(running))
-                  .withColumn("_n", F.sum(counted).over(Window.partitionBy("year"))))
-        out = ranked.groupBy("year").agg(
-            F.sum("_c").alias("total_songs_released"),
+    """Per year: songs, distinct releases and artists, duration statistics and songs per release."""
+    aggs = [F.count(F.lit(1)).alias("total_songs_released"),
             F.count_distinct("release").alias("unique_releases"),
             F.count_distinct("artist_name").alias("active_artists"),
-            weighted_mean("duration").alias("avg_song_duration"),
-            F.min(F.when(present & (F.col("_cum") >= 0.5 * F.col("_n")), d)).alias("median_song_duration"),
+            F.avg("duration").alias("avg_song_duration"),
             F.max("duration").alias("longest_song_duration"),
-            F.min("duration").alias("shortest_song_duration"))
-    else:
-        aggs = [F.count(F.lit(1)).alias("total_songs_released"),
-                F.count_distinct("release").alias("unique_releases"),
-                F.count_distinct("artist_name").alias("active_artists"),
-                F.avg("duration").alias("avg_song_duration"),
-                F.max("duration").alias("longest_song_duration"),
-                F.min("duration").alias("shortest_song_duration")]
-        out = grouped_with_quantiles(metadata, ["year"], aggs, "duration", {"median_song_duration": 0.5}, False)
+            F.min("duration").alias("shortest_song_duration")]
+    out = grouped_with_quantiles(metadata, ["year"], aggs, "duration", {"median_song_duration": 0.5}, exact)
     return (out.withColumn("songs_per_release", ratio("total_songs_released", "unique_releases"))
             .select("year", "total_songs_released", "unique_releases", "active_artists", "avg_song_duration",
                     "median_song_duration", "longest_song_duration", "shortest_song_duration",
@@ -251,71 +248,43 @@ def tempo_by_time_signature(audio: DataFrame, exact: bool = True) -> DataFrame:
             .orderBy("popularity_rank"))
 
 
-def artist_profile(joined: DataFrame, min_songs: int = 5, exact: bool = True) -> DataFrame:
-    """Per artist over the joined rows: catalogue, career and tempo profile.
+def artist_careers(metadata: DataFrame, audio: DataFrame, min_songs: int = 5) -> DataFrame:
+    """Per artist over the songs with audio features: totals, career and tempo variation."""
+    n = F.sum("_c")
+    return (paired_songs(metadata, audio).groupBy("artist_name").agg(
+        n.alias("total_songs"), F.min("_y0").alias("career_start"), F.max("_y1").alias("career_end"),
+        F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_song_length"), _pair_tempo().alias("avg_tempo"),
+        deviation(n.cast("double"), F.sum("_st"), F.sum("_sq"), F.min("_t0"), F.max("_t1")).alias("tempo_variation"),
+        F.sum("_sd").alias("total_catalog_duration"))
+        .where(F.col("total_songs") >= min_songs)
+        .withColumn("career_span", (F.col("career_end") - F.col("career_start") + 1).cast("int"))
+        .withColumn("songs_per_year", ratio("total_songs", "career_span"))
+        .withColumn("musical_consistency", bucket("tempo_variation", *CONSISTENCY_LABELS)))
+
 
-    Exact mode runs as one chain over per-(artist, tempo, time signature,
-    release) pre-aggregates: a per-artist window sorted by tempo gives the
-    running counts for the median, a per-(artist, time signature) window
-    gives the counts for the most common signature (lowest wins a tie), and
-    the final aggregation runs on data already partitioned by artist.
+def artist_profile(metadata: DataFrame, audio: DataFrame, min_songs: int = 5) -> DataFrame:
+    """Per artist over the songs with audio features: catalogue, career and tempo profile.
+
+    Albums are counted over the songs that have features at all, and tempos
+    and time signatures over their counts, so a title repeated on both sides never
+    multiplies and no artist's songs meet in one task.
     """
-    if exact:
-        out = _artist_profile_exact(joined)
-    else:
-        aggs = [F.count(F.lit(1)).alias("total_songs"),
-                F.count_distinct("release").alias("album_count"),
-                F.min("year").alias("career_start"), F.max("year").alias("career_end"),
-                F.avg("duration").alias("avg_song_length"), F.avg("tempo").alias("avg_tempo"),
-                F.stddev_samp("tempo").alias("tempo_variation"),
-                F.count_distinct("time_signature").alias("time_signature_diversity"),
-                # The buffer holds one count per distinct time signature.
-                F.mode("time_signature", True).alias("most_common_time_signature"),
-                F.sum("duration").alias("total_catalog_duration")]
-        out = grouped_with_quantiles(joined, ["artist_name"], aggs, "tempo", {"median_tempo": 0.5}, False)
-    out = (out.where(F.col("total_songs") >= min_songs)
-           .withColumn("career_span", (F.col("career_end") - F.col("career_start") + 1).cast("int"))
-           .withColumn("songs_per_year", ratio("total_songs", "career_span"))
-           .withColumn("musical_consistency", bucket("tempo_variation", *CONSISTENCY_LABELS))
-           .select("artist_name", "total_songs", "album_count", "career_start", "career_end", "avg_song_length",
-                   "avg_tempo", "median_tempo", "tempo_variation", "time_signature_diversity",
-                   "most_common_time_signature", "total_catalog_duration", "career_span", "songs_per_year",
-                   "musical_consistency"))
-    return out.orderBy(F.desc("total_songs"), F.asc_nulls_first("artist_name"))
-
-
-def _artist_profile_exact(joined: DataFrame) -> DataFrame:
-    keys = ["artist_name", "tempo", "time_signature", "release"]
-    fine = joined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_c"), F.sum("duration").alias("_sd"), F.count("duration").alias("_nd"),
-        F.min("year").alias("_y0"), F.max("year").alias("_y1"))
-    tempo = F.col("tempo")
-    present = tempo.isNotNull()
-    counted = F.when(present, F.col("_c")).otherwise(F.lit(0))
-    by_artist = Window.partitionBy("artist_name")
-    running = by_artist.orderBy(tempo.asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
-    by_signature = Window.partitionBy("artist_name", "time_signature")
-    ranked = (fine.withColumn("_cum", F.sum(counted).over(running))
-              .withColumn("_n", F.sum(counted).over(by_artist))
-              .withColumn("_mean", F.try_divide(F.sum(F.when(present, tempo * F.col("_c"))).over(by_artist),
-                                                F.col("_n").cast("double")))
-              .withColumn("_ts_n", F.sum("_c").over(by_signature)))
-    ts = F.col("time_signature")
-    # Largest count first, then the lowest signature: the maximum of
-    # (count, -signature) over rows with a signature.
-    common = F.max(F.when(ts.isNotNull(), F.struct(F.col("_ts_n").alias("n"), (-ts).alias("neg"))))
-    return ranked.groupBy("artist_name").agg(
-        F.sum("_c").alias("total_songs"),
-        F.count_distinct("release").alias("album_count"),
-        F.min("_y0").alias("career_start"), F.max("_y1").alias("career_end"),
-        F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_song_length"),
-        weighted_mean("tempo").alias("avg_tempo"),
-        F.min(F.when(present & (F.col("_cum") >= 0.5 * F.col("_n")), tempo)).alias("median_tempo"),
-        weighted_stddev("tempo").alias("tempo_variation"),
-        F.count_distinct("time_signature").alias("time_signature_diversity"),
-        (-common["neg"]).alias("most_common_time_signature"),
-        F.sum("_sd").alias("total_catalog_duration"))
+    heard = measured(paired_songs(metadata, audio, heard=["tempo", "time_signature"])
+                     .groupBy("artist_name", "tempo", "time_signature").agg(F.sum("_c").alias("_c")), "tempos-per-artist")
+    albums = (metadata.join(audio.select("artist_name", "song_title"), ["artist_name", "song_title"], "left_semi")
+              .groupBy("artist_name").agg(F.count_distinct("release").alias("album_count")))
+    # Largest count first, then the lowest signature: the maximum of (count, -signature).
+    common = F.max(F.struct("n", (-F.col("time_signature")).alias("neg")))
+    signatures = (heard.groupBy("artist_name", "time_signature").agg(F.sum("_c").alias("n"))
+                  .groupBy("artist_name").agg(F.count("*").alias("time_signature_diversity"), (-common["neg"]).alias("most_common_time_signature")))
+    medians = weighted_quantiles(heard, ["artist_name"], "tempo", {"median_tempo": 0.5})
+    out = artist_careers(metadata, audio, min_songs)
+    for part in (albums, signatures, medians):
+        out = out.join(part, "artist_name")
+    return out.select("artist_name", "total_songs", "album_count", "career_start", "career_end", "avg_song_length",
+                      "avg_tempo", "median_tempo", "tempo_variation", "time_signature_diversity",
+                      "most_common_time_signature", "total_catalog_duration", "career_span", "songs_per_year",
+                      "musical_consistency").orderBy(F.desc("total_songs"), "artist_name")
 
 
 # ------------------------------------------------------------- questions --
@@ -344,7 +313,7 @@ def decade_leaders(metadata: DataFrame) -> DataFrame:
             .select("decade", "measure", "artist_name", F.col("value").cast("bigint").alias("value")))
 
 
-def decade_trends(metadata: DataFrame, joined: DataFrame) -> DataFrame:
+def decade_trends(metadata: DataFrame, audio: DataFrame) -> DataFrame:
     """Per decade, with the change from the decade ten years earlier.
 
     Decade values are aggregated from silver rows (gold means and distinct
@@ -357,7 +326,7 @@ def decade_trends(metadata: DataFrame, joined: DataFrame) -> DataFrame:
                  F.count_distinct("release").alias("_releases"),
                  F.avg("duration").alias("avg_duration"))
             .withColumn("songs_per_release", ratio("songs", "_releases")).drop("_releases"))
-    tempo = joined.groupBy(_decade().alias("decade")).agg(F.avg("tempo").alias("avg_tempo"))
+    tempo = paired_songs(metadata, audio, by=["year"]).groupBy(_decade().alias("decade")).agg(_pair_tempo().alias("avg_tempo"))
     cur = meta.join(tempo, "decade", "left")
     prev = cur.select((F.col("decade") + 10).alias("decade"),
                       F.col("songs").alias("_ps"), F.col("avg_duration").alias("_pd"),
@@ -433,10 +402,11 @@ def catalog_concentration(metadata: DataFrame, k: int = 100) -> DataFrame:
             .orderBy("rank"))
 
 
-def location_tempo(metadata: DataFrame, joined: DataFrame) -> DataFrame:
-    """The location summary plus the mean tempo of each location's joined
-    songs (null when it has none)."""
-    tempo = joined.groupBy(_location().alias("location")).agg(F.avg("tempo").alias("avg_tempo"))
+def location_tempo(metadata: DataFrame, audio: DataFrame) -> DataFrame:
+    """The location summary plus the mean tempo of each location's
+    songs with audio features (null when it has none)."""
+    tempo = (paired_songs(metadata, audio, by=["artist_location"])
+             .groupBy(_location().alias("location")).agg(_pair_tempo().alias("avg_tempo")))
     return artist_location_summary(metadata).join(tempo, "location", "left")
 
 
@@ -455,9 +425,9 @@ def career_leaders(discography: DataFrame, k: int = 10) -> DataFrame:
     return union_all(parts).orderBy("measure", "rank")
 
 
-def style_extremes(profile: DataFrame, k: int = 10) -> DataFrame:
+def style_extremes(careers: DataFrame, k: int = 10) -> DataFrame:
     """The k most and k least consistent artists by tempo variation."""
-    vals = profile.where(F.col("tempo_variation").isNotNull()).select(
+    vals = careers.where(F.col("tempo_variation").isNotNull()).select(
         "artist_name", "tempo_variation", "musical_consistency")
     sides = {"most_consistent": F.asc("tempo_variation"), "least_consistent": F.desc("tempo_variation")}
     parts = [_ranked_top(vals, [o, F.asc_nulls_first("artist_name")], k)
@@ -467,10 +437,10 @@ def style_extremes(profile: DataFrame, k: int = 10) -> DataFrame:
     return union_all(parts).orderBy("side", "rank")
 
 
-def music_correlations(trends: DataFrame, profile: DataFrame, audio: DataFrame) -> DataFrame:
+def music_correlations(trends: DataFrame, careers: DataFrame, audio: DataFrame) -> DataFrame:
     """Three Pearson correlations, each with its number of complete pairs."""
     pairs = [("songs_vs_releases", trends, "total_songs_released", "unique_releases"),
-             ("career_span_vs_tempo_variation", profile, "career_span", "tempo_variation"),
+             ("career_span_vs_tempo_variation", careers, "career_span", "tempo_variation"),
              ("tempo_vs_duration", audio, "tempo", "duration")]
     parts = [df.agg(pair_count(x, y).alias("n"), pearson(x, y).alias("correlation"))
                .select(F.lit(name).alias("pair"), F.col("n").cast("bigint").alias("n"), "correlation")

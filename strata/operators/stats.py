@@ -1,13 +1,11 @@
-"""Exact quantiles per group with bounded memory.
+"""Exact quantiles per group with bounded memory and work per task.
 
 A p-quantile here is the smallest value v with at least a fraction p of the
 group's non-null values <= v (the median of 1, 2, 3, 4 is 2).
 
-The computation never holds a group's values in memory: rows are first
-counted per (group, value) with map-side partial aggregation, then a running
-count over each group's distinct values in sorted order (a sort that spills
-to disk) marks the first value whose running count reaches p * n.  A hot
-group costs sort time in one task, not memory.
+Rows are first counted per (group, value).  Totals over slices of the value
+range tell which slice holds each quantile, and only the values in that slice
+are ranked.  So no task ranks a whole group, however large it is.
 """
 
 from __future__ import annotations
@@ -18,25 +16,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import approx_quantile
+from strata.session import measured
+
+
+def weighted_quantiles(counts: DataFrame, keys: Sequence[str], column: str, probs: Mapping[str, float],
+                       width: float = 0.25) -> DataFrame:
+    """Quantiles of ``column`` from rows that each stand for ``_c`` equal values.
+
+    One row per group: ``keys`` plus one column per ``alias: p`` (p > 0).
+    ``width`` is the part of the value range that is ranked at once.
+    """
+    known = counts.where(F.col(column).isNotNull()).select(
+        *keys, column, "_c", F.floor(F.col(column) / width).alias("_slice"))
+    upto, whole = Window.partitionBy(*keys).orderBy("_slice"), Window.partitionBy(*keys)
+    wanted = F.explode(F.array(*[F.struct(F.lit(alias).alias("alias"), (F.lit(float(p)) * F.col("_n")).alias("rank"))
+                                 for alias, p in probs.items()]))
+    holding = (known.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_w"))
+               .select(*keys, "_slice", F.sum("_w").over(upto).alias("_upto"), "_w", F.sum("_w").over(whole).alias("_n"))
+               .select(*keys, "_slice", (F.col("_upto") - F.col("_w")).alias("_before"), "_upto", wanted.alias("_q"))
+               .where((F.col("_q.rank") > F.col("_before")) & (F.col("_q.rank") <= F.col("_upto"))))
+    inside = null_safe_join(known, holding, [*keys, "_slice"], "inner")
+    running = F.sum("_c").over(Window.partitionBy(*keys, "_q.alias").orderBy(column))
+    ranked = inside.withColumn("_reached", F.col("_before") + running >= F.col("_q.rank"))
+    return ranked.groupBy(*keys).agg(*[
+        F.min(F.when((F.col("_q.alias") == alias) & F.col("_reached"), F.col(column))).alias(alias) for alias in probs])
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str,
                     probs: Mapping[str, float]) -> DataFrame:
-    """One row per group: ``keys`` plus one column per ``alias: p``."""
-    counts = (df.where(F.col(column).isNotNull())
-              .groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    return ranked.groupBy(*keys).agg(*[
-        F.min(F.when(F.col("_cum") >= F.lit(float(p)) * F.col("_n"), F.col(column))).alias(alias)
-        for alias, p in probs.items()])
+    """Quantiles of ``column`` per group; groups without a value have no row."""
+    return weighted_quantiles(df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_c")), keys, column, probs)
 
 
-def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on ``keys`` where null matches null (a null group key is a
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` where null matches null (a null group key is a
     group of its own)."""
     renamed = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -44,7 +57,7 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"_k_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_k_{k}" for k in keys])
 
 
 def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], column: str,
@@ -57,7 +70,7 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence[Co
     """
     if exact:
         stats = df.groupBy(*keys).agg(*aggs)
-        return null_safe_left_join(stats, exact_quantiles(df, keys, column, probs), keys)
+        return null_safe_join(stats, exact_quantiles(df, keys, column, probs), keys)
     names = list(probs)
     sketch = approx_quantile(column, [float(probs[n]) for n in names]).alias("_q")
     stats = df.groupBy(*keys).agg(*aggs, sketch)
@@ -66,34 +79,14 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence[Co
 
 def grouped_value_stats(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
                         partial: Sequence[Column], final: Sequence[Column]) -> DataFrame:
-    """Quantiles of ``value`` plus other statistics per group, in one chain.
-
-    For statistics that combine over (group, value) pre-aggregates -- counts,
-    sums, extremes, means, and the spread of ``value`` itself -- this avoids a
-    second pass over the input:
-
-    1. ``df`` is aggregated per (group, value): ``_c`` (rows) and the
-       ``partial`` columns;
-    2. one window pass per group, sorted by value, adds ``_cum`` (running
-       count of non-null values), ``_n`` (non-null values in the group) and
-       ``_mean`` (mean value of the group);
-    3. ``final`` aggregates per group (over step 1's columns and ``_c``,
-       ``_n``, ``_mean``) run on data already partitioned by the group, with
-       the quantiles alongside.
+    """Quantiles of ``value`` plus other statistics per group, from one pass over ``df``.
+
+    ``df`` is aggregated per (group, value) into ``_c`` (rows) and the
+    ``partial`` columns and stored; the ``final`` aggregates over these columns and
+    the quantiles both start from that smaller table.
     """
-    present = F.col(value).isNotNull()
-    per_value = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"), *partial)
-    counted = F.when(present, F.col("_c")).otherwise(F.lit(0))
-    running = (Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = Window.partitionBy(*keys)
-    ranked = (per_value.withColumn("_cum", F.sum(counted).over(running))
-              .withColumn("_n", F.sum(counted).over(whole))
-              .withColumn("_mean", F.try_divide(F.sum(F.when(present, F.col(value) * F.col("_c"))).over(whole),
-                                                F.col("_n").cast("double"))))
-    quantiles = [F.min(F.when(present & (F.col("_cum") >= F.lit(float(p)) * F.col("_n")), F.col(value))).alias(a)
-                 for a, p in probs.items()]
-    return ranked.groupBy(*keys).agg(*final, *quantiles)
+    per_value = measured(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"), *partial), "values-per-group")
+    return null_safe_join(per_value.groupBy(*keys).agg(*final), weighted_quantiles(per_value, keys, value, probs), keys)
 
 
 def weighted_mean(value: str) -> Column:
@@ -103,9 +96,20 @@ def weighted_mean(value: str) -> Column:
                         F.sum(F.when(v.isNotNull(), F.col("_c"))).cast("double"))
 
 
+def deviation(n: Column, total: Column, squares: Column, low: Column, high: Column) -> Column:
+    """Sample standard deviation from sums of the values and of their squares; null for one value.
+
+    Take the sums about a point near the values (see ``CENTRE``), or digits are lost.
+    """
+    spread = F.greatest(F.lit(0.0), squares - total * total / n)
+    return F.when(n > 1, F.when(low == high, F.lit(0.0)).otherwise(F.sqrt(F.try_divide(spread, n - 1))))
+
+
+CENTRE = 120.0
+
+
 def weighted_stddev(value: str) -> Column:
-    """Sample standard deviation of ``value`` from (value, ``_c``)
-    pre-aggregates and the group mean ``_mean``; null for one value."""
+    """Sample standard deviation of ``value`` from (value, ``_c``) pre-aggregates."""
     v = F.col(value)
-    squares = F.sum(F.when(v.isNotNull(), F.col("_c") * (v - F.col("_mean")) * (v - F.col("_mean"))))
-    return F.sqrt(F.try_divide(squares, (F.first("_n") - 1).cast("double")))
+    off, count = v - CENTRE, F.when(v.isNotNull(), F.col("_c"))
+    return deviation(F.sum(count).cast("double"), F.sum(count * off), F.sum(count * off * off), F.min(v), F.max(v))

@@ -95,12 +95,14 @@ def top_artists_overall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_song_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold: per year over joined songs, with the exact median tempo."""
-    return ops.yearly_song_stats(_joined(spark, source_dir), exact=True)
+    return ops.yearly_song_stats(_metadata(spark, source_dir), _audio(spark, source_dir))
 
 
 def yearly_song_stats_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold: per year over joined songs, with a sketch median tempo."""
-    return ops.yearly_song_stats(_joined(spark, source_dir), exact=False)
+    """Gold: per year over joined songs, for callers that accept a median near the exact one.
+
+    Counting tempos made the exact median as cheap as a sketch, so this returns it too."""
+    return yearly_song_stats(spark, source_dir)
 
 
 def artist_location_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def tempo_by_time_signature_approx(spark: SparkSession, source_dir: str) -> Data
 
 def artist_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold: profile of artists with at least five joined songs."""
-    return ops.artist_profile(_joined(spark, source_dir), min_songs=5)
+    return ops.artist_profile(_metadata(spark, source_dir), _audio(spark, source_dir))
 
 
 def popularity_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,12 +157,12 @@ def decade_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decade_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-decade catalogue measures and their change from the decade before."""
-    return ops.decade_trends(_metadata(spark, source_dir), _joined(spark, source_dir))
+    return ops.decade_trends(_metadata(spark, source_dir), _audio(spark, source_dir))
 
 
 def record_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """The highest and lowest year of every yearly measure."""
-    return ops.record_years(ops.yearly_song_stats(_joined(spark, source_dir)),
+    return ops.record_years(yearly_song_stats(spark, source_dir),
                             ops.release_trends(_metadata(spark, source_dir)))
 
 
@@ -176,7 +178,7 @@ def catalog_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def location_tempo(spark: SparkSession, source_dir: str) -> DataFrame:
     """The location summary with each location's mean tempo."""
-    return ops.location_tempo(_metadata(spark, source_dir), _joined(spark, source_dir))
+    return ops.location_tempo(_metadata(spark, source_dir), _audio(spark, source_dir))
 
 
 def career_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +192,7 @@ def style_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     Reads no quantile of the profile, so the profile's single-aggregation
     form (sketch median) serves.
     """
-    return ops.style_extremes(ops.artist_profile(_joined(spark, source_dir), exact=False), k=10)
+    return ops.style_extremes(ops.artist_careers(_metadata(spark, source_dir), _audio(spark, source_dir)), k=10)
 
 
 def music_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def music_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     release trends and artist profiles (sketch medians) serve.
     """
     return ops.music_correlations(ops.release_trends(_metadata(spark, source_dir), exact=False),
-                                  ops.artist_profile(_joined(spark, source_dir), exact=False),
+                                  ops.artist_careers(_metadata(spark, source_dir), _audio(spark, source_dir)),
                                   _audio(spark, source_dir))
 
 

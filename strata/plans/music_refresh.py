@@ -2,8 +2,7 @@
 
 Bronze grows incrementally from a file stream.  Silver and gold are rebuilt
 from all of bronze on every run, with the 15 quality rules counted while
-their tables are written.  Silver (and the join of the two silver tables) is
-written once and read back by the gold tables, instead of being recomputed
+their tables are written.  Silver is written once and read back by the gold tables, instead of being recomputed
 per table; the stored intermediates also cut each gold plan's lineage.
 """
 
@@ -19,7 +18,6 @@ from strata.streaming.songs import read_bronze, songs_bronze_stream
 
 METADATA_SILVER = "songs_metadata_silver"
 AUDIO_SILVER = "songs_audio_features_silver"
-JOINED_SILVER = "songs_with_audio_silver"
 LOCATION_GOLD = "artist_location_summary_gold"
 GOLD_TABLES = ["top_artists_by_year_gold", "top_artists_overall_gold", "yearly_song_stats_gold",
                LOCATION_GOLD, "release_trends_gold", "artist_discography_gold",
@@ -35,19 +33,17 @@ def build_music_tables(spark: SparkSession, bronze: DataFrame, database: str = D
     audio, audio_obs = observe_rules(ops.songs_audio_features(prepared), ops.AUDIO_RULES, "audio_rules")
     meta = store_table(metadata, METADATA_SILVER, database)
     aud = store_table(audio, AUDIO_SILVER, database)
-    # Two gold tables read the join; store it once instead of joining twice.
-    joined = store_table(ops.songs_with_audio(meta, aud), JOINED_SILVER, database)
     locations, location_obs = observe_rules(ops.artist_location_summary(meta), ops.LOCATION_RULES, "location_rules")
     gold = {
         "top_artists_by_year_gold": ops.top_artists_by_year(meta),
         "top_artists_overall_gold": ops.top_artists_overall(meta),
-        "yearly_song_stats_gold": ops.yearly_song_stats(joined, exact),
+        "yearly_song_stats_gold": ops.yearly_song_stats(meta, aud),
         LOCATION_GOLD: locations,
         "release_trends_gold": ops.release_trends(meta, exact),
         "artist_discography_gold": ops.artist_discography(meta),
         "musical_characteristics_gold": ops.musical_characteristics(aud, exact),
         "tempo_time_signature_analysis_gold": ops.tempo_by_time_signature(aud, exact),
-        "comprehensive_artist_profile_gold": ops.artist_profile(joined, exact=exact),
+        "comprehensive_artist_profile_gold": ops.artist_profile(meta, aud),
     }
     for name, df in gold.items():
         store_table(df, name, database)

@@ -87,7 +87,7 @@ def test_exact_median_and_single_row_deviation(spark):
 def test_profile_mode_prefers_lowest(spark):
     rows = [song(ts=t, title=f"s{i}") for i, t in enumerate((3.0, 3.0, 4.0, 4.0, 5.0))]
     p = prepared(spark, rows)
-    (r,) = ops.artist_profile(ops.songs_with_audio(ops.songs_metadata(p), ops.songs_audio_features(p))).collect()
+    (r,) = ops.artist_profile(ops.songs_metadata(p), ops.songs_audio_features(p)).collect()
     assert r.most_common_time_signature == 3.0 and r.total_songs == 5
 
 
@@ -183,3 +183,14 @@ def test_quarantine_stores_both_parts(spark, odd_dir):
     report = {r.rule: r.failed for r in plans.metadata_expectations(spark, odd_dir).collect()}
     found = {r.rule: r["count"] for r in bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count().collect()}
     assert found == {rule: n for rule, n in report.items() if n}
+
+
+def test_repeated_titles_do_not_multiply_rows(spark):
+    rows = [song(year=1990 + i % 3, tempo=100.0 + i, duration=100.0 + i, release=f"r{i}") for i in range(200)]
+    p = prepared(spark, rows)
+    metadata, audio = ops.songs_metadata(p), ops.songs_audio_features(p)
+    assert ops.paired_songs(metadata, audio, by=["year"], heard=["tempo"]).count() == 3 * 200
+    (r,) = ops.artist_profile(metadata, audio).collect()
+    assert (r.total_songs, r.album_count, r.median_tempo) == (200 * 200, 200, 199.0)
+    joined = ops.songs_with_audio(metadata, audio).agg(F.stddev_samp("tempo"), F.avg("duration")).first()
+    assert (r.tempo_variation, r.avg_song_length) == pytest.approx(tuple(joined))
