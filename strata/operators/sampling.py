@@ -1,20 +1,10 @@
-"""Repeatable per-group samples of exactly k rows, without a single-task merge.
+"""Repeatable per-group samples of exactly k rows, without shuffling whole groups.
 
 Each row carries a hash-derived key ``u`` uniform in [0, 1).  A group's
 sample is its k rows with the smallest ``(u, tie-breakers)``.  Ranking all of
-a group's rows would sort a hot group in one task, and a distributed
-``orderBy().limit()`` merges k rows from every input partition in one task.
-Instead:
-
-1. count each group's rows (partial aggregation; one row per group);
-2. keep rows with ``u`` below ``oversample * k / n`` -- a prefix of the
-   group's key order, about ``oversample * k`` rows;
-3. for any group where that prefix holds fewer than ``min(k, n)`` rows
-   (vanishingly rare), take all of its rows instead;
-4. rank the surviving rows per group and keep the first k.
-
-Because step 2 keeps a prefix of the key order, the result is exactly the k
-smallest keys of every group.
+a group's rows would sort a hot group in one task.  Instead rows are counted
+per group and halving range of ``u`` (below 1, 1/2, 1/4, ...), and only rows in
+the smallest range that still holds k of them, about k to 2k rows, are ranked.
 """
 
 from __future__ import annotations
@@ -24,31 +14,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import measured
 
-def top_k_by_key(df: DataFrame, groups: Sequence[str], key: str, tie_breakers: Sequence[str], k: int,
-                 oversample: float = 3.0) -> DataFrame:
+HALVINGS = 50
+
+
+def top_k_by_key(df: DataFrame, groups: Sequence[str], key: str, tie_breakers: Sequence[str], k: int) -> DataFrame:
     """The ``k`` rows with the smallest ``(key, *tie_breakers)`` per group.
 
     ``key`` must be uniform in [0, 1) (see ``uniform_key``); ``groups`` must
-    name at least one column.  The result keeps the input columns.  The
-    per-group counts are joined back by key; adaptive execution broadcasts
-    them when they are small, as they are for a handful of groups.
+    name at least one non-null column.  The result keeps the input columns.  The range
+    of each group is stored first, so Spark knows how small that table is and
+    sends it to the rows instead of shuffling them.
     """
     groups = list(groups)
     if not groups:
         raise ValueError("top_k_by_key needs at least one group column")
-    cols = df.columns
-    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.least(F.lit(1.0), F.lit(float(oversample * k)) / F.col("_n"))
-    tagged = df.join(counts, groups)
-    survivors = tagged.where(F.col(key) < cut)
-    short = (survivors.groupBy(*groups).agg(F.count(F.lit(1)).alias("_s"), F.first("_n").alias("_n"))
-             .where(F.col("_s") < F.least(F.lit(k), F.col("_n"))).select(*groups))
-    rest = tagged.where(F.col(key) >= cut).join(short, groups, "left_semi")
-    pool = survivors.unionByName(rest)
-    order: list[Column] = [F.col(key), *[F.col(c) for c in tie_breakers]]
+    u = F.col(key)
+    halving = F.when(u > 0, F.least(F.lit(HALVINGS), F.floor(-F.log2(u)))).otherwise(HALVINGS)
+    held = F.sum("count").over(Window.partitionBy(*groups).orderBy(F.desc("_halving")))
+    ranges = (df.groupBy(*groups, halving.alias("_halving")).count().withColumn("_held", held)
+              .groupBy(*groups).agg(F.coalesce(F.max(F.when(F.col("_held") >= k, F.col("_halving"))), F.lit(0)).alias("_range")))
+    pool = df.join(measured(ranges, "sample-ranges"), groups).where(halving >= F.col("_range"))
+    order: list[Column] = [u, *[F.col(c) for c in tie_breakers]]
     w = Window.partitionBy(*groups).orderBy(*order)
-    return pool.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(*cols)
+    return pool.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(*df.columns)
 
 
 def uniform_key(*columns: str, seed: str = "sample") -> Column:

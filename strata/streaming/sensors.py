@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,45 +18,39 @@ ALERT_COLUMNS = ["event_id", "rig_name", "sensor_type", "sensor_value", "timesta
                  "limit_value"]
 
 
-def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Append new readings to a table holding one row per ``event_id``.
+def _append_once(stream: DataFrame, columns: Sequence[str], table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append rows to a table that holds one row per ``event_id``.
 
-    The table is partitioned by ``reading_date`` (the UTC day of the
-    reading's timestamp); copies of an event share it.  Each micro-batch:
+    The table is partitioned by ``reading_date``, the UTC day of the
+    reading's timestamp, which all copies of an event share.  Each micro-batch:
 
     1. keeps, per event, the copy received first within the batch;
     2. drops events already stored, by an anti-join against only the table
        partitions of the dates present in the batch -- late readings touch
        their own old day, never the whole table;
-    3. appends the rest.
+    3. appends the rest, grouped by date so that each date gets few files.
 
-    Step 2 also makes a retried micro-batch harmless: rows it already wrote
-    are found and skipped, so a restart neither loses nor repeats readings.
-    With the source read in arrival order, the stored copy is the earliest
-    received one.
+    No state grows with the stream, and step 2 makes a retried micro-batch
+    harmless: rows it already wrote are found and skipped.
     """
     spark = stream.sparkSession
     fields = {f.name: f for f in stream.schema.fields}
-    table_schema = StructType([fields[c] for c in READING_COLUMNS]
-                              + [StructField("reading_date", DateType())])
+    table_schema = StructType([fields[c] for c in columns] + [StructField("reading_date", DateType())])
     # Create the (empty) table up front so every batch can read it.
     (spark.createDataFrame([], table_schema).write.mode("append")
      .partitionBy("reading_date").parquet(table_path))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.groupBy("event_id")
-                  .agg(F.min_by(F.struct(*READING_COLUMNS), F.col("received_at")).alias("_r"))
-                  .select("_r.*")
-                  .withColumn("reading_date", F.date_from_unix_date(
-                      F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))))
+        firsts = (batch.groupBy("event_id").agg(F.min_by(F.struct(*columns), F.col("received_at")).alias("_r"))
+                  .select("_r.*").withColumn("reading_date", day))
         firsts.persist()
         try:
             dates = [r[0] for r in firsts.select("reading_date").distinct().collect()]
             stored = spark.read.schema(table_schema).parquet(table_path)
             seen = stored.where(F.col("reading_date").isin(dates)).select("reading_date", "event_id")
             new = firsts.join(seen, ["reading_date", "event_id"], "left_anti")
-            new.write.mode("append").partitionBy("reading_date").parquet(table_path)
+            new.hint("rebalance", "reading_date").write.mode("append").partitionBy("reading_date").parquet(table_path)
         finally:
             firsts.unpersist()
 
@@ -64,32 +60,22 @@ def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str,
     return writer.start()
 
 
-def threshold_alerts(stream: DataFrame, table_path: str, checkpoint: str,
-                     available_now: bool = True, redelivery_window: str | None = None) -> StreamingQuery:
-    """Append one alert per event whose value is outside its sensor range.
+def ingest_readings(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append new readings to a table holding one row per ``event_id``.
 
-    Streaming de-duplication on ``event_id`` keeps state only for alerted
-    events (a small share of readings), in the checkpointed state store;
-    copies of an event carry the same reading, so the first one seen is
-    the alert.  The Parquet file sink lands each micro-batch exactly once.
+    With the source read in arrival order, the stored copy is the earliest
+    received one.
+    """
+    return _append_once(stream, READING_COLUMNS, table_path, checkpoint, available_now)
+
+
+def threshold_alerts(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append one alert per event whose value is outside its sensor range.
 
-    By default the state is kept for good, so a copy however late is
-    recognised.  ``redelivery_window`` (for example ``"30 days"``) bounds
-    the state instead: an event's key is dropped once the stream's arrival
-    watermark passes its first arrival plus the window, and a copy arriving
-    later than that would alert again.
+    A copy of an alerted reading, however late, finds the stored alert of its
+    date and raises no second one.
     """
-    alerts = out_of_range(stream)
-    if redelivery_window:
-        alerts = (alerts.withWatermark("received_at", redelivery_window)
-                  .dropDuplicatesWithinWatermark(["event_id"]).select(*ALERT_COLUMNS))
-    else:
-        alerts = alerts.select(*ALERT_COLUMNS).dropDuplicates(["event_id"])
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _append_once(out_of_range(stream), ALERT_COLUMNS, table_path, checkpoint, available_now)
 
 
 def live_dashboard(stream: DataFrame, table: str, checkpoint: str, database: str = DATABASE,

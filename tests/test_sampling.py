@@ -1,4 +1,4 @@
-"""Exact per-group top-k by a uniform key, including short groups."""
+"""Exact per-group top-k by a uniform key, including short groups and the plan."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from strata.operators.sampling import top_k_by_key, uniform_key
 def test_top_k_matches_sorting(spark):
     rows = [("big", i) for i in range(3000)] + [("small", i) for i in range(7)] + [("mid", i) for i in range(40)]
     df = spark.createDataFrame(rows, "g string, i long").withColumn("u", uniform_key("g", "i"))
-    got = top_k_by_key(df, ["g"], "u", ["i"], 25, oversample=1.2).collect()
+    got = top_k_by_key(df, ["g"], "u", ["i"], 25).collect()
     expected = {}
     for r in sorted(df.collect(), key=lambda r: (r.u, r.i)):
         expected.setdefault(r.g, [])
@@ -21,10 +21,9 @@ def test_top_k_matches_sorting(spark):
     assert len(got) == 25 + 7 + 25
 
 
-def test_short_prefix_falls_back_to_the_whole_group(spark):
-    # An oversample below 1 makes the first cut keep too few rows on purpose.
-    df = spark.createDataFrame([("g", i) for i in range(500)], "g string, i long").withColumn(
-        "u", uniform_key("g", "i"))
-    got = {r.i for r in top_k_by_key(df, ["g"], "u", ["i"], 100, oversample=0.5).collect()}
-    expected = {r.i for r in sorted(df.collect(), key=lambda r: (r.u, r.i))[:100]}
-    assert got == expected
+def test_rows_are_not_shuffled_by_group(spark):
+    df = spark.range(5000).selectExpr("id", "id % 3 AS g").withColumn("u", uniform_key("id"))
+    sample = top_k_by_key(df, ["g"], "u", ["id"], 10)
+    assert sample.count() == 30
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

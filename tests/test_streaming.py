@@ -110,16 +110,16 @@ def test_song_lines_without_values_and_with_doubled_quotes(spark, tmp_path):
     assert sorted(str(r.title) for r in rows) == ["None", 'say "hi"']
 
 
-def test_alerts_with_bounded_state(spark, tmp_path):
-    rows = [("a", "temperature", 351.0, T0, T0), ("a", "temperature", 351.0, T0, T0 + dt.timedelta(hours=2)),
-            ("c", "water_level", 79.0, T0, T0)]
-    src = str(tmp_path / "src")
-    df = _readings(spark, rows)
-    df.write.parquet(src)
-    stream = spark.readStream.schema(df.schema).parquet(src)
-    table = str(tmp_path / "alerts")
-    sensors.threshold_alerts(stream, table, str(tmp_path / "cp"), redelivery_window="1 day").awaitTermination()
-    assert sorted(r.event_id for r in spark.read.parquet(table).collect()) == ["a", "c"]
+def test_late_copies_raise_no_second_alert_and_dates_get_few_files(spark, tmp_path):
+    source, table, checkpoint = str(tmp_path / "src"), tmp_path / "alerts", str(tmp_path / "cp")
+    first = [(f"a{i}", "temperature", 351.0, T0 + dt.timedelta(minutes=i), T0) for i in range(50)]
+    late = [(e, kind, value, at, T0 + dt.timedelta(days=40)) for e, kind, value, at, _ in first[:9]] + [("c", "water_level", 79.0, T0, T0)]
+    for wave in (first, late):
+        frame = _readings(spark, wave).repartition(8)
+        frame.write.mode("append").parquet(source)
+        sensors.threshold_alerts(spark.readStream.schema(frame.schema).parquet(source), str(table), checkpoint).awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(str(table)).collect()) == sorted([e for e, *_ in first] + ["c"])
+    assert len(list(table.glob("reading_date=*/*.parquet"))) == 2
 
 
 def _song(title, artist, year, tempo, ts, duration="200.5", release="r1", location="city"):
