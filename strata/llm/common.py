@@ -11,6 +11,7 @@ from strata.session import fresh_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+NO_ID = 2**63 - 1
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,6 +24,18 @@ def body(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def filled_id() -> Column:
+    """The doc_id for Python workers, where a missing one would turn its neighbours into floats.
+
+    ``NO_ID``, the largest number, stands for a missing doc_id; ``real_id`` turns it back.
+    """
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+
+
+def real_id(column: str = "doc_id") -> Column:
+    return F.nullif(F.col(column), F.lit(NO_ID)).alias(column)
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to a new folder under the shared root and read it back.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import SPACE, body, stored
+from strata.llm.common import SPACE, body, filled_id, real_id, stored
 
 MAX_DEPTH = 16
 BUCKET_KEYS = 4_000
@@ -76,32 +76,32 @@ def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 key, chain = row.key, []
             for entry in chain:
                 if entry[2] == row.body:
-                    entry[3] = min((x for x in (entry[3], row.keep_id) if not pd.isna(x)), default=None)
+                    entry[3] = min(entry[3], row.keep_id)
                     entry[4] += row.copies
                     break
             else:
-                chain.append([row.bucket, row.key, row.body, None if pd.isna(row.keep_id) else row.keep_id, row.copies])
+                chain.append([row.bucket, row.key, row.body, row.keep_id, row.copies])
         yield _entries(done)
     yield _entries(chain)
 
 
 def _entries(rows: list[list]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["bucket", "key", "body", "keep_id", "group_size"])
-    return frame.astype({"keep_id": "Int64"})
+    return pd.DataFrame(rows, columns=["bucket", "key", "body", "keep_id", "group_size"])
 
 
 def build_index(docs: DataFrame) -> DataFrame:
     """The index of all distinct texts: bucket, key, text_sha256, keep_id, group_size."""
-    texts = docs.select("doc_id", normalised().alias("body")).withColumn("key", F.xxhash64("body"))
+    texts = docs.select(filled_id(), normalised().alias("body")).withColumn("key", F.xxhash64("body"))
     prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int").alias("prefix")
     counts = np.zeros(1 << MAX_DEPTH, dtype=np.int64)
     for row in texts.select("key").distinct().groupBy(prefix).count().collect():
         counts[row["prefix"]] = row["count"]
-    directory = grow_directory(counts)
+    # Beyond what the deepest directory spreads, buckets grow; their owners stream them from sorted files.
+    directory = grow_directory(counts, max(BUCKET_KEYS, int(counts.sum()) >> MAX_DEPTH - 2))
     gathered = texts.mapInPandas(_gather(directory), "bucket int, key long, body string, keep_id long, copies long")
-    owned = gathered.repartition(int(directory.max()) + 1, "bucket")
+    owned = gathered.repartitionById(int(directory.max()) + 1, "bucket")
     entries = owned.sortWithinPartitions("key").mapInPandas(_chain, "bucket int, key long, body string, keep_id long, group_size long")
-    return stored(entries.select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"), "text-index")
+    return stored(entries.select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), real_id("keep_id"), "group_size"), "text-index")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import body, stored
+from strata.llm.common import body, filled_id, real_id, stored
 from strata.llm.text_arrays import chunks, split_words
 
 ORDER = 4
@@ -121,7 +121,7 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
         train = np.bincount(place, weights=np.concatenate([n for _, n in found]), minlength=len(keys)).astype(np.int64)
         yield pd.DataFrame({
-            "bag": [task << 32 | number], "ids": [[None if pd.isna(i) else int(i) for i in bag["doc_id"]]], "learned": [learned],
+            "bag": [task << 32 | number], "ids": [bag["doc_id"].to_numpy()], "learned": [learned],
             "runs": [runs], "keys": [keys.view(np.int64)], "train": [train],
         })
 
@@ -161,7 +161,7 @@ def code_lengths(docs: DataFrame, learned: Column) -> DataFrame:
     text counts as empty, which leaves the end alone.  Without a text to learn
     from, all bytes and the end are equally likely.  An empty table gives no rows.
     """
-    bags = stored(docs.select("doc_id", body().alias("body"), F.coalesce(learned, F.lit(False)).alias("learned")).mapInPandas(_pack, _BAG), "text-bags")
+    bags = stored(docs.select(filled_id(), body().alias("body"), F.coalesce(learned, F.lit(False)).alias("learned")).mapInPandas(_pack, _BAG), "text-bags")
     entries = bags.select(F.col("bag").alias("holder"), F.explode(F.arrays_zip("keys", "train")).alias("entry")).select(
         "holder", F.col("entry.keys").alias("key"), F.col("entry.train").alias("n"))
     counts = stored(entries.groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
@@ -192,9 +192,9 @@ def code_lengths(docs: DataFrame, learned: Column) -> DataFrame:
             hits.append(np.bincount(doc, weights=count > 0, minlength=len(texts)).astype(np.int64) + (ends > 0))
             sizes.append(size + 1)
         return pd.DataFrame({
-            "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.ids], dtype="Int64"), "learned": row.learned,
+            "doc_id": row.ids, "learned": row.learned,
             "n_tokens": np.concatenate(sizes), "n_known": np.concatenate(hits), "train_tokens": tokens,
             "base_score": np.concatenate(bases), "score": np.concatenate(scores),
         })
     return bags.drop("keys", "train").groupBy("bag").cogroup(looked_up.groupBy("holder")).applyInPandas(
-        score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumn("doc_id", real_id())

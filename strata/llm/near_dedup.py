@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import body, stored
+from strata.llm.common import body, filled_id, real_id, stored
 from strata.llm.components import connected_components
 from strata.llm.text_arrays import chunks, mix, shingle_sets
 
@@ -158,8 +158,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     than ``BLOCK`` classes are compared slice by slice, so that none has to fit
     into one task.  A link at exactly 75 % escapes all bands once in 40 million.
     """
-    sets = stored(docs.select("doc_id", body().alias("body")).mapInPandas(
-        _describe, "doc_id long, n_shingles long, sum long, mix long, keys array<long>, tokens binary"), "shingle-sets")
+    sets = stored(docs.select(filled_id(), body().alias("body")).mapInPandas(
+        _describe, "doc_id long, n_shingles long, sum long, mix long, keys array<long>, tokens binary").withColumn("doc_id", real_id()), "shingle-sets")
     same = ["n_shingles", "sum", "mix"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
     members = stored(sets.select("doc_id", *same, "keys").join(classes, same, "left").select(

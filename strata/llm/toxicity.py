@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from strata.llm.common import body
+from strata.llm.common import body, filled_id, real_id
 from strata.llm.quality import labelled_sample
 from strata.llm.text_arrays import LETTERS, chunks, hash_words, split_words
 
@@ -128,5 +128,5 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
         for batch in batches:
             scores = [model.expected(found) if model else 0.0 for texts in chunks(batch["body"]) for found in text_features(texts)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "severity": np.array(scores, dtype=float)})
-    scored = docs.select("doc_id", body().alias("body")).mapInPandas(run, "doc_id long, severity double")
-    return scored.selectExpr("doc_id", "severity", "cast(round(severity) as int) as grade", "severity >= 0.5 as toxic")
+    scored = docs.select(filled_id(), body().alias("body")).mapInPandas(run, "doc_id long, severity double")
+    return scored.withColumn("doc_id", real_id()).selectExpr("doc_id", "severity", "cast(round(severity) as int) as grade", "severity >= 0.5 as toxic")

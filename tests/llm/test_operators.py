@@ -263,3 +263,13 @@ def test_nearest_vectors(spark):
     hits = sum(len(set(np.argsort(-scores[q])[:20]) & set(g["vec_id"])) for q, g in found.groupby("query_id"))
     assert found["query_id"].nunique() == 20 and hits >= 0.9 * 400 and found["vec_id"].max() < 400
     assert nearest_vectors(frame.where("vec_id > 899 and vec_id < 904")).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    ids = [2**60 + 1, 2**60 + 3, None]
+    rows = [(i, f"word{n} " + " ".join(BASE), "a") for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    for run in (exact_duplicates, near_duplicates, lambda d: score_toxicity(d, None), lambda d: code_lengths(d, F.lit(True))):
+        assert {r["doc_id"] for r in run(docs).collect()} == set(ids)
+    assert all(r["kept"] and r["keep_id"] == r["doc_id"] for r in exact_duplicates(docs).collect())
+    assert {r["component_id"] for r in near_duplicates(docs).collect()} == {2**60 + 1, None}
