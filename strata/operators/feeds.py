@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.timeparse import parse_date, parse_utc_timestamp
-from strata.operators.timeline import periods
+from strata.operators.timeline import periods, time_slice, with_neighbour
 
 MONEY = "decimal(12,2)"
 
@@ -140,3 +140,26 @@ def fleet_inspection_backlog(fleet: DataFrame, max_days: int = 90) -> DataFrame:
 def rig_status_history(fleet: DataFrame) -> DataFrame:
     """Periods in which each rig of the typed fleet table kept one status."""
     return periods(fleet, "rig_name", "status", "timestamp", "rig_id")
+
+
+_DAY_US = 86_400_000_000
+
+
+def fleet_monthly_production(fleet: DataFrame) -> DataFrame:
+    """Barrels per operator and month from the daily rates that rigs report now and then.
+
+    A record's rate holds until its rig's next record; stretches are divided at
+    the start of each month (UTC).
+    """
+    order = ["timestamp", "rig_id"]
+    rates = with_neighbour(fleet.select("rig_name", "operator", "daily_production_barrels", *order, time_slice("timestamp", 24 * 30)),
+                           ["rig_name"], order, ["timestamp"], "next", step=1)
+    start, end = F.unix_micros("timestamp"), F.unix_micros("next.timestamp")
+    month = lambda at: F.trunc(F.date_from_unix_date(F.floor(at / _DAY_US).cast("int")), "month")
+    months = rates.where(end > start).select(
+        "*", F.explode(F.sequence(month(start), month(end), F.expr("interval 1 month"))).alias("month"))
+    opens, closes = (F.unix_date(day).cast("long") * _DAY_US for day in ("month", F.add_months("month", 1)))
+    days = (F.least(end, closes) - F.greatest(start, opens)) / float(_DAY_US)
+    return months.withColumn("days", days).where("days > 0").groupBy("operator", "month").agg(
+        F.count_distinct("rig_name").alias("rigs"), F.sum("days").alias("rig_days"),
+        F.sum(F.col("daily_production_barrels") * F.col("days")).alias("barrels"))

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import bucket, pearson, pair_count, present, ratio
+from strata.functions.columns import bucket, holds, pearson, pair_count, present, ratio
 from strata.functions.frames import union_all
 from strata.operators.neighbours import nearest
 from strata.operators.quality import Rule
@@ -539,3 +539,20 @@ def similar_artists(songs: DataFrame, k: int = 5, min_songs: int = 5) -> DataFra
     """The ``k`` artists whose style is nearest to each artist's."""
     return nearest(artist_styles(songs, min_songs), "artist_name", ["tempo", "loudness", "duration"], k).select(
         "artist_name", F.col("rank").alias("similarity_rank"), F.col("other").alias("similar_artist"), "distance")
+
+
+def song_years_filled(songs: DataFrame) -> DataFrame:
+    """Every song with its year, or else the usual year of its release.
+
+    The usual year is the known one on most of the release's rows, the earliest
+    of several.  Only songs without a year are joined to it.
+    """
+    columns = ["song_id", F.col("title").alias("song_title"), "artist_id", "release", "year"]
+    known, release = holds(F.col("year") > 0), ["artist_id", "release"]
+    usual = (songs.where(known & present("release")).groupBy(*release, "year").count()
+             .groupBy(*release).agg(F.min(F.struct((-F.col("count")).alias("n"), "year"))["year"].alias("filled_year")))
+    given = songs.where(known).select(*columns, F.col("year").alias("filled_year"), F.lit("given").alias("year_source"))
+    source = F.when(F.col("filled_year").isNotNull(), "release").otherwise("unknown")
+    filled = songs.where(~known).select(*columns).join(usual, release, "left").select(
+        "song_id", "song_title", "artist_id", "release", "year", "filled_year", source.alias("year_source"))
+    return given.unionByName(filled)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import clamp
 from strata.functions.frames import union_all
+from strata.operators.levels import bounded_running_level
 from strata.operators.sampling import top_k_by_key, uniform_key
-from strata.operators.timeline import time_slice, with_neighbour
+from strata.operators.timeline import carried, time_slice, with_neighbour
 from strata.session import measured
 
 # Metric name -> value column name of its per-metric table.
@@ -440,3 +441,73 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     columns = [column for metric, value in METRIC_COLUMNS.items()
                for column in (F.col(f"{metric}.sensor_value").alias(value), F.col(f"{metric}.timestamp").alias(f"{metric}_at"))]
     return latest.select("rig_name", *columns, outside.alias("out_of_range"))
+
+
+def drilling_cycle_report(readings: DataFrame, active_hours: int = 8, idle_hours: int = 4) -> DataFrame:
+    """Temperatures, peak pressure and range of the water level per rig and drilling cycle.
+
+    A rig's first cycle starts with its earliest reading of any kind.
+    """
+    length = (active_hours + idle_hours) * _HOUR_US
+    starts = measured(readings.groupBy("rig_name").agg(F.unix_micros(F.min("timestamp")).alias("_t0")), "cycle-starts")
+    events = unique_events(readings.where(F.col("sensor_type").isin(list(METRICS))), ["rig_name", "sensor_type", "timestamp", "sensor_value"])
+    since = F.unix_micros("timestamp") - F.col("_t0")
+    value = lambda metric, part=F.lit(True): F.when((F.col("sensor_type") == metric) & part, F.col("sensor_value"))
+    drilling = since % length < active_hours * _HOUR_US
+    return events.join(starts, "rig_name").groupBy("rig_name", F.floor(since / length).alias("cycle"), "_t0").agg(
+        F.count("*").alias("readings"), F.avg(value("temperature", drilling)).alias("drilling_temperature"),
+        F.avg(value("temperature", ~drilling)).alias("idle_temperature"), F.max(value("pressure")).alias("peak_pressure"),
+        F.min(value("water_level")).alias("lowest_water_level"), F.max(value("water_level")).alias("highest_water_level"),
+    ).withColumn("cycle_start", F.timestamp_micros(F.col("_t0") + F.col("cycle") * length)).select(
+        "rig_name", "cycle", "cycle_start", "readings", "drilling_temperature", "idle_temperature", "peak_pressure",
+        "lowest_water_level", "highest_water_level")
+
+
+def sensor_trends(readings: DataFrame) -> DataFrame:
+    """Drift of each rig's sensors per day: the slope of a least-squares line, every event once."""
+    known = readings.where(F.col("sensor_type").isin(list(METRICS)) & F.col("sensor_value").isNotNull())
+    events = unique_events(known, ["rig_name", "sensor_type", "timestamp", "sensor_value"])
+    return events.groupBy("rig_name", "sensor_type").agg(
+        F.count("*").alias("readings"), F.min("timestamp").alias("first_reading"), F.max("timestamp").alias("last_reading"),
+        F.avg("sensor_value").alias("mean_value"),
+        F.regr_slope("sensor_value", F.unix_micros("timestamp") / F.lit(float(_DAY_US))).alias("slope_per_day"))
+
+
+def rig_metrics_timeline(readings: DataFrame, step_minutes: int = 15, max_age_minutes: int = 30) -> DataFrame:
+    """The three metrics side by side at every step, each from the latest reading not too old.
+
+    A reading serves the few steps within its age limit, so it is copied to
+    those and the latest one per step wins; no series is sorted.
+    """
+    step, age = step_minutes * 60_000_000, max_age_minutes * 60_000_000
+    known = readings.where(F.col("sensor_type").isin(list(METRICS)) & F.col("sensor_value").isNotNull())
+    at = F.unix_micros("timestamp")
+    first, last = F.ceil(at / step), F.floor((at + age) / step)
+    steps = known.where(first <= last).select(
+        "rig_name", "sensor_type", "timestamp", "event_id", "sensor_value", F.explode(F.sequence(first, last)).alias("_step"))
+    latest = {value: F.max(F.when(F.col("sensor_type") == metric, F.struct("timestamp", "event_id", "sensor_value")))["sensor_value"].alias(value)
+              for metric, value in METRIC_COLUMNS.items()}
+    return steps.groupBy("rig_name", "_step").agg(*latest.values()).select(
+        "rig_name", F.timestamp_micros(F.col("_step") * step).alias("slot"), *latest)
+
+
+def water_level_audit(readings: DataFrame, flows: DataFrame, start: float = 120.0) -> DataFrame:
+    """Measured water level per rig and day against the level its tank flows add up to.
+
+    Readings and flows are put on one timeline, and each reading takes the
+    level after the last flow before it (``start`` before the first).
+    """
+    known = readings.where((F.col("sensor_type") == "water_level") & F.col("sensor_value").isNotNull())
+    measured_levels = unique_events(known, ["rig_name", "timestamp", "sensor_value"]).join(
+        flows.select("rig_name").distinct(), "rig_name", "left_semi")
+    nothing = F.lit(None).cast("double")
+    timeline = union_all([
+        bounded_running_level(flows).select("rig_name", F.col("flow_time").alias("at"), F.col("flow_id").alias("tie"), "level", nothing.alias("value")),
+        measured_levels.select("rig_name", F.col("timestamp").alias("at"), F.lit(2**63 - 1).alias("tie"), nothing.alias("level"),
+                               F.col("sensor_value").alias("value"))])
+    placed = carried(timeline.select("*", time_slice("at")), ["rig_name"], ["at", "tie"], "level", "last_level")
+    expected = F.coalesce("last_level", F.lit(start))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("at") / _DAY_US).cast("int"))
+    return placed.where(F.col("value").isNotNull()).groupBy("rig_name", day.alias("reading_date")).agg(
+        F.count("*").alias("readings"), F.avg("value").alias("measured_level"), F.avg(expected).alias("expected_level"),
+        F.round(F.max(F.abs(F.col("value") - expected)), 4).alias("largest_gap"))

@@ -63,3 +63,14 @@ def periods(rows: DataFrame, key: str, value: str, at: str, tie: str) -> DataFra
     return followed.select(
         key, F.col("period").cast("int").alias("period"), value, F.col(at).alias("valid_from"), F.col(f"_next.{at}").alias("valid_to"),
         (F.coalesce("_next._row", F.col("_rows") + 1) - F.col("_row")).alias("records"), F.col("_next").isNull().alias("is_current"))
+
+
+def carried(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the last known value of ``column`` at or before each row, null before the first one."""
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col(column).isNotNull(), F.struct(*order))
+    borders = rows.groupBy(*keys, SLICE).agg(F.max_by(column, known).alias("_edge")).select(
+        *keys, SLICE, F.last("_edge", ignorenulls=True).over(earlier).alias("_beyond"))
+    return (rows.withColumn("_here", F.last(column, ignorenulls=True).over(so_far)).join(borders, [*keys, SLICE])
+            .withColumn(name, F.coalesce("_here", "_beyond")).drop("_here", "_beyond"))

@@ -183,3 +183,18 @@ WITH f AS ({TYPED_FLEET_FEED_SQL}),
      g AS (SELECT rig_name, period, any_value(status) AS status, min(timestamp) AS valid_from, count(*) AS records FROM p GROUP BY 1, 2)
 SELECT rig_name, CAST(period AS INTEGER), status, valid_from, lead(valid_from) OVER w AS valid_to, records, lead(period) OVER w IS NULL AS is_current
 FROM g WINDOW w AS (PARTITION BY rig_name ORDER BY period)"""
+
+
+def fleet_monthly_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Barrels produced per operator and month, from the landed fleet feed table."""
+    typed, _ = ops.fleet_feed_typed(read_table(spark, source_dir, "fleet_feed"))
+    return ops.fleet_monthly_production(measured(typed, "typed-fleet"))
+
+
+FLEET_MONTHLY_PRODUCTION_SQL = f"""
+WITH f AS (SELECT *, timezone('UTC', timestamp) AS a, lead(timezone('UTC', timestamp)) OVER (PARTITION BY rig_name ORDER BY timestamp, rig_id) AS b
+           FROM ({TYPED_FLEET_FEED_SQL}) x),
+     m AS (SELECT *, unnest(generate_series(date_trunc('month', a), date_trunc('month', b), INTERVAL 1 MONTH)) AS month FROM f WHERE b > a),
+     d AS (SELECT *, (epoch_us(least(b, month + INTERVAL 1 MONTH)) - epoch_us(greatest(a, month))) / 86400000000.0 AS days FROM m)
+SELECT operator, CAST(month AS DATE) AS month, count(DISTINCT rig_name) AS rigs, sum(days) AS rig_days, sum(daily_production_barrels * days) AS barrels
+FROM d WHERE days > 0 GROUP BY ALL"""

@@ -477,3 +477,16 @@ WITH m AS (SELECT artist_name, avg(tempo) AS t, avg(loudness) AS l, avg(duration
            FROM s a JOIN s b ON a.artist_name <> b.artist_name)
 SELECT artist_name, CAST(row_number() OVER (PARTITION BY artist_name ORDER BY distance, other) AS INTEGER) AS similarity_rank, other, distance
 FROM p QUALIFY similarity_rank <= 5"""
+
+
+def song_years_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every song with its year, or else the usual year of its release."""
+    return ops.song_years_filled(_bronze(spark, source_dir))
+
+
+SONG_YEARS_FILLED_SQL = """
+WITH c AS (SELECT artist_id, release, year, count(*) AS n FROM song_rows WHERE year > 0 AND trim(release) <> '' GROUP BY 1, 2, 3),
+     u AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY artist_id, release ORDER BY n DESC, year) = 1)
+SELECT song_id, title, s.artist_id, s.release, s.year, CASE WHEN s.year > 0 THEN s.year ELSE u.year END AS filled_year,
+       CASE WHEN s.year > 0 THEN 'given' WHEN u.year IS NOT NULL THEN 'release' ELSE 'unknown' END AS year_source
+FROM song_rows s LEFT JOIN u ON s.artist_id = u.artist_id AND s.release = u.release"""

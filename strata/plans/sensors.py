@@ -361,3 +361,47 @@ SELECT *, CAST(coalesce(temperature_f NOT BETWEEN 150 AND 350, false) AS INTEGER
           + CAST(coalesce(pressure_psi NOT BETWEEN 2000 AND 5000, false) AS INTEGER)
           + CAST(coalesce(water_level_feet NOT BETWEEN 80 AND 450, false) AS INTEGER) AS out_of_range
 FROM l"""
+
+
+def drilling_cycle_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Temperatures, pressure and water level per rig and 12-hour drilling cycle."""
+    return ops.drilling_cycle_report(_readings(spark, source_dir))
+
+
+def sensor_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drift per day of each rig's temperature, pressure and water level."""
+    return ops.sensor_trends(_readings(spark, source_dir))
+
+
+def rig_metrics_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three metrics of each rig side by side every quarter hour."""
+    return ops.rig_metrics_timeline(_readings(spark, source_dir))
+
+
+def water_level_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measured water level per rig and day against the level its tank flows add up to."""
+    return ops.water_level_audit(_readings(spark, source_dir), read_table(spark, source_dir, "tank_flows"))
+
+
+DRILLING_CYCLE_REPORT_SQL = f"""
+WITH t AS (SELECT rig_name, min(epoch_us(timestamp)) AS t0 FROM rig_sensor_events GROUP BY 1),
+     e AS (SELECT e.*, t0, (epoch_us(timestamp) - t0) // 43200000000 AS cycle, (epoch_us(timestamp) - t0) % 43200000000 < 28800000000 AS drilling
+           FROM ({_EVENTS}) e JOIN t USING (rig_name))
+SELECT rig_name, cycle, make_timestamptz(t0 + cycle * 43200000000) AS cycle_start, count(*) AS readings,
+       avg(sensor_value) FILTER (WHERE sensor_type = 'temperature' AND drilling) AS drilling_temperature,
+       avg(sensor_value) FILTER (WHERE sensor_type = 'temperature' AND NOT drilling) AS idle_temperature,
+       max(sensor_value) FILTER (WHERE sensor_type = 'pressure') AS peak_pressure,
+       min(sensor_value) FILTER (WHERE sensor_type = 'water_level') AS lowest_water_level,
+       max(sensor_value) FILTER (WHERE sensor_type = 'water_level') AS highest_water_level
+FROM e GROUP BY rig_name, cycle, t0"""
+SENSOR_TRENDS_SQL = f"""
+SELECT rig_name, sensor_type, count(*) AS readings, min(timestamp) AS first_reading, max(timestamp) AS last_reading,
+       avg(sensor_value) AS mean_value,
+       CASE WHEN min(timestamp) < max(timestamp) THEN regr_slope(sensor_value, epoch_us(timestamp) / 86400000000.0) END AS slope_per_day
+FROM ({_EVENTS}) e WHERE sensor_value IS NOT NULL GROUP BY 1, 2"""
+RIG_METRICS_TIMELINE_SQL = f"""
+WITH r AS (SELECT * FROM rig_sensor_events WHERE {_KNOWN}),
+     s AS (SELECT *, unnest(range((epoch_us(timestamp) + 899999999) // 900000000, (epoch_us(timestamp) + 1800000000) // 900000000 + 1)) AS step FROM r)
+SELECT rig_name, make_timestamptz(step * 900000000) AS slot,
+       {", ".join(f"arg_max(sensor_value, (timestamp, event_id)) FILTER (WHERE sensor_type = '{m}') AS {v}" for m, v in ops.METRIC_COLUMNS.items())}
+FROM s GROUP BY rig_name, step"""

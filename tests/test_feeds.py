@@ -127,3 +127,10 @@ def test_generated_times_do_not_depend_on_the_session_zone(spark):
     assert rows[0] == rows[1]
     latest = max(r.split("order_timestamp='")[1][:19] for r in rows[0])
     assert latest <= "2026-12-31T23:30:00"
+
+
+def test_production_is_divided_between_months(spark):
+    rows = [("1", "r", "o", 2400, dt.datetime(2026, 1, 30, 12)), ("2", "r", "p", 9, dt.datetime(2026, 2, 2))]
+    fleet = spark.createDataFrame(rows, "rig_id string, rig_name string, operator string, daily_production_barrels int, timestamp timestamp")
+    got = sorted(tuple(r) for r in ops.fleet_monthly_production(fleet).collect())
+    assert got == [("o", dt.date(2026, 1, 1), 1, 1.5, 3600.0), ("o", dt.date(2026, 2, 1), 1, 1.0, 2400.0)]

@@ -170,7 +170,7 @@ def test_directory_takes_the_usual_spelling(spark):
     assert got == {"a": ("Zed", "x", 1.0, 3.0, 2, 2), "b": (None, None, None, None, 0, 0)}
 
 
-@pytest.mark.parametrize("name", ["artist_directory", "similar_artists"])
+@pytest.mark.parametrize("name", ["artist_directory", "similar_artists", "song_years_filled"])
 def test_artist_tables_match_duckdb(spark, odd_dir, name):
     assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
 

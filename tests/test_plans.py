@@ -15,7 +15,7 @@ STORING = {"orders_refresh", "rig_events_refresh", "pos_daily_refresh", "refresh
            "rig_tables_previews", "ingest_order_feed", "ingest_fleet_feed",
            "write_json_batches_roundtrip", "stored_rig_tables_previews", "orders_checks_report", "songs_quarantine",
            "sensor_chart_report", "rig_tables_report"}
-USE_PYTHON = {"bounded_running_level", "similar_artists"}
+USE_PYTHON = {"bounded_running_level", "similar_artists", "water_level_audit"}
 
 
 def _plans():

@@ -193,3 +193,23 @@ def test_failure_risk_counts_match_pandas(spark, odd_dir):
     got = {r.rig_name: (r.events, r.readings, r.out_of_range, r.spikes, r.missing_values, r.unknown_types,
                         round(r.risk_score, 9)) for r in plans.rig_failure_risk(spark, odd_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["drilling_cycle_report", "sensor_trends", "rig_metrics_timeline"])
+def test_cycle_trend_and_timeline_match_duckdb(spark, odd_dir, name):
+    assert_same(getattr(plans, name)(spark, odd_dir), duck(odd_dir), getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_timeline_fills_short_gaps_only(spark):
+    rows = [(f"e{m}", "r", "temperature", v, T0 + dt.timedelta(minutes=m)) for m, v in ((0, 250.0), (50, 260.0))]
+    got = {(r.slot - T0).seconds // 60: r.temperature_f for r in ops.rig_metrics_timeline(readings(spark, rows)).collect()}
+    assert got == {0: 250.0, 15: 250.0, 30: 250.0, 60: 260.0, 75: 260.0}
+
+
+def test_audit_takes_the_level_after_the_last_flow(spark):
+    at = lambda hour, minute=0: T0 + dt.timedelta(hours=hour, minutes=minute)
+    flows = spark.createDataFrame([(1, "r", at(8), -100.0), (2, "r", at(9), 10.0)], "flow_id long, rig_name string, flow_time timestamp, change_feet double")
+    rows = [("a", "r", "water_level", 120.0, at(7, 59)), ("b", "r", "water_level", 85.0, at(8)), ("b", "r", "water_level", 85.0, at(8)),
+            ("c", "r", "water_level", 90.0, at(9, 30)), ("d", "r", "water_level", 97.5, at(60)), ("e", "other", "water_level", 1.0, at(1))]
+    got = sorted(tuple(r)[2:] for r in ops.water_level_audit(readings(spark, rows), flows).collect())
+    assert got == [(1, 97.5, 90.0, 7.5), (3, pytest.approx(295 / 3), pytest.approx(290 / 3), 5.0)]
