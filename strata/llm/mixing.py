@@ -36,25 +36,38 @@ def word_targets(sizes: Sequence[int], weights: Sequence[float], repeat: float =
     return targets
 
 
+def _set_bits(number: int) -> np.ndarray:
+    """Places of the bits that are set."""
+    data = np.frombuffer(number.to_bytes(number.bit_length() // 8 + 1, "little"), dtype=np.uint8)
+    at = np.flatnonzero(data)
+    place, bit = np.nonzero(np.unpackbits(data[at, None], axis=1, bitorder="little"))
+    return at[place] * 8 + bit
+
+
 def _fill(lengths: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:
     """How many documents of each length come nearest to ``gap`` words from below.
 
-    A bounded knapsack: bit n of ``reach`` tells whether some choice has n words.
+    A bounded knapsack: bit n of ``reach`` tells whether some choice has n words,
+    and ``step`` holds the step that first reached n.  Walking back from the best
+    number gives the choice.
     """
-    reach, steps, mask = 1, [], (1 << (gap + 1)) - 1
+    reach, used, mask = 1, [], (1 << (gap + 1)) - 1
+    step = np.zeros(gap + 1, dtype=np.int32)
     for i in np.argsort(lengths, kind="stable"):
         length, chunk = int(lengths[i]), 1
         left = min(int(counts[i]), gap // length) if length else 0
         while left and not reach >> gap & 1:
             use = min(chunk, left)
-            steps.append((i, use, reach))
-            reach |= reach << (use * length) & mask
+            used.append((i, use))
+            new = reach << (use * length) & mask & ~reach
+            step[_set_bits(new)] = len(used)
+            reach |= new
             left, chunk = left - use, chunk * 2
     taken, at = np.zeros_like(counts), reach.bit_length() - 1
-    for i, use, before in reversed(steps):
-        if not before >> at & 1:
-            taken[i] += use
-            at -= use * int(lengths[i])
+    while at:
+        i, use = used[step[at] - 1]
+        taken[i] += use
+        at -= use * int(lengths[i])
     return taken
 
 

@@ -23,6 +23,8 @@ from strata.llm.text_arrays import byte_hashes, chunks, mix
 
 WINDOW, GRAM = 50, 16
 REACH = WINDOW - GRAM  # starts of windows before their anchor
+OWNERS, OWNED_BYTES = 256, 1 << 27
+PART = 40  # bits for places in one text; texts that share a doc_id follow one another
 _PLACE = np.uint64(2**30 - 1)
 
 
@@ -58,20 +60,22 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return data, text[start[new]], hashes[place[new]], place[new], start[new], start[last]
 
 
-def _deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _deal(owners: int):
     """Anchor hashes and their documents, packed for the task that owns each part of the hashes."""
-    for batch in batches:
-        at = 0
-        for run in chunks(batch["body"]):
-            ids = batch["doc_id"].to_numpy()[at:at + len(run)]
-            at += len(run)
-            _, text, found, *_ = anchors(run)
-            owner = (found >> np.uint64(56)).astype(np.int64)
-            order = np.argsort(owner, kind="stable")
-            parts, first = np.unique(owner[order], return_index=True)
-            split = lambda values: [v.tobytes() for v in np.split(values[order], first[1:])]
-            if len(parts):
-                yield pd.DataFrame({"owner": parts, "hashes": split(found), "docs": split(ids[text].astype("<i8"))})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = 0
+            for texts in chunks(batch["body"]):
+                ids = batch["doc_id"].to_numpy()[at:at + len(texts)]
+                at += len(texts)
+                _, text, found, *_ = anchors(texts)
+                owner = ((found >> np.uint64(32)) % np.uint64(owners)).astype(np.int64)
+                order = np.argsort(owner, kind="stable")
+                parts, first = np.unique(owner[order], return_index=True)
+                split = lambda values: [v.tobytes() for v in np.split(values[order], first[1:])]
+                if len(parts):
+                    yield pd.DataFrame({"owner": parts, "hashes": split(found), "docs": split(ids[text].astype("<i8"))})
+    return run
 
 
 def _shared(frame: pd.DataFrame) -> pd.DataFrame:
@@ -96,13 +100,13 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = batch.iloc[at:at + len(run)]
             at += len(run)
             data, text, found, place, first, last = anchors(run)
-            raw, ids = data.tobytes(), rows["doc_id"].to_numpy()
+            raw, ids, part = data.tobytes(), rows["doc_id"].to_numpy(), rows["part"].to_numpy()
             begin = np.concatenate([[0], np.cumsum([len(t) for t in run])])
             wanted = [np.unique(np.frombuffer(b"".join(a), "<u8")) for a in rows["anchors"]]
             bounds = np.searchsorted(text, np.arange(len(run) + 1))
             keep = np.concatenate([np.isin(found[a:b], w) for a, b, w in zip(bounds, bounds[1:], wanted)])
             text, found, place, first, last = (x[keep] for x in (text, found, place, first, last))
-            yield pd.DataFrame({"hash": found.view(np.int64), "doc_id": ids[text], "start": first - begin[text], "before": place - first,
+            yield pd.DataFrame({"hash": found.view(np.int64), "doc_id": ids[text], "start": first - begin[text] + (part[text] << PART), "before": place - first,
                                 "context": [raw[a:b + WINDOW] for a, b in zip(first, last)]})
 
 
@@ -169,14 +173,15 @@ def _cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for text, firsts, stops in zip(batch["body"], batch["firsts"], batch["stops"]):
+        for text, part, firsts, stops in zip(batch["body"], batch["part"], batch["firsts"], batch["stops"]):
             data = np.frombuffer(text.encode(), dtype=np.uint8)
+            own = firsts >> PART == part
+            firsts, stops = firsts[own] - (part << PART), stops[own] - (part << PART)
             depth = np.bincount(firsts, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
             rows.append((int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), hashlib.sha256(data[~gone].tobytes()).hexdigest()))
         out = pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256"])
-        out.insert(0, "doc_id", batch["doc_id"])
-        yield out
+        yield pd.concat([batch[["doc_id", "hash"]], out], axis=1)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -186,24 +191,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     overlap, and never cross documents.  Returns doc_id, n_bytes, n_removed,
     n_spans and kept_sha256 (of the bytes left).  Null text counts as empty.
     Rows without a doc_id stay whole and take nothing from others; rows that
-    repeat a doc_id and its text give equal rows.  An empty table gives no rows.
+    repeat a doc_id and its text give equal rows.  Different texts under one
+    doc_id are judged apart, and neither is earlier than the other.  An empty
+    table gives no rows.
     """
     data = body().cast("binary")
     key = ["hash", "n_bytes", "sha"]
     texts = stored(docs.select("doc_id", F.xxhash64(body()).alias("hash"), F.octet_length(body()).cast("long").alias("n_bytes"), F.sha2(data, 256).alias("sha")), "text-digests")
     firsts = texts.where("doc_id is not null").groupBy(*key).agg(F.min("doc_id").alias("first"))
-    marked = stored(texts.join(firsts, key, "left").select("doc_id", "n_bytes", "sha", (F.col("doc_id") > F.col("first")).alias("copy")), "text-copies")
+    marked = stored(texts.join(firsts, key, "left").select("doc_id", "hash", "n_bytes", "sha", (F.col("doc_id") > F.col("first")).alias("copy")), "text-copies")
     usable = docs.where("doc_id is not null").select("doc_id", body().alias("body"))
-    dealt = usable.mapInPandas(_deal, "owner int, hashes binary, docs binary")
+    owners = max(OWNERS, (texts.agg(F.sum("n_bytes")).first()[0] or 0) // OWNED_BYTES)
+    dealt = usable.mapInPandas(_deal(owners), "owner int, hashes binary, docs binary")
     shared = dealt.groupBy("owner").applyInPandas(_shared, "doc_id long, anchors binary").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    originals = marked.where("doc_id is not null and not copy").select("doc_id").distinct()
-    suspects = stored(usable.join(shared.join(originals, "doc_id").hint("merge"), "doc_id"), "repeat-suspects")
+    originals = marked.where("doc_id is not null and not copy").groupBy("doc_id").agg(F.sort_array(F.collect_set("hash")).alias("own"))
+    part = F.array_position("own", F.xxhash64("body")) - 1
+    suspects = stored(usable.join(shared.join(originals, "doc_id").hint("merge"), "doc_id").select(
+        "doc_id", "body", "anchors", part.alias("part")).where("part >= 0"), "repeat-suspects")
     contexts = suspects.mapInPandas(_contexts, "hash long, doc_id long, start long, before long, context binary")
     covered = contexts.repartition("hash").sortWithinPartitions("hash").mapInPandas(_cover, "doc_id long, first long, stop long")
     spans = covered.groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("stop").alias("stops"))
-    removed = suspects.select("doc_id", "body").join(spans, "doc_id").mapInPandas(_remove, "doc_id long, n_removed long, n_spans long, kept_sha256 string").distinct()
+    removed = suspects.select("doc_id", F.xxhash64("body").alias("hash"), "body", "part").join(spans, "doc_id").mapInPandas(
+        _remove, "doc_id long, hash long, n_removed long, n_spans long, kept_sha256 string").distinct()
     whole = F.col("copy") & (F.col("n_bytes") >= WINDOW)
-    return marked.join(removed, "doc_id", "left").select(
+    return marked.join(removed, ["doc_id", "hash"], "left").select(
         "doc_id", "n_bytes", F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(whole, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("kept_sha256", "sha")).alias("kept_sha256"))

@@ -21,7 +21,6 @@ FIT_ROWS = 12_000
 FEATURES = 4096
 CLEAR = 3.0
 STEM = 4
-SEVERE = 3
 
 
 def text_features(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -89,21 +88,13 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, ra
     return OrdinalModel(names[chosen], weights, np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])])))
 
 
-def grade(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Grades from labels that only say toxic or not: 0 clean, 1 toxic, 2 severe.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> OrdinalModel | None:
+    """Learn from at most ``rows`` labelled documents; None without labelled words.
 
-    A toxic text is severe when it holds ``SEVERE`` or more features that occur
-    in at least five toxic texts and in no clean one.
+    ``labels.toxic`` holds the grades, from 0 for clean text.  The model has a
+    threshold for each grade above 0 that the labels hold, so labels that only say
+    toxic or not give one, and the severity is then the chance that a text is toxic.
     """
-    names, place = np.unique(np.concatenate(rows), return_inverse=True)
-    marked = np.repeat(toxic > 0, [len(r) for r in rows])
-    only = (np.bincount(place, weights=marked) >= 5) & (np.bincount(place, weights=~marked) == 0)
-    hits = np.bincount(np.repeat(np.arange(len(rows)), [len(r) for r in rows]), weights=only[place], minlength=len(rows))
-    return np.where(toxic > 0, 1 + (hits >= SEVERE), 0)
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> OrdinalModel | None:
-    """Learn from at most ``rows`` labelled documents; None without labelled words."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             at = 0
@@ -115,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Or
     sets = [np.frombuffer(f, dtype=np.uint64) for f in found["features"]]
     if not sum(map(len, sets)):
         return None
-    return fit_ordinal(sets, grade(sets, found["label"].to_numpy()))
+    return fit_ordinal(sets, found["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -22,7 +23,7 @@ from strata.llm.near_dedup import near_duplicates
 from strata.llm.quality import AttentionModel, fit_quality, score_quality
 from strata.llm.repeats import remove_repeats
 from strata.llm.sharding import minimax_shards
-from strata.llm.toxicity import fit_toxicity, score_toxicity
+from strata.llm.toxicity import fit_ordinal, fit_toxicity, score_toxicity
 from strata.llm.vectors import nearest_vectors
 
 DRAW = np.random.default_rng(3)
@@ -179,6 +180,14 @@ def test_repeated_passages(docs):
     assert got == want and want[10][0] > 200
 
 
+def test_repeats_of_different_texts_under_one_id(spark):
+    shared, other = " ".join(BASE[:20]), " ".join(BASE[40:60])
+    texts = [(1, f"{shared} one"), (1, f"{other} and more of it"), (2, f"two {other} {shared}"), (3, "x" * 10), (3, f"three, {shared}"), (3, f"{shared} one")]
+    rows = remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = {(1, texts[0][1]), (1, texts[1][1]), (2, "two "), (3, texts[3][1]), (3, "three,"), (3, "")}
+    assert {(r["doc_id"], r["kept_sha256"]) for r in rows} == {(i, hashlib.sha256(t.encode()).hexdigest()) for i, t in left}
+
+
 def test_code_lengths(docs):
     rows = code_lengths(docs, F.col("doc_id") % 4 != 0).collect()
     tokens = [(i, [x.translate({c: c + 32 for c in range(65, 91)}) for x in split(t)] + [None]) for i, t, _ in ROWS]
@@ -237,6 +246,45 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
     assert np.mean([toxic[i] == (k == 2) for i, k in held]) > 0.95
 
 
+def test_severity_learns_every_grade_of_the_labels():
+    # Each text is a set of features made up for the test; its grade is the number of foul ones.
+    draw = np.random.default_rng(8)
+    foul = [draw.choice(4, int(draw.integers(0, 4)), replace=False) for _ in range(600)]
+    rows = [np.unique(np.concatenate([f, draw.integers(10, 40, 8)])).astype(np.uint64) for f in foul]
+    grades = np.array([len(f) for f in foul])
+    model = fit_ordinal(rows[:400], grades[:400])
+    assert len(model.thresholds) == 3 and (np.diff(model.thresholds) > 0).all()
+    weight = dict(zip(model.features.tolist(), model.weights))
+    for found, grade in zip(rows[400:], grades[400:]):
+        total = sum(weight.get(f, 0.0) for f in found.tolist())
+        chances = [1 / (1 + math.exp(t - total)) for t in model.thresholds]
+        assert model.expected(found) == pytest.approx(sum(chances))
+    assert np.mean([round(model.expected(found)) == grade for found, grade in zip(rows[400:], grades[400:])]) > 0.95
+
+
+def test_budget_is_met_as_closely_as_any_choice_of_documents():
+    draw = np.random.default_rng(4)
+    for _ in range(200):
+        lengths = np.unique(draw.integers(1, 30, int(draw.integers(1, 5))))
+        counts = draw.integers(0, 4, len(lengths))
+        budget = int(draw.integers(0, 120))
+        sums = {sum(n * int(x) for n, x in zip(choice, lengths)) for choice in itertools.product(*(range(c + 1) for c in counts))}
+        taken = fit_budget(lengths, counts, budget)
+        assert (taken <= counts).all() and (taken * lengths).sum() == max(s for s in sums if s <= budget)
+
+
+def test_attention_score_follows_its_definition():
+    model = AttentionModel(DRAW.normal(size=(9, 14)))
+    model.parts = [DRAW.normal(size=part.shape) for part in model.parts]
+    encode, shift, view, gate, weigh, score, base = model.parts
+    bags = [DRAW.normal(size=(n, 14)) for n in (1, 2, 6)]
+    for bag, got in zip(bags, model.forward(np.concatenate(bags), np.array([1, 2, 6]))[0]):
+        hidden = [np.tanh((p - model.mean) / model.scale @ encode + shift) for p in bag]
+        pulls = [math.exp(sum(np.tanh(h @ view) / (1 + np.exp(-(h @ gate))) * weigh)) for h in hidden]
+        mean = sum(p * h for p, h in zip(pulls, hidden)) / sum(pulls)
+        assert got == pytest.approx(1 / (1 + math.exp(-(mean @ score + base[0]))))
+
+
 def test_attention_gradient():
     features, passages, labels = DRAW.normal(size=(9, 14)), np.array([2, 3, 4]), np.array([0.0, 1.0, 1.0])
     model = AttentionModel(features)
