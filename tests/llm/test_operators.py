@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_copies, mix
+from corpus_pipeline import drop_exact_copies, drop_near_copies, encode, mix
 from strata.llm.byte_pair import PATTERN, PrefixEncoding, encode_documents, load_vocabulary, round_trip
 from strata.llm.exact_dedup import exact_duplicates, grow_directory
 from strata.llm.language_model import code_lengths
@@ -163,6 +163,15 @@ def test_different_texts_may_share_an_id(spark):
     assert mix(spark, frame, "").count() == sum(taken.values())
 
 
+def test_pipeline_keeps_one_row_of_each_text_and_encodes_it(spark, docs):
+    kept = drop_exact_copies(spark, docs, "")
+    plain = lambda text: re.sub(r"[\x20\x09-\x0D]+", " ", text or "")
+    assert kept.columns == docs.columns
+    assert sorted(plain(r["text"]) for r in kept.collect()) == sorted({plain(text) for _, text, _ in ROWS})
+    assert encode(spark, docs, "").count() == len(ROWS)
+    assert drop_exact_copies(spark, docs.where("false"), "").count() == 0
+
+
 def test_repeated_passages(docs):
     texts = {i: (t or "").encode() for i, t, _ in ROWS if i}
     first: dict[bytes, int] = {}
