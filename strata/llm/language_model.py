@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from strata.llm.common import body, filled_id, real_id, stored
 from strata.llm.text_arrays import chunks, split_words
 
-ORDER = 4
-BAG_LETTERS = 15_000_000
+ORDER = 5
+DISCOUNT = 0.5  # what every known byte of a context gives up for new ones
+BAG_LETTERS = 24_000_000
 START = b"\n" * ORDER  # context of the first byte; no word has this byte
 BYTE, LEVEL = np.uint64(8), np.uint64(8 * ORDER + 8)
 WORD = np.uint64(1 << 63)  # marks keys of words, so that they are negative as signed numbers
@@ -65,8 +66,8 @@ class ByteTrie:
                 continue
             count, total, kinds = self.count(key), self.total[node] - total_out, self.distinct[node] - distinct_out
             hit, miss = here & (count > 0), here & (count == 0) & (total > 0)
-            log[hit] += np.log(count[hit] / (total[hit] + kinds[hit]))
-            log[miss] += np.log(kinds[miss] / (total[miss] + kinds[miss]))
+            log[hit] += np.log((count[hit] - DISCOUNT) / total[hit])
+            log[miss] += np.log(DISCOUNT * kinds[miss] / total[miss])
             open_ &= ~hit
             total_out, distinct_out = np.where(here, self.excluded[node], total_out), np.where(here, self.distinct[node], distinct_out)
         log[open_] -= np.log(np.maximum(1, 256 - distinct_out[open_]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_exact_copies, drop_near_copies, encode, mix
 from strata.llm.byte_pair import PATTERN, PrefixEncoding, encode_documents, load_vocabulary, round_trip
 from strata.llm.exact_dedup import exact_duplicates, grow_directory
-from strata.llm.language_model import code_lengths
+from strata.llm.language_model import ORDER, code_lengths
 from strata.llm.mixing import fit_budget, mix_sources, word_targets
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.quality import AttentionModel, fit_quality, score_quality
@@ -210,21 +210,21 @@ def test_code_lengths(docs):
 def test_code_lengths_follow_the_running_text(spark):
     learn, other = ["the cat sat", "The  cat ran", "a cat", "the é hat"], ["the cat", "cat the", "a zebra", "", "é\nhat sat"]
     grams = Counter()
-    plain = [b"\n\n\n\n" + " ".join(split(t.lower())).encode() + b"\n" for t in learn + other]
+    plain = [b"\n" * ORDER + " ".join(split(t.lower())).encode() + b"\n" for t in learn + other]
     for text in plain[:len(learn)]:
-        grams.update((text[i - k:i], text[i]) for i in range(4, len(text)) for k in range(5))
+        grams.update((text[i - k:i], text[i]) for i in range(ORDER, len(text)) for k in range(ORDER + 1))
 
     def chance(context: bytes, byte: int) -> float:
         found, out = 1.0, set()
-        for k in range(4, -1, -1):
-            after = {b: n for (c, b), n in grams.items() if c == context[4 - k:] and b not in out}
+        for k in range(ORDER, -1, -1):
+            after = {b: n for (c, b), n in grams.items() if c == context[ORDER - k:] and b not in out}
             if byte in after:
-                return found * after[byte] / (sum(after.values()) + len(after))
+                return found * (after[byte] - 0.5) / sum(after.values())
             if after:
-                found *= len(after) / (sum(after.values()) + len(after))
+                found *= 0.5 * len(after) / sum(after.values())
             out |= set(after)
         return found / (256 - len(out))
-    want = [sum(math.log10(chance(t[i - 4:i], t[i])) for i in range(4, len(t))) for t in plain]
+    want = [sum(math.log10(chance(t[i - ORDER:i], t[i])) for i in range(ORDER, len(t))) for t in plain]
     frame = spark.createDataFrame(list(enumerate(learn + other)), "doc_id long, text string").repartition(3)
     got = {r["doc_id"]: r["score"] for r in code_lengths(frame, F.col("doc_id") < len(learn)).collect()}
     assert [got[i] for i in range(len(want))] == pytest.approx(want)
@@ -237,7 +237,7 @@ def test_rare_contexts_count_in_large_tables(spark):
     texts = ["qrstuvwxyz", "qrstuvwxyz", *("!" + row.tobytes().decode() for row in noise)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["score"] for r in code_lengths(frame, F.col("doc_id") > 0).collect()}
-    assert got[0] == pytest.approx(math.log10(1 / 43 * 0.5 ** 10))
+    assert got[0] == pytest.approx(math.log10(0.5 / 41 * 0.5 ** 10))
 
 
 def test_quality_and_toxicity_on_held_out_documents(spark):
