@@ -14,6 +14,7 @@ looked up once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,20 @@ from strata.llm.text_arrays import chunks, split_words
 
 ORDER = 5
 DISCOUNT = 0.5  # what every known byte of a context gives up for new ones
-BAG_LETTERS = 24_000_000
+BAG_LETTERS = 20_000_000
 START = b"\n" * ORDER  # context of the first byte; no word has this byte
 BYTE, LEVEL = np.uint64(8), np.uint64(8 * ORDER + 8)
 WORD = np.uint64(1 << 63)  # marks keys of words, so that they are negative as signed numbers
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")  # merges runs that are sorted already
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
 class ByteTrie:
     """Counts of bytes after contexts of up to ``ORDER`` bytes, sorted by context.
 
@@ -42,8 +51,7 @@ class ByteTrie:
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.keys, place = np.unique(keys, return_inverse=True)
-        self.counts = np.bincount(place, weights=counts, minlength=len(self.keys)).astype(np.int64)
+        self.keys, self.counts = summed(keys, counts)
         self.contexts, first, self.distinct = np.unique(self.keys >> BYTE, return_index=True, return_counts=True)
         self.total = np.add.reduceat(self.counts, first) if len(first) else first
         order = self.keys >> LEVEL
@@ -101,12 +109,27 @@ def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes | WORD, np.diff(words.bounds)
 
 
+def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The documents of a task in bags of ``BAG_LETTERS`` letters or somewhat more; the last may hold fewer."""
+    held, letters = [], 0
+    for batch in batches:
+        length = batch["body"].str.len()
+        for _, part in batch.groupby(length.cumsum() // BAG_LETTERS, sort=False):
+            held.append(part)
+            letters += length[part.index].sum()
+            if letters >= BAG_LETTERS:
+                yield pd.concat(held)
+                held, letters = [], 0
+    if held:
+        yield pd.concat(held)
+
+
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each bag of documents: its texts, and its keys with their counts in texts to learn from."""
+    """One row for each bag of documents: its compressed texts, and its keys with their counts in texts to learn from."""
     task = TaskContext.get().partitionId()
-    bags = (bag for batch in batches for _, bag in batch.groupby(batch["body"].str.len().cumsum() // BAG_LETTERS, sort=False))
-    for number, bag in enumerate(bags):
-        runs, found, learned = [], [], bag["learned"].to_numpy(dtype=bool)
+    for number, bag in enumerate(_bags(batches)):
+        runs, learned = [], bag["learned"].to_numpy(dtype=bool)
+        keys, train = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         at_doc = 0
         for run in chunks(bag["body"]):
             texts = [plain(text) for text in run]
@@ -114,13 +137,11 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             used = learned[at_doc:at_doc + len(run)]
             at_doc += len(run)
             lengths = np.diff(np.append(first, len(grams)))
-            for keys, train in ((grams, np.repeat(used, lengths)), (words, np.repeat(used, sizes))):
-                seen, counts = np.unique(keys[train], return_counts=True)
-                new = np.setdiff1d(keys[~train], seen)
-                found.append((np.concatenate([seen, new]), np.concatenate([counts, np.zeros(len(new), dtype=np.int64)])))
-            runs.append(b"\n".join(texts))
-        keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-        train = np.bincount(place, weights=np.concatenate([n for _, n in found]), minlength=len(keys)).astype(np.int64)
+            for found, learn in ((grams, np.repeat(used, lengths)), (words, np.repeat(used, sizes))):
+                seen, counts = np.unique(found[learn], return_counts=True)
+                other = np.unique(found[~learn])
+                keys, train = summed(np.concatenate([keys, seen, other]), np.concatenate([train, counts, np.zeros(len(other), dtype=np.int64)]))
+            runs.append(zlib.compress(b"\n".join(texts), 1))
         yield pd.DataFrame({
             "bag": [task << 32 | number], "ids": [bag["doc_id"].to_numpy()], "learned": [learned],
             "runs": [runs], "keys": [keys.view(np.int64)], "train": [train],
@@ -148,7 +169,8 @@ def _gram_chances(counts: DataFrame) -> DataFrame:
         near = pairs >> BYTE == grams[0] >> BYTE & np.uint64(255)
         keys = [at_order(pairs, np.uint64(0)), at_order(pairs[near], np.uint64(1)), *(at_order(grams[seen], order) for order in orders)]
         trie = ByteTrie(np.concatenate(keys), np.concatenate([pair_counts, pair_counts[near], *(n[seen] for _ in orders)]))
-        return pd.DataFrame({"key": group["key"], "value": trie.log_chances(grams)})
+        short_values = trie.log_chances(grams).astype(np.float32)  # single precision takes less room on disk
+        return pd.DataFrame({"key": group["key"], "value": short_values.astype(float)})
     return counts.groupBy(F.shiftright("key", 8).bitwiseAND(0xFFFF)).applyInPandas(predict, "key long, value double")
 
 
@@ -185,7 +207,7 @@ def code_lengths(docs: DataFrame, learned: Column) -> DataFrame:
         scores, bases, sizes, hits = [], [], [], []
         base = lambda count: np.log10((count + 1) / (tokens + types + 1))
         for run in row.runs:
-            texts = run.split(b"\n")
+            texts = zlib.decompress(run).split(b"\n")
             (found, first), (words, size) = text_grams(texts), _word_keys(texts)
             count, doc = look_up(words), np.repeat(np.arange(len(texts)), size)
             scores.append(np.add.reduceat(look_up(found), first) / np.log(10))
