@@ -74,6 +74,19 @@ def test_alerts_once_per_event(spark, tmp_path):
     assert got == {"a": ("high", 350.0), "c": ("low", 80.0)}
 
 
+def test_earlier_copy_takes_the_place_of_a_later_one(spark, tmp_path):
+    source, table, checkpoint = str(tmp_path / "source"), str(tmp_path / "table"), str(tmp_path / "cp")
+    hour = dt.timedelta(hours=1)
+    for received in (T0 + 3 * hour, T0 + 2 * hour, T0 + 4 * hour, T0 + hour):
+        frame = _readings(spark, [("e1", "pressure", 3000.0, T0, received), (f"e{received}", "pressure", 1.0, T0, received)])
+        frame.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(frame.schema).parquet(source)
+        sensors.ingest_readings(stream, table, checkpoint).awaitTermination()
+    found = sensors.read_readings(spark, table)
+    assert found.columns == sensors.READING_COLUMNS and found.count() == 5
+    assert [r.received_at for r in found.where("event_id = 'e1'").collect()] == [T0 + hour]
+
+
 def test_landing_numbers_batches_across_restarts(spark, tmp_path):
     source = tmp_path / "source"
     landing, checkpoint = str(tmp_path / "landed"), str(tmp_path / "cp")
