@@ -103,8 +103,14 @@ def paired_songs(metadata: DataFrame, audio: DataFrame, by: Sequence[str] = (),
     repeated on both sides gives a few rows, each standing for ``_c`` joined rows,
     with the sums over them: duration (``_sd`` of ``_nd`` known), tempo and its square
     about ``CENTRE`` (``_st``, ``_sq``).
+
+    Rows are dealt by artist and title before they are summed up, so that sums and join
+    share one shuffle.
     """
     off = F.col("tempo") - CENTRE
+    named = F.col("artist_name").isNotNull() & F.col("song_title").isNotNull()
+    metadata = metadata.where(named).select("artist_name", "song_title", *dict.fromkeys(["duration", "year", *by])).repartition("artist_name", "song_title")
+    audio = audio.where(named).select("artist_name", "song_title", *dict.fromkeys(["tempo", *heard])).repartition("artist_name", "song_title")
     songs = metadata.groupBy("artist_name", "song_title", *by).agg(
         F.count("*").alias("_m"), F.sum("duration").alias("_d"), F.count("duration").alias("_k"), F.min("duration").alias("_mn"),
         F.max("duration").alias("_mx"), F.min("year").alias("_y0"), F.max("year").alias("_y1"))
@@ -116,6 +122,11 @@ def paired_songs(metadata: DataFrame, audio: DataFrame, by: Sequence[str] = (),
         (F.col("_t") * F.col("_m")).alias("_st"), (F.col("_t2") * F.col("_m")).alias("_sq"))
 
 
+def stored_pairs(metadata: DataFrame, audio: DataFrame) -> DataFrame:
+    """``paired_songs`` by year, tempo and time signature, stored for the tables that share it."""
+    return measured(paired_songs(metadata, audio, by=["year"], heard=["tempo", "time_signature"]), "song-pairs")
+
+
 def _pair_tempo() -> Column:
     """Mean tempo over the joined rows that ``paired_songs`` sums up."""
     return F.try_divide(F.sum("_st"), F.sum("_c").cast("double")) + CENTRE
@@ -136,10 +147,14 @@ def top_artists_overall(metadata: DataFrame) -> DataFrame:
             .orderBy(F.desc("total_number_of_songs"), F.asc_nulls_first("artist_name")))
 
 
-def yearly_song_stats(metadata: DataFrame, audio: DataFrame) -> DataFrame:
-    """Per year over the songs with audio features: count, duration and tempo statistics."""
-    pairs = paired_songs(metadata.where(F.col("year") > 0), audio, by=["year"], heard=["tempo"])
-    per_tempo = measured(pairs.groupBy("year", "tempo").agg(
+def yearly_song_stats(metadata: DataFrame, audio: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per year over the songs with audio features: count, duration and tempo statistics.
+
+    ``pairs`` are the ``stored_pairs`` of both tables, if the caller has them.
+    """
+    if pairs is None:
+        pairs = paired_songs(metadata, audio, by=["year"], heard=["tempo"])
+    per_tempo = measured(pairs.where(F.col("year") > 0).groupBy("year", "tempo").agg(
         *[F.sum(c).alias(c) for c in ("_c", "_sd", "_nd")], F.min("_mn").alias("_mn"), F.max("_mx").alias("_mx")), "tempos-per-year")
     stats = per_tempo.groupBy("year").agg(
         F.sum("_c").alias("song_count"), F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_duration_seconds"),
@@ -248,10 +263,13 @@ def tempo_by_time_signature(audio: DataFrame, exact: bool = True) -> DataFrame:
             .orderBy("popularity_rank"))
 
 
-def artist_careers(metadata: DataFrame, audio: DataFrame, min_songs: int = 5) -> DataFrame:
-    """Per artist over the songs with audio features: totals, career and tempo variation."""
+def artist_careers(metadata: DataFrame, audio: DataFrame, min_songs: int = 5, pairs: DataFrame | None = None) -> DataFrame:
+    """Per artist over the songs with audio features: totals, career and tempo variation.
+
+    ``pairs`` are the ``stored_pairs`` of both tables, if the caller has them.
+    """
     n = F.sum("_c")
-    return (paired_songs(metadata, audio).groupBy("artist_name").agg(
+    return ((paired_songs(metadata, audio) if pairs is None else pairs).groupBy("artist_name").agg(
         n.alias("total_songs"), F.min("_y0").alias("career_start"), F.max("_y1").alias("career_end"),
         F.try_divide(F.sum("_sd"), F.sum("_nd").cast("double")).alias("avg_song_length"), _pair_tempo().alias("avg_tempo"),
         deviation(n.cast("double"), F.sum("_st"), F.sum("_sq"), F.min("_t0"), F.max("_t1")).alias("tempo_variation"),
@@ -262,23 +280,25 @@ def artist_careers(metadata: DataFrame, audio: DataFrame, min_songs: int = 5) ->
         .withColumn("musical_consistency", bucket("tempo_variation", *CONSISTENCY_LABELS)))
 
 
-def artist_profile(metadata: DataFrame, audio: DataFrame, min_songs: int = 5) -> DataFrame:
+def artist_profile(metadata: DataFrame, audio: DataFrame, min_songs: int = 5, pairs: DataFrame | None = None) -> DataFrame:
     """Per artist over the songs with audio features: catalogue, career and tempo profile.
 
     Albums are counted over the songs that have features at all, and tempos
     and time signatures over their counts, so a title repeated on both sides never
-    multiplies and no artist's songs meet in one task.
+    multiplies and no artist's songs meet in one task.  ``pairs`` are the
+    ``stored_pairs`` of both tables, if the caller has them.
     """
-    heard = measured(paired_songs(metadata, audio, heard=["tempo", "time_signature"])
-                     .groupBy("artist_name", "tempo", "time_signature").agg(F.sum("_c").alias("_c")), "tempos-per-artist")
+    if pairs is None:
+        pairs = stored_pairs(metadata, audio)
     albums = (metadata.join(audio.select("artist_name", "song_title"), ["artist_name", "song_title"], "left_semi")
               .groupBy("artist_name").agg(F.count_distinct("release").alias("album_count")))
     # Largest count first, then the lowest signature: the maximum of (count, -signature).
     common = F.max(F.struct("n", (-F.col("time_signature")).alias("neg")))
-    signatures = (heard.groupBy("artist_name", "time_signature").agg(F.sum("_c").alias("n"))
+    signatures = (pairs.groupBy("artist_name", "time_signature").agg(F.sum("_c").alias("n"))
                   .groupBy("artist_name").agg(F.count("*").alias("time_signature_diversity"), (-common["neg"]).alias("most_common_time_signature")))
-    medians = weighted_quantiles(heard, ["artist_name"], "tempo", {"median_tempo": 0.5})
-    out = artist_careers(metadata, audio, min_songs)
+    # Most artists have few songs: with wider slices there are fewer totals than songs.
+    medians = weighted_quantiles(pairs, ["artist_name"], "tempo", {"median_tempo": 0.5}, width=4.0)
+    out = artist_careers(metadata, audio, min_songs, pairs)
     for part in (albums, signatures, medians):
         out = out.join(part, "artist_name")
     return out.select("artist_name", "total_songs", "album_count", "career_start", "career_end", "avg_song_length",

@@ -3,7 +3,7 @@
 Bronze grows incrementally from a file stream.  Silver and gold are rebuilt
 from all of bronze on every run, with the 15 quality rules counted while
 their tables are written.  Silver is written once and read back by the gold tables, instead of being recomputed
-per table; the stored intermediates also cut each gold plan's lineage.
+per table; so are the sums over songs with audio features, which two gold tables share.
 """
 
 from __future__ import annotations
@@ -34,16 +34,17 @@ def build_music_tables(spark: SparkSession, bronze: DataFrame, database: str = D
     meta = store_table(metadata, METADATA_SILVER, database)
     aud = store_table(audio, AUDIO_SILVER, database)
     locations, location_obs = observe_rules(ops.artist_location_summary(meta), ops.LOCATION_RULES, "location_rules")
+    pairs = ops.stored_pairs(meta, aud)
     gold = {
         "top_artists_by_year_gold": ops.top_artists_by_year(meta),
         "top_artists_overall_gold": ops.top_artists_overall(meta),
-        "yearly_song_stats_gold": ops.yearly_song_stats(meta, aud),
+        "yearly_song_stats_gold": ops.yearly_song_stats(meta, aud, pairs),
         LOCATION_GOLD: locations,
         "release_trends_gold": ops.release_trends(meta, exact),
         "artist_discography_gold": ops.artist_discography(meta),
         "musical_characteristics_gold": ops.musical_characteristics(aud, exact),
         "tempo_time_signature_analysis_gold": ops.tempo_by_time_signature(aud, exact),
-        "comprehensive_artist_profile_gold": ops.artist_profile(meta, aud),
+        "comprehensive_artist_profile_gold": ops.artist_profile(meta, aud, pairs=pairs),
     }
     for name, df in gold.items():
         store_table(df, name, database)

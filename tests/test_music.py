@@ -194,3 +194,9 @@ def test_repeated_titles_do_not_multiply_rows(spark):
     assert (r.total_songs, r.album_count, r.median_tempo) == (200 * 200, 200, 199.0)
     joined = ops.songs_with_audio(metadata, audio).agg(F.stddev_samp("tempo"), F.avg("duration")).first()
     assert (r.tempo_variation, r.avg_song_length) == pytest.approx(tuple(joined))
+
+
+def test_pairing_songs_shuffles_each_table_once(spark):
+    p = prepared(spark, [song(year=1990 + i, tempo=100.0 + i) for i in range(3)])
+    pairs = ops.paired_songs(ops.songs_metadata(p), ops.songs_audio_features(p), by=["year"], heard=["tempo"])
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
